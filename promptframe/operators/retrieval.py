@@ -107,9 +107,10 @@ def exact_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
         par = spark.sparkContext.defaultParallelism
         index_block_rows = min(32768, max(2048, math.ceil(n_idx / max(1, par))))
     ib, qb = _blocks(n_idx, index_block_rows), _blocks(n_q, query_block_rows)
-    idx = (idx.withColumn("ib", F.pmod(F.xxhash64(*keys), F.lit(ib)))
+    # Block keys must have one type (int) on both sides, or equal keys hash to different partitions.
+    idx = (idx.withColumn("ib", F.pmod(F.xxhash64(*keys), F.lit(ib)).cast("int"))
               .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
-    qs = (qs.withColumn("qb", F.pmod(F.xxhash64(query_key), F.lit(qb)))
+    qs = (qs.withColumn("qb", F.pmod(F.xxhash64(query_key), F.lit(qb)).cast("int"))
             .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))))
     key_types = {f.name: f.dataType for f in index.schema.fields}
     q_type = {f.name: f.dataType for f in queries.schema.fields}[query_key]
@@ -171,7 +172,7 @@ def approx_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
     centroids = np.array([r[0] for r in cent_rows], dtype=np.float64)
     n_c = len(centroids)
     probes = probes or max(1, math.ceil(n_c * 0.3))
-    idx = idx.withColumn("cluster", _nearest_centroids(centroids, 1)(F.col("embedding"))[0])
+    idx = idx.withColumn("cluster", _nearest_centroids(centroids, 1)(F.col("embedding"))[0].cast("int"))
     sizes = {r[0]: r[1] for r in idx.groupBy("cluster").count().collect()}
     parts = {c: max(1, math.ceil(n / max_cluster_rows)) for c, n in sizes.items()}
     spark = index.sparkSession

@@ -14,7 +14,7 @@ from promptframe.operators.documents import chunk_documents, vector_norm
 from promptframe.operators.inference import embed, generate
 from promptframe.operators.retrieval import approx_top_k, exact_top_k, latest_vectors
 from promptframe.plans.reviews import current_review_chunks
-from promptframe.session import job_dir
+from promptframe.session import job_dir, materialize
 from promptframe.sources.reviews import current_reviews
 from promptframe.sources.tables import read_table, table_path
 
@@ -92,8 +92,8 @@ def chunk_texts(spark: SparkSession, base: str) -> DataFrame:
     return current_review_chunks(read_table(spark, base, "reviews"))
 
 
-def assemble_context(hits: DataFrame, chunks: DataFrame, questions: DataFrame) -> DataFrame:
-    """``query_id, query, context, sources`` per non-blank question; hits joined in rank order.
+def assemble_context(hits: DataFrame, chunks: DataFrame, questions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``query_id, query, context, sources`` (plus ``keep`` columns) per non-blank question, hits in rank order.
 
     Hits are at most k per question, so the per-question collection is bounded.
     Questions without hits keep a row with an empty context.
@@ -102,11 +102,11 @@ def assemble_context(hits: DataFrame, chunks: DataFrame, questions: DataFrame) -
     per_q = (texts.groupBy("query_id")
                   .agg(F.array_sort(F.collect_list(F.struct("rank", "review_id", "chunk_no", "page_content")))
                        .alias("h")))
-    q = questions.filter(~is_blank("query")).select("query_id", "query")
+    q = questions.filter(~is_blank("query")).select("query_id", "query", *keep)
     out = q.join(per_q, "query_id", "left")
     h = F.coalesce(F.col("h"), F.array())
     return out.select(
-        "query_id", "query",
+        "query_id", "query", *keep,
         F.array_join(F.transform(h, lambda x: x["page_content"]), "\n\n").alias("context"),
         F.transform(h, lambda x: F.struct(x["review_id"].alias("review_id"),
                                           x["chunk_no"].alias("chunk_no"))).alias("sources"),
@@ -173,7 +173,7 @@ def passage_search(spark: SparkSession, base: str, embedder=None, k: int = K) ->
     """
     embedder = embedder or HashedEmbedder()
     idx = saved_review_index(spark, base, embedder)
-    qv = embed_questions(read_table(spark, base, "questions"), embedder)
+    qv = materialize(embed_questions(read_table(spark, base, "questions"), embedder))
     hits = exact_top_k(idx.filter(F.col("embedding").isNotNull()), qv, k=k)
     return (hits.join(idx.select("review_id", "chunk_no", "page_content"), ["review_id", "chunk_no"])
                 .select("query_id", "rank", "review_id", "chunk_no", "score", "page_content"))
@@ -182,10 +182,10 @@ def passage_search(spark: SparkSession, base: str, embedder=None, k: int = K) ->
 def answer_questions(questions: DataFrame, index: DataFrame, embedder, chat, k: int = K,
                      max_tokens: int = MAX_ANSWER_TOKENS) -> DataFrame:
     """Retrieval QA: ``query_id, sources, answer, error`` per non-blank question."""
-    qv = embed_questions(questions, embedder)
+    qv = materialize(embed_questions(questions, embedder))
     hits = exact_top_k(index.filter(F.col("embedding").isNotNull()), qv.filter(F.col("embedding").isNotNull()), k=k)
-    ctx = assemble_context(hits, index.select("review_id", "chunk_no", "page_content"), questions)
-    ctx = ctx.join(qv.select("query_id", F.col("error").alias("embed_error")), "query_id", "left")
+    ctx = assemble_context(hits, index.select("review_id", "chunk_no", "page_content"),
+                           qv.select("query_id", "query", F.col("error").alias("embed_error")), keep=("embed_error",))
     prompt = F.when(F.col("embed_error").isNull(), QA_TEMPLATE.render(context="context", question="query"))
     out = generate(ctx.withColumn("prompt", prompt), "prompt", "answer", chat, max_tokens=max_tokens)
     return out.select("query_id", "sources", "answer",

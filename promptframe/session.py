@@ -56,13 +56,32 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return root.rstrip("/")
 
 
+_FINGERPRINT: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """A hash of this package's source, so saved state is only reused by the same code."""
+    if not _FINGERPRINT:
+        pkg = os.path.dirname(os.path.abspath(__file__))
+        h = hashlib.sha1()
+        for root, _dirs, files in sorted(os.walk(pkg)):
+            for f in sorted(files):
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    h.update(os.path.relpath(full, pkg).encode())
+                    with open(full, "rb") as fh:
+                        h.update(fh.read())
+        _FINGERPRINT.append(h.hexdigest()[:12])
+    return _FINGERPRINT[0]
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, under the shared checkpoint folder.
 
-    The same job over the same inputs reuses its folder, so a rerun resumes from
-    saved state instead of starting again.
+    The same job over the same inputs (and the same library code) reuses its
+    folder, so a rerun resumes from saved state instead of starting again.
     """
-    names = [p if "://" in p else os.path.abspath(p) for p in inputs]
+    names = [code_fingerprint()] + [p if "://" in p else os.path.abspath(p) for p in inputs]
     key = hashlib.sha1("\x00".join(names).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/promptframe/{job}/{key}"
 
@@ -85,3 +104,16 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     spark.sparkContext.addPyFile(path)
     spark.sparkContext._promptframe_shipped = True
+
+
+def materialize(df):
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    Used after model calls whose results are read more than once, so each call
+    is made once per row instead of once per use.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
