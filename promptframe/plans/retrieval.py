@@ -266,3 +266,42 @@ def chat_generate(spark: SparkSession, base: str, chat=None) -> DataFrame:
 
 
 CHAT_GENERATE_SQL = "SELECT query_id, md5(query) AS reply, CAST(NULL AS VARCHAR) AS error FROM questions"
+
+
+def refresh_index(reviews: DataFrame, stored: DataFrame, embedder) -> DataFrame:
+    """Bring a stored chunk index up to date with the review feed.
+
+    A review is stale when its current revision is newer than its latest stored
+    embedding, or it has none. Only chunks of stale reviews are embedded; the
+    chunks of other reviews keep their stored vectors. Chunks of
+    reviews that are gone or blank, and surplus chunk numbers, drop out because
+    the result is keyed by the current chunks.
+    """
+    cur = current_reviews(reviews, ("review",))
+    chunks = chunk_documents(cur, ["review_id", "updated_at"], "review")
+    latest = latest_vectors(stored)
+    stamp = stored.groupBy("review_id").agg(F.max("embedded_at").alias("_embedded"))
+    x = (chunks.join(stamp, "review_id", "left")
+               .join(latest, ["review_id", "chunk_no"], "left")
+               .withColumn("_stale", F.col("_embedded").isNull() | (F.col("updated_at") > F.col("_embedded"))))
+    keep = x.filter(~F.col("_stale")).select("review_id", "chunk_no", "page_content", "embedding",
+                                             F.lit(False).alias("refreshed"), F.col("_embedded").alias("embedded_at"))
+    todo = x.filter(F.col("_stale")).select("review_id", "chunk_no", "page_content", "updated_at")
+    fresh = embed(todo, "page_content", embedder).select(
+        "review_id", "chunk_no", "page_content", "embedding", F.lit(True).alias("refreshed"),
+        F.col("updated_at").alias("embedded_at"))
+    return keep.unionByName(fresh)
+
+
+def review_index_refresh(spark: SparkSession, base: str, embedder=None) -> DataFrame:
+    """Refresh the stored chunk index: re-embed changed or new reviews, drop vanished ones.
+
+    The merged index is written as a whole to the job's folder, so a rerun after a
+    stop rewrites the same table.
+    """
+    embedder = embedder or HashedEmbedder()
+    out = refresh_index(read_table(spark, base, "reviews"), read_table(spark, base, "review_vectors"), embedder)
+    path = job_dir(spark, "review_index_refresh", table_path(base, "reviews"), table_path(base, "review_vectors"),
+                   _backend_key(embedder)) + "/index"
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("review_id", "chunk_no", "page_content", "embedding", "refreshed")
