@@ -14,6 +14,8 @@ import os
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Optional run label: jobs with a different label start from fresh state folders.
+RUN_KEY = "promptframe.run"
 
 
 def local_session(cores: int = 8, app: str = "promptframe") -> SparkSession:
@@ -81,7 +83,8 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     The same job over the same inputs (and the same library code) reuses its
     folder, so a rerun resumes from saved state instead of starting again.
     """
-    names = [code_fingerprint()] + [p if "://" in p else os.path.abspath(p) for p in inputs]
+    run = spark.conf.get(RUN_KEY, None) or ""
+    names = [code_fingerprint(), run] + [p if "://" in p else os.path.abspath(p) for p in inputs]
     key = hashlib.sha1("\x00".join(names).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/promptframe/{job}/{key}"
 

@@ -390,3 +390,14 @@ MESSAGE_LOG_INGEST_SQL = """
 SELECT DISTINCT ON (conv_id, turn) conv_id, turn, role, text, sent_at FROM chat_messages
 WHERE role IN ('system', 'user', 'assistant') ORDER BY conv_id, turn
 """
+
+STREAM_MEMORY_BUFFER_SQL = _memory_sql().MEMORY_BUFFER_FINAL_SQL
+STREAM_MEMORY_TOKENS_SQL = _memory_sql().MEMORY_TOKENS_FINAL_SQL
+
+
+def _extraction_sql():
+    from promptframe.plans import extraction as x
+    return x
+
+
+STREAM_REPLY_PARSING_SQL = _extraction_sql().EXTRACTION_REPLY_PARSE_SQL
