@@ -208,15 +208,60 @@ def _lines_of(arr: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(arr), lambda x: x["line"]), "\n")
 
 
+def running_sum(df: DataFrame, key: str, order: str, value: Column, out: str, inclusive: bool = True,
+                block: int = BLOCK) -> DataFrame:
+    """Per-key running sum of ``value`` in ``order``, computed in two levels.
+
+    Rows are grouped into blocks of ``block`` consecutive order values: block
+    totals are aggregated (map-side combined), offsets come from a window over
+    the few block rows of each key, and the running sum inside a block is a
+    window partitioned by (key, block). A key with very many rows therefore
+    spreads over many tasks instead of one.
+    """
+    d = df.withColumn("_v", value).withColumn("_blk", F.floor(F.col(order) / block))
+    sums = d.groupBy(key, "_blk").agg(F.sum("_v").alias("_bs"))
+    before = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offs = sums.select(key, "_blk", F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1)
+    return (d.join(offs, [key, "_blk"])
+             .withColumn(out, (F.col("_off") + F.coalesce(F.sum("_v").over(within), F.lit(0))).cast("long"))
+             .drop("_v", "_blk", "_off"))
+
+
+def _user_numbers(msgs: DataFrame) -> DataFrame:
+    """Adds ``_u``: the count of user rows at or before each message (its exchange number)."""
+    return running_sum(msgs, "conv_id", "turn", F.when(F.col("role") == "user", 1).otherwise(0), "_u")
+
+
+def _histories(users: DataFrame, placed: DataFrame, system: DataFrame | None) -> DataFrame:
+    """Renders, per user row, the lines placed under its ``(conv_id, _u)`` key."""
+    per = (placed.groupBy("conv_id", "_u")
+                 .agg(F.collect_list(F.struct(F.when(F.col("is_sys"), 0).otherwise(1).alias("g"), "turn", "line"))
+                      .alias("_prev")))
+    out = users.join(per, ["conv_id", "_u"], "left").withColumn("_h", _lines_of(F.coalesce("_prev", F.array())))
+    if system is not None:
+        out = out.join(system, "conv_id", "left").withColumn("_h", _join_lines(F.col("system_history"), F.col("_h")))
+    return out
+
+
 def buffer_per_turn(log: DataFrame) -> DataFrame:
-    """``conv_id, turn, input, history``: every user turn with all messages before it."""
-    msgs = prepare(log)
-    w = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.collect_list(F.struct(F.when(F.col("is_sys"), 0).otherwise(1).alias("g"), "turn", "line")).over(w)
-    return (msgs.withColumn("_prev", prev)
-                .filter(F.col("role") == "user")
-                .select("conv_id", "turn", F.coalesce("text", F.lit("")).alias("input"),
-                        _lines_of(F.col("_prev")).alias("history")))
+    """``conv_id, turn, input, history``: every user turn with all messages before it.
+
+    Each message is sent to every later user turn of its conversation (one row
+    per output line, keyed by the user's number), so the work is spread over
+    ``(conv_id, user number)`` keys rather than one window per conversation.
+    """
+    msgs = _user_numbers(prepare(log))
+    users = msgs.filter(F.col("role") == "user").select("conv_id", "turn", "_u", "text")
+    total = users.groupBy("conv_id").agg(F.max("_u").alias("_n"))
+    first = F.col("_u") + 1
+    placed = (msgs.join(total, "conv_id")
+                  .filter(first <= F.col("_n"))
+                  .withColumn("_u", F.explode(F.sequence(first, F.col("_n"))))
+                  .select("conv_id", "_u", "turn", "line", "is_sys"))
+    out = _histories(users, placed, None)
+    return out.select("conv_id", "turn", F.coalesce("text", F.lit("")).alias("input"), F.col("_h").alias("history"))
 
 
 def _non_system_with_system(log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -225,18 +270,21 @@ def _non_system_with_system(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def window_per_turn(log: DataFrame, k: int = 2) -> DataFrame:
-    """``conv_id, turn, input, history`` with the last k exchanges before each user turn."""
+    """``conv_id, turn, input, history`` with the last k exchanges before each user turn.
+
+    A non-system message of exchange x belongs to the windows of user turns
+    x + 1 .. x + k only, so it is sent to those k keys and joined by exchange
+    number: no window frame spans a conversation.
+    """
     body, system = _non_system_with_system(log)
-    order = Window.partitionBy("conv_id").orderBy("turn")
-    body = body.withColumn("_e", F.sum(F.when(F.col("role") == "user", 1).otherwise(0)).over(
-        order.rowsBetween(Window.unboundedPreceding, 0)))
-    frame = Window.partitionBy("conv_id").orderBy("_e").rangeBetween(-k, -1)
-    body = body.withColumn("_prev", F.collect_list(F.struct("turn", "line")).over(frame))
-    users = body.filter(F.col("role") == "user").withColumn(
-        "_prev", F.filter("_prev", lambda x: x["turn"] < F.col("turn")))
-    return (users.join(system, "conv_id", "left")
-                 .select("conv_id", "turn", F.coalesce("text", F.lit("")).alias("input"),
-                         _join_lines(F.col("system_history"), _lines_of(F.col("_prev"))).alias("history")))
+    body = _user_numbers(body)
+    users = body.filter(F.col("role") == "user").select("conv_id", "turn", "_u", "text")
+    placed = (body.withColumn("_d", F.explode(F.sequence(F.lit(1), F.lit(max(k, 1)))))
+                  .filter(F.lit(k > 0))
+                  .withColumn("_u", F.col("_u") + F.col("_d"))
+                  .select("conv_id", "_u", "turn", "line", "is_sys"))
+    out = _histories(users, placed, system)
+    return out.select("conv_id", "turn", F.coalesce("text", F.lit("")).alias("input"), F.col("_h").alias("history"))
 
 
 def tokens_per_turn(log: DataFrame, limit: int = 50) -> DataFrame:
@@ -247,9 +295,7 @@ def tokens_per_turn(log: DataFrame, limit: int = 50) -> DataFrame:
     limit, so a range frame over ``before`` bounds what each row collects.
     """
     body, system = _non_system_with_system(log)
-    order = Window.partitionBy("conv_id").orderBy("turn")
-    body = body.withColumn("_before", F.coalesce(F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)),
-                                                 F.lit(0)).cast("long"))
+    body = running_sum(body, "conv_id", "turn", F.col("tokens"), "_before", inclusive=False)
     frame = Window.partitionBy("conv_id").orderBy("_before").rangeBetween(-limit, 0)
     body = body.withColumn("_prev", F.collect_list(F.struct("turn", "line", "tokens")).over(frame))
     users = body.filter(F.col("role") == "user").withColumn(

@@ -20,6 +20,11 @@ from promptframe.functions.templates import Template, TemplateError
 BROADCAST_ROUTES_MAX = 10000
 
 
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROUTES_MAX) -> DataFrame:
+    """``df`` with a broadcast hint when its row count is within ``max_rows``; otherwise a plain join side."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def catalogue(routes: DataFrame) -> DataFrame:
     """One row: ``catalogue`` (``name: description`` lines in position order) and ``route_count``."""
     lines = F.array_sort(F.collect_list(F.struct("position", F.concat("name", F.lit(": "), "description").alias("l"))))
@@ -47,9 +52,9 @@ def _pieces(templates: pd.Series) -> pd.Series:
 
 
 def compiled_routes(routes: DataFrame) -> DataFrame:
-    """``name, pieces`` with each template cut at its slots; small enough to broadcast."""
+    """``name, pieces`` with each template cut at its slots; broadcast when the table is small."""
     out = routes.select(F.col("name").alias("route_name"), _pieces(F.col("prompt_template")).alias("pieces"))
-    return F.broadcast(out)
+    return small_side(out)
 
 
 def fill_pieces(pieces: Column, value: Column) -> Column:
@@ -66,7 +71,7 @@ def decide(decisions: DataFrame, routes: DataFrame, reply: str = "reply", query:
     ``unparsed`` when the reply is not a JSON object with a string destination.
     A missing or unparsed ``next_inputs`` falls back to the original query.
     """
-    names = F.broadcast(routes.select(F.col("name").alias("_route")).distinct())
+    names = small_side(routes.select(F.col("name").alias("_route")).distinct())
     p = "__route"
     x = decisions.withColumn(p, parse_route(F.col(reply))).withColumn("_dest", trim_ascii(F.col(f"{p}.destination")))
     x = x.join(names, x["_dest"] == names["_route"], "left")

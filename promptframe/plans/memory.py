@@ -183,9 +183,9 @@ FROM last JOIN m p ON p.conv_id = last.conv_id AND p.turn = last.last_turn WHERE
 def message_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Tokens of every logged message and the conversation's running non-system total."""
     log = chat_log(spark, base).withColumn("tokens", count_tokens("text"))
-    w = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
-    running = F.sum(F.when(F.col("role") == "system", F.lit(0)).otherwise(F.col("tokens"))).over(w)
-    return log.select("conv_id", "turn", "role", "tokens", running.cast("long").alias("running_tokens"))
+    counted = F.when(F.col("role") == "system", F.lit(0)).otherwise(F.col("tokens"))
+    out = mem.running_sum(log, "conv_id", "turn", counted, "running_tokens")
+    return out.select("conv_id", "turn", "role", "tokens", "running_tokens")
 
 
 MESSAGE_TOKEN_COUNTS_SQL = "WITH " + LOG_SQL + r"""

@@ -92,3 +92,23 @@ def test_results_survive_repartitioning(spark, data_root):
     a = sorted(tuple(r) for r in mem.tokens_final(log, 50).collect())
     b = sorted(tuple(r) for r in mem.tokens_final(log.repartition(13, "turn"), 50).collect())
     assert a == b
+
+
+def test_two_level_running_sum_spans_blocks(spark, data_root):
+    from pyspark.sql import functions as F
+
+    log = message_log(read_table(spark, f"{data_root}/odd", "chat_messages")).withColumn("n", F.length("text"))
+    got = {(r["conv_id"], r["turn"]): r["s"]
+           for r in mem.running_sum(log, "conv_id", "turn", F.coalesce("n", F.lit(0)), "s", block=2).collect()}
+    excl = {(r["conv_id"], r["turn"]): r["s"]
+            for r in mem.running_sum(log, "conv_id", "turn", F.coalesce("n", F.lit(0)), "s", inclusive=False,
+                                     block=3).collect()}
+    rows = sorted((r["conv_id"], r["turn"], r["n"] or 0) for r in log.collect())
+    total, prev = {}, None
+    for c, t, n in rows:
+        if c != prev:
+            acc, prev = 0, c
+        assert excl[(c, t)] == acc
+        acc += n
+        assert got[(c, t)] == acc
+        total[c] = acc
