@@ -102,3 +102,53 @@ def parse_route(reply: Column) -> Column:
 
 def trim_ascii(c: Column) -> Column:
     return F.regexp_replace(c, r"^[ \t\r\n\f\x0B]+|[ \t\r\n\f\x0B]+$", "")
+
+
+def _staged_object(df, reply: str, prefix: str):
+    """Adds ``<prefix>v``: the strict JSON object of a reply, in separate projections.
+
+    Each stage references the previous one's column, so the optimizer keeps the
+    regex and the JSON parse as single evaluations instead of inlining them into
+    every field expression.
+    """
+    b, raw, v = f"{prefix}body", f"{prefix}raw", f"{prefix}v"
+    d = df.withColumn(b, reply_body(F.col(reply)))
+    d = d.withColumn(raw, F.try_parse_json(F.col(b)))
+    shaped = F.col(b).rlike(f"^{_JSON_WS}\\{{(?s:.*)\\}}{_JSON_WS}$")
+    d = d.withColumn(v, F.when(shaped & F.schema_of_variant(F.col(raw)).startswith("OBJECT"), F.col(raw)))
+    return d.drop(b, raw)
+
+
+def with_extraction(df, reply: str = "reply"):
+    """Adds ``gift, delivery_days, price_value, parse_error`` parsed from the ``reply`` column."""
+    p = "__x_"
+    d = _staged_object(df, reply, p)
+    v = F.col(f"{p}v")
+    d = (d.withColumn(f"{p}g", field(v, "gift")).withColumn(f"{p}d", field(v, "delivery_days"))
+          .withColumn(f"{p}p", field(v, "price_value")))
+    g, dd, pp = F.col(f"{p}g"), F.col(f"{p}d"), F.col(f"{p}p")
+    d = (d.withColumn(f"{p}gift", as_bool(g)).withColumn(f"{p}days", as_int(dd))
+          .withColumn(f"{p}price", as_string_array(pp)))
+    err = (F.when(v.isNull(), F.lit("invalid_json"))
+            .when(g.isNull() | dd.isNull() | pp.isNull(), F.lit("missing_key"))
+            .when(F.col(f"{p}gift").isNull() | F.col(f"{p}days").isNull() | F.col(f"{p}price").isNull(),
+                  F.lit("bad_type")))
+    d = d.withColumn("parse_error", err)
+    ok = F.col("parse_error").isNull()
+    d = (d.withColumn("gift", F.when(ok, F.col(f"{p}gift"))).withColumn("delivery_days", F.when(ok, F.col(f"{p}days")))
+          .withColumn("price_value", F.when(ok, F.col(f"{p}price"))))
+    return d.drop(*[c for c in d.columns if c.startswith(p)])
+
+
+def with_route(df, reply: str = "reply"):
+    """Adds ``_destination``, ``_next_inputs`` and ``_parsed`` read from a router reply column."""
+    p = "__r_"
+    d = _staged_object(df, reply, p)
+    v = F.col(f"{p}v")
+    d = d.withColumn(f"{p}d", field(v, "destination")).withColumn(f"{p}n", field(v, "next_inputs"))
+    dd, n = F.col(f"{p}d"), F.col(f"{p}n")
+    d = d.withColumn("_parsed", F.coalesce(v.isNotNull() & dd.isNotNull() & (vtype(dd) == "STRING"), F.lit(False)))
+    d = d.withColumn("_destination", F.when(F.col("_parsed"), F.try_variant_get(dd, "$", "string")))
+    d = d.withColumn("_next_inputs", F.when(F.col("_parsed") & n.isNotNull() & (vtype(n) == "STRING"),
+                                            F.try_variant_get(n, "$", "string")))
+    return d.drop(*[c for c in d.columns if c.startswith(p)])

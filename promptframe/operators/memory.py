@@ -248,20 +248,18 @@ def _histories(users: DataFrame, placed: DataFrame, system: DataFrame | None) ->
 def buffer_per_turn(log: DataFrame) -> DataFrame:
     """``conv_id, turn, input, history``: every user turn with all messages before it.
 
-    Each message is sent to every later user turn of its conversation (one row
-    per output line, keyed by the user's number), so the work is spread over
-    ``(conv_id, user number)`` keys rather than one window per conversation.
+    The output is quadratic in conversation length by definition. A growing
+    window frame builds each history from the previous one inside the sorted
+    conversation, which is far cheaper than shuffling every line once per later
+    turn; the price is that one conversation's rows pass through one task.
     """
-    msgs = _user_numbers(prepare(log))
-    users = msgs.filter(F.col("role") == "user").select("conv_id", "turn", "_u", "text")
-    total = users.groupBy("conv_id").agg(F.max("_u").alias("_n"))
-    first = F.col("_u") + 1
-    placed = (msgs.join(total, "conv_id")
-                  .filter(first <= F.col("_n"))
-                  .withColumn("_u", F.explode(F.sequence(first, F.col("_n"))))
-                  .select("conv_id", "_u", "turn", "line", "is_sys"))
-    out = _histories(users, placed, None)
-    return out.select("conv_id", "turn", F.coalesce("text", F.lit("")).alias("input"), F.col("_h").alias("history"))
+    msgs = prepare(log)
+    w = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.collect_list(F.struct(F.when(F.col("is_sys"), 0).otherwise(1).alias("g"), "turn", "line")).over(w)
+    return (msgs.withColumn("_prev", prev)
+                .filter(F.col("role") == "user")
+                .select("conv_id", "turn", F.coalesce("text", F.lit("")).alias("input"),
+                        _lines_of(F.col("_prev")).alias("history")))
 
 
 def _non_system_with_system(log: DataFrame) -> tuple[DataFrame, DataFrame]:

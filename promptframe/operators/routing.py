@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promptframe.functions.replies import parse_route, trim_ascii
+from promptframe.functions.replies import trim_ascii, with_route
 from promptframe.functions.templates import Template, TemplateError
 
 # Route tables above this many rows are joined without a broadcast hint.
@@ -72,19 +72,17 @@ def decide(decisions: DataFrame, routes: DataFrame, reply: str = "reply", query:
     A missing or unparsed ``next_inputs`` falls back to the original query.
     """
     names = small_side(routes.select(F.col("name").alias("_route")).distinct())
-    p = "__route"
-    x = decisions.withColumn(p, parse_route(F.col(reply))).withColumn("_dest", trim_ascii(F.col(f"{p}.destination")))
+    x = with_route(decisions, reply).withColumn("_dest", trim_ascii(F.col("_destination")))
     x = x.join(names, x["_dest"] == names["_route"], "left")
-    status = (F.when(~F.col(f"{p}.parsed"), F.lit("unparsed"))
+    status = (F.when(~F.col("_parsed"), F.lit("unparsed"))
                .when(F.col("_route").isNotNull(), F.lit("matched"))
                .when(F.col("_dest") == "DEFAULT", F.lit("default"))
                .otherwise(F.lit("unknown")))
-    nxt = F.when(F.col(f"{p}.parsed") & F.col(f"{p}.next_inputs").isNotNull(), F.col(f"{p}.next_inputs")) \
-           .otherwise(F.col(query))
+    nxt = F.when(F.col("_parsed") & F.col("_next_inputs").isNotNull(), F.col("_next_inputs")).otherwise(F.col(query))
     return (x.withColumn("route_status", status)
              .withColumn("destination", F.when(F.col("route_status") == "matched", F.col("_route")))
              .withColumn("next_input", nxt)
-             .drop(p, "_dest", "_route"))
+             .drop("_parsed", "_destination", "_next_inputs", "_dest", "_route"))
 
 
 def dispatch(decided: DataFrame, routes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptframe.backends import ExtractorChat, FingerprintChat
-from promptframe.functions.replies import parse_extraction
+from promptframe.functions.replies import with_extraction
 from promptframe.functions.templates import render_sql, sql_literal, template
 from promptframe.operators.chains import Step, run_chain
 from promptframe.operators.inference import generate
@@ -94,10 +94,7 @@ FROM current_reviews
 
 def parse_replies(replies: DataFrame, reply: str = "reply") -> DataFrame:
     """Adds ``gift, delivery_days, price_value, parse_error`` parsed from a reply column."""
-    p = "__parsed"
-    return (replies.withColumn(p, parse_extraction(F.col(reply)))
-                   .select("*", f"{p}.gift", f"{p}.delivery_days", f"{p}.price_value", f"{p}.parse_error")
-                   .drop(p))
+    return with_extraction(replies, reply)
 
 
 def extraction_replies(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,7 @@ from promptframe.operators.folds import fold_by_key
 from promptframe.operators.inference import generate
 from promptframe.operators.memory_state import (CONVERSATION_TEMPLATE, SUMMARY_TEMPLATE, SummaryBuffer,
                                                 line, with_summary)
-from promptframe.session import job_dir
+from promptframe.session import job_dir, materialize
 from promptframe.sources.chat_log import message_log
 from promptframe.sources.tables import read_table, table_path
 
@@ -37,7 +37,8 @@ np AS (SELECT m.* FROM m JOIN last USING (conv_id)
 
 
 def chat_log(spark: SparkSession, base: str) -> DataFrame:
-    return message_log(read_table(spark, base, "chat_messages"))
+    """The de-duplicated log, materialised once: memory jobs read it in several branches."""
+    return materialize(message_log(read_table(spark, base, "chat_messages")))
 
 
 def memory_buffer_final(spark: SparkSession, base: str) -> DataFrame:
