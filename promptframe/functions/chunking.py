@@ -24,6 +24,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from promptframe.session import ship_package
+
 DEFAULT_SEPARATORS = ("\n\n", "\n", " ", "")
 _ASCII_WS = string.whitespace
 
@@ -106,6 +108,7 @@ def split_text(text: str | None, chunk_size: int = 3000, chunk_overlap: int = 0,
 
 def split_column(c: Column | str, chunk_size: int = 3000, chunk_overlap: int = 0) -> Column:
     """``array<string>`` of chunks for a text column (empty array for null or blank)."""
+    ship_package()
     check_sizes(chunk_size, chunk_overlap)
 
     @F.pandas_udf(T.ArrayType(T.StringType()))

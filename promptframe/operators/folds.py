@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from promptframe.session import ship_package
+
 
 def fold_by_key(df: DataFrame, key: str, order: list[str], columns: list[str],
                 make_state: Callable[[object], object],
@@ -24,6 +26,7 @@ def fold_by_key(df: DataFrame, key: str, order: list[str], columns: list[str],
                 finish: Callable[[object], list[dict]],
                 schema: T.StructType, partitions: int | None = None) -> DataFrame:
     """Fold rows of each key in ``order``; ``step`` and ``finish`` return output rows."""
+    ship_package()
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from promptframe.session import ship_package
+
 REPLY_TYPE = T.StructType([
     T.StructField("text", T.StringType()),
     T.StructField("error", T.StringType()),
@@ -54,6 +56,7 @@ def _map_calls(fn, values: list, retries: int, concurrency: int) -> list:
 def chat_column(prompt: Column | str, backend, *, max_tokens: int | None = None,
                 temperature: float | None = None, retries: int = 2, concurrency: int = 1) -> Column:
     """``struct<text, error>`` with one model call per non-null prompt."""
+    ship_package()
 
     def call(p: str) -> str:
         out = backend.generate(p, max_tokens=max_tokens, temperature=temperature)
@@ -73,6 +76,7 @@ def chat_column(prompt: Column | str, backend, *, max_tokens: int | None = None,
 
 def embed_column(text: Column | str, backend, *, retries: int = 2, concurrency: int = 1) -> Column:
     """``struct<embedding array<float>, error>`` with one call per non-null text."""
+    ship_package()
 
     def call(t: str) -> list[float]:
         vec = backend.embed(t)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promptframe.operators.documents import vector_norm
+from promptframe.session import ship_package
 
 SCORE_DECIMALS = 6
 
@@ -96,6 +97,7 @@ def exact_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
     ``index`` has ``index_keys`` and ``embedding``; ``queries`` has ``query_key``
     and ``embedding``. Row counts size the blocks; pass estimates to skip counting.
     """
+    ship_package()
     spark = index.sparkSession
     keys = list(index_keys)
     idx = usable_vectors(index.select(*keys, "embedding"))
@@ -157,16 +159,17 @@ def approx_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
     bound even when many vectors are identical. Scores are exact cosines of the
     rows returned, rounded to 6 decimals.
     """
+    ship_package()
     keys = list(index_keys)
     idx = usable_vectors(index.select(*keys, "embedding"))
     qs = usable_vectors(queries.select(query_key, "embedding"))
-    dims = [r[0] for r in idx.select("dim").distinct().limit(2).collect()]
-    if len(dims) > 1:
-        raise ValueError("approximate search needs one vector length in the index")
-    if not dims:
+    stats = idx.agg(F.count(F.lit(1)).alias("n"), F.min("dim").alias("lo"), F.max("dim").alias("hi")).first()
+    if stats["n"] == 0:
         return exact_top_k(index.limit(0), queries.limit(0), k=k, index_keys=index_keys,
                            query_key=query_key, index_rows=0, query_rows=0)
-    n_idx = idx.count()
+    if stats["lo"] != stats["hi"]:
+        raise ValueError("approximate search needs one vector length in the index")
+    n_idx = stats["n"]
     n_c = clusters or int(min(4096, max(1, round(math.sqrt(n_idx / 4)))))
     cent_rows = (idx.orderBy(F.xxhash64(*keys), *keys).limit(n_c).select("embedding").collect())
     centroids = np.array([r[0] for r in cent_rows], dtype=np.float64)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from promptframe.functions.replies import trim_ascii, with_route
 from promptframe.functions.templates import Template, TemplateError
+from promptframe.session import ship_package
 
 # Route tables above this many rows are joined without a broadcast hint.
 BROADCAST_ROUTES_MAX = 10000
@@ -53,6 +54,7 @@ def _pieces(templates: pd.Series) -> pd.Series:
 
 def compiled_routes(routes: DataFrame) -> DataFrame:
     """``name, pieces`` with each template cut at its slots; broadcast when the table is small."""
+    ship_package()
     out = routes.select(F.col("name").alias("route_name"), _pieces(F.col("prompt_template")).alias("pieces"))
     return small_side(out)
 

@@ -90,12 +90,18 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/promptframe/{job}/{key}"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors' Python path (for clusters where it is not installed)."""
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Send this package to the executors' Python path once per context.
+
+    Helpers that create Python UDFs call this, so executors can import the
+    package even where it is not installed. With no session given, the active
+    one is used; without an active session nothing is done.
+    """
     import tempfile
     import zipfile
 
-    if getattr(spark.sparkContext, "_promptframe_shipped", False):
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None or getattr(spark.sparkContext, "_promptframe_shipped", False):
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     fd, path = tempfile.mkstemp(prefix="promptframe-", suffix=".zip")

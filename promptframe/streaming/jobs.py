@@ -18,7 +18,7 @@ from promptframe.operators.inference import embed
 from promptframe.operators.memory_state import CONVERSATION_TEMPLATE, SummaryBuffer, line
 from promptframe.plans.extraction import EXTRACTION_COLUMNS, parse_replies
 from promptframe.plans.retrieval import answer_questions, saved_review_index
-from promptframe.session import job_dir
+from promptframe.session import job_dir, ship_package
 from promptframe.sources.chat_log import ROLES
 from promptframe.sources.tables import SCHEMAS, stream_table, table_path
 from promptframe.streaming.common import batch_writer, latest_per_key, read_batches, run_once
@@ -98,6 +98,7 @@ def summary_updates(msgs: DataFrame, chat, limit: int = 25) -> DataFrame:
     pending until a later message arrives. Messages arriving after later ones
     were applied make the conversation fold again from its start.
     """
+    ship_package()
     names = [f.name for f in SUMMARY_OUT.fields]
 
     def fold(b: SummaryBuffer, rows, is_open: bool) -> bool:
@@ -164,6 +165,7 @@ REPLY_OUT = T.StructType([
 
 def reply_updates(users: DataFrame, chat, k: int = 2) -> DataFrame:
     """Answers each arriving user turn once, with a k-exchange window of this job's own replies."""
+    ship_package()
     names = [f.name for f in REPLY_OUT.fields]
 
     def update(key, pdfs: Iterator[pd.DataFrame], state):
@@ -226,6 +228,7 @@ CHANGE_SCHEMA = T.StructType([
 
 def newer_revisions(reviews: DataFrame) -> DataFrame:
     """Emits a review's row only when it is newer than any revision seen before (state: latest time)."""
+    ship_package()
     names = [f.name for f in REVISION_OUT.fields]
     state_schema = T.StructType([T.StructField("latest", T.TimestampType())])
 

@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from promptframe.functions.text import count_tokens_py
 from promptframe.operators.memory_state import line
+from promptframe.session import ship_package
 
 STATE_SCHEMA = T.StructType([T.StructField("blob", T.StringType())])
 
@@ -124,6 +125,7 @@ POLICIES = {
 
 def memory_updates(messages: DataFrame, policy: str) -> DataFrame:
     """Streaming memory per conversation: emits the current memory of every conversation touched."""
+    ship_package()
     render, trim, schema = POLICIES[policy]
     names = [f.name for f in schema.fields]
 
