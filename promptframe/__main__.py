@@ -14,10 +14,10 @@ import argparse
 import inspect
 import tempfile
 
-from promptframe.plans import chains, extraction, memory, retrieval, reviews, routing, usage
+from promptframe.plans import chains, extraction, memory, quality, retrieval, reviews, routing, usage
 from promptframe.streaming import jobs as stream_jobs
 
-_MODULES = [reviews, retrieval, chains, extraction, routing, usage, memory, stream_jobs]
+_MODULES = [reviews, retrieval, chains, extraction, routing, usage, memory, quality, stream_jobs]
 
 
 def available_jobs() -> dict:
