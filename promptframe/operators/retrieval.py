@@ -49,22 +49,35 @@ def _blocks(n: int, rows_per_block: int) -> int:
     return max(1, math.ceil(n / max(1, rows_per_block)))
 
 
+# Score matrices are computed in sub-chunks of at most this many entries (8 bytes each).
+SCORE_CELLS = 16_000_000
+
+
 def _top_k_rows(scores: np.ndarray, k: int) -> list[np.ndarray]:
-    """Per row, the column positions of the k best scores; ties keep position order."""
-    out = []
-    n = scores.shape[1]
-    for row in scores:
-        if n > k:
-            kth = np.partition(row, n - k)[n - k]
-            cand = np.nonzero(row >= kth)[0]
-        else:
-            cand = np.arange(n)
-        order = np.argsort(-row[cand], kind="stable")
-        out.append(cand[order[:k]])
+    """Per row, the column positions of the k best scores; ties keep position order.
+
+    Columns are in key order, so "ties keep position order" is the key tie-break.
+    Rows are handled together with ``argpartition``; only rows whose k-th score
+    is tied with a score outside the chosen k fall back to an exact per-row sort.
+    """
+    m, n = scores.shape
+    if n <= k:
+        order = np.lexsort((np.broadcast_to(np.arange(n), scores.shape), -scores), axis=1)
+        return list(order)
+    part = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    chosen = np.take_along_axis(scores, part, axis=1)
+    kth = chosen.min(axis=1)
+    tied = (scores >= kth[:, None]).sum(axis=1) > k
+    order = np.lexsort((part, -chosen), axis=1)
+    out = list(np.take_along_axis(part, order, axis=1))
+    for i in np.nonzero(tied)[0]:
+        row = scores[i]
+        cand = np.nonzero(row >= kth[i])[0]
+        out[i] = cand[np.argsort(-row[cand], kind="stable")[:k]]
     return out
 
 
-def _score_block(index_keys: list[str], query_key: str, k: int, sub_rows: int):
+def _score_block(index_keys: list[str], query_key: str, k: int):
     def fn(idx: pd.DataFrame, qs: pd.DataFrame) -> pd.DataFrame:
         cols = {query_key: [], **{c: [] for c in index_keys}, "score": []}
         if idx.empty or qs.empty:
@@ -76,21 +89,25 @@ def _score_block(index_keys: list[str], query_key: str, k: int, sub_rows: int):
         q /= qs["q_norm"].to_numpy()[:, None]
         qids = qs[query_key].to_numpy()
         keys = {c: idx[c].to_numpy() for c in index_keys}
+        sub_rows = max(1, SCORE_CELLS // max(1, len(x)))
         for start in range(0, len(q), sub_rows):
             s = np.round(q[start:start + sub_rows] @ x.T, SCORE_DECIMALS)
-            for i, pos in enumerate(_top_k_rows(s, k)):
-                cols[query_key].extend([qids[start + i]] * len(pos))
-                for c in index_keys:
-                    cols[c].extend(keys[c][pos].tolist())
-                cols["score"].extend(s[i, pos].tolist())
-        return pd.DataFrame(cols)
+            picks = _top_k_rows(s, k)
+            lens = [len(p) for p in picks]
+            flat = np.concatenate(picks) if picks else np.array([], dtype=np.int64)
+            rows = np.repeat(np.arange(len(picks)), lens)
+            cols[query_key].append(np.repeat(qids[start:start + len(picks)], lens))
+            for c in index_keys:
+                cols[c].append(keys[c][flat])
+            cols["score"].append(s[rows, flat])
+        return pd.DataFrame({c: np.concatenate(v) for c, v in cols.items()})
 
     return fn
 
 
 def exact_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
                 index_keys: tuple[str, ...] = ("review_id", "chunk_no"), query_key: str = "query_id",
-                index_block_rows: int | None = None, query_block_rows: int = 16384,
+                index_block_rows: int | None = None, query_block_rows: int = 65536,
                 index_rows: int | None = None, query_rows: int | None = None) -> DataFrame:
     """Top-k index rows per query by exact cosine: ``query_key, rank, index_keys..., score``.
 
@@ -107,7 +124,7 @@ def exact_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
     n_q = query_rows if query_rows is not None else queries.count()
     if index_block_rows is None:
         par = spark.sparkContext.defaultParallelism
-        index_block_rows = min(32768, max(2048, math.ceil(n_idx / max(1, par))))
+        index_block_rows = min(262144, max(2048, math.ceil(n_idx / max(1, par))))
     ib, qb = _blocks(n_idx, index_block_rows), _blocks(n_q, query_block_rows)
     # Block keys must have one type (int) on both sides, or equal keys hash to different partitions.
     idx = (idx.withColumn("ib", F.pmod(F.xxhash64(*keys), F.lit(ib)).cast("int"))
@@ -121,7 +138,7 @@ def exact_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
                           + [T.StructField("score", T.DoubleType())])
     partial = (idx.groupBy("dim", "ib", "qb")
                   .cogroup(qs.groupBy("dim", "ib", "qb"))
-                  .applyInPandas(_score_block(keys, query_key, k, 512), schema))
+                  .applyInPandas(_score_block(keys, query_key, k), schema))
     w = Window.partitionBy(query_key).orderBy(F.desc("score"), *[F.asc(c) for c in keys])
     return (partial.withColumn("rank", F.row_number().over(w))
                    .filter(F.col("rank") <= k)
@@ -195,7 +212,7 @@ def approx_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
                           + [T.StructField("score", T.DoubleType())])
     partial = (idx.groupBy("cluster", "part")
                   .cogroup(qs.groupBy("cluster", "part"))
-                  .applyInPandas(_score_block(keys, query_key, k, 512), schema))
+                  .applyInPandas(_score_block(keys, query_key, k), schema))
     w = Window.partitionBy(query_key).orderBy(F.desc("score"), *[F.asc(c) for c in keys])
     return (partial.withColumn("rank", F.row_number().over(w))
                    .filter(F.col("rank") <= k)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from promptframe.functions.chunking import split_column
 from promptframe.functions.text import is_blank
 from promptframe.operators.documents import chunk_documents
-from promptframe.session import job_dir
+from promptframe.operators.ordering import nth_row
+from promptframe.session import job_dir, materialize
 from promptframe.sources.reviews import current_reviews, review_documents, review_quarantine
 from promptframe.sources.tables import read_table, table_path
 
@@ -48,9 +49,7 @@ def review_nth(spark: SparkSession, base: str, i: int = 7) -> DataFrame:
     """The current review at position ``i`` (from 0) of the ``review_id`` order; none when out of range."""
     cur = current_reviews(read_table(spark, base, "reviews"), ("title", "review"))
     out = cur.select("review_id", F.col("title").alias("product"), "review")
-    if i < 0:
-        return out.limit(0)
-    return out.orderBy("review_id").offset(i).limit(1)
+    return nth_row(materialize(out), "review_id", i)
 
 
 REVIEW_NTH_SQL = "WITH " + CURRENT_REVIEWS_SQL + """

@@ -81,3 +81,14 @@ def test_question_without_hits_keeps_a_row(spark):
     rows = answer_questions(qs, index, OneHot(), Echo()).collect()
     assert [(r["query_id"], r["sources"], r["error"]) for r in rows] == [(1, [], None)]
     assert rows[0]["answer"] is not None
+
+
+def test_nth_row_matches_sorted_positions(spark):
+    from promptframe.operators.ordering import nth_row
+
+    keys = [(-(2 ** 62)), 5, 5 + 1, 2 ** 62, 7, 8, 100, 101, 102, -3]
+    df = spark.createDataFrame([(k, str(k)) for k in keys], "k long, v string")
+    ordered = sorted(keys)
+    for i in range(-1, len(keys) + 2):
+        got = [r["k"] for r in nth_row(df, "k", i, buckets=4).collect()]
+        assert got == ([ordered[i]] if 0 <= i < len(keys) else [])
