@@ -288,18 +288,28 @@ def window_per_turn(log: DataFrame, k: int = 2) -> DataFrame:
 def tokens_per_turn(log: DataFrame, limit: int = 50) -> DataFrame:
     """``conv_id, turn, input, history, kept_tokens`` under a token budget per user turn.
 
-    With ``before`` = tokens of earlier non-system messages, a message is kept for
-    a user turn iff its own ``before`` is at least the turn's ``before`` minus the
-    limit, so a range frame over ``before`` bounds what each row collects.
+    With ``before`` = tokens of earlier non-system messages, message m is kept
+    for a later user turn u iff ``before(u) - before(m) <= limit``. Bucketing
+    ``before`` by width ``limit`` means m can only meet users in its own bucket or
+    the next, so candidates come from an equi-join on ``(conv_id, bucket)``
+    rather than from a window over the whole conversation.
     """
     body, system = _non_system_with_system(log)
     body = running_sum(body, "conv_id", "turn", F.col("tokens"), "_before", inclusive=False)
-    frame = Window.partitionBy("conv_id").orderBy("_before").rangeBetween(-limit, 0)
-    body = body.withColumn("_prev", F.collect_list(F.struct("turn", "line", "tokens")).over(frame))
-    users = body.filter(F.col("role") == "user").withColumn(
-        "_prev", F.filter("_prev", lambda x: x["turn"] < F.col("turn")))
-    kept_tokens = F.aggregate("_prev", F.lit(0).cast("long"), lambda acc, x: acc + x["tokens"])
-    return (users.join(system, "conv_id", "left")
-                 .select("conv_id", "turn", F.coalesce("text", F.lit("")).alias("input"),
-                         _join_lines(F.col("system_history"), _lines_of(F.col("_prev"))).alias("history"),
-                         kept_tokens.alias("kept_tokens")))
+    width = max(limit, 1)
+    users = (body.filter(F.col("role") == "user")
+                 .select("conv_id", F.col("turn").alias("u_turn"), F.col("_before").alias("_p"), "text")
+                 .withColumn("_pb", F.floor(F.col("_p") / width)))
+    first = F.floor(F.col("_before") / width)
+    msgs = (body.select("conv_id", "turn", "line", "tokens", "_before")
+                .withColumn("_pb", F.explode(F.array(first, first + 1))))
+    pairs = (msgs.join(users.select("conv_id", "_pb", "u_turn", "_p"), ["conv_id", "_pb"])
+                 .filter((F.col("turn") < F.col("u_turn")) & (F.col("_p") - F.col("_before") <= limit)))
+    per = (pairs.groupBy("conv_id", "u_turn")
+                .agg(F.collect_list(F.struct(F.lit(1).alias("g"), "turn", "line")).alias("_prev"),
+                     F.sum("tokens").alias("kept_tokens")))
+    out = (users.join(per, ["conv_id", "u_turn"], "left")
+                .join(system, "conv_id", "left"))
+    history = _join_lines(F.col("system_history"), _lines_of(F.coalesce("_prev", F.array())))
+    return out.select("conv_id", F.col("u_turn").alias("turn"), F.coalesce("text", F.lit("")).alias("input"),
+                      history.alias("history"), F.coalesce("kept_tokens", F.lit(0)).cast("long").alias("kept_tokens"))

@@ -112,3 +112,27 @@ def test_two_level_running_sum_spans_blocks(spark, data_root):
         acc += n
         assert got[(c, t)] == acc
         total[c] = acc
+
+
+def test_tokens_per_turn_against_brute_force(spark, data_root):
+    log = message_log(read_table(spark, f"{data_root}/odd", "chat_messages"))
+    rows = sorted(tuple(r) for r in log.select("conv_id", "turn", "role", "text").collect())
+    for limit in (0, 7):
+        got = {(r["conv_id"], r["turn"]): (r["history"], r["kept_tokens"])
+               for r in mem.tokens_per_turn(log, limit).collect()}
+        want = {}
+        for c, t, role, text in rows:
+            if role != "user":
+                continue
+            conv = [r for r in rows if r[0] == c]
+            system = [line("system", r[3]) for r in conv if r[2] == "system"]
+            earlier = [r for r in conv if r[2] != "system" and r[1] < t]
+            kept, total = [], 0
+            for r in reversed(earlier):
+                n = count_tokens_py(r[3])
+                if total + n > limit:
+                    break
+                kept.insert(0, r)
+                total += n
+            want[(c, t)] = ("\n".join(system + [line(r[2], r[3]) for r in kept]), total)
+        assert got == want, limit
