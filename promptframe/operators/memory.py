@@ -208,21 +208,24 @@ def _lines_of(arr: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(arr), lambda x: x["line"]), "\n")
 
 
-def running_sum(df: DataFrame, key: str, order: str, value: Column, out: str, inclusive: bool = True,
-                block: int = BLOCK) -> DataFrame:
+def running_sum(df: DataFrame, key: str, order: str | list[str], value: Column, out: str, inclusive: bool = True,
+                block: int = BLOCK, block_of: Column | None = None) -> DataFrame:
     """Per-key running sum of ``value`` in ``order``, computed in two levels.
 
     Rows are grouped into blocks of ``block`` consecutive order values: block
     totals are aggregated (map-side combined), offsets come from a window over
     the few block rows of each key, and the running sum inside a block is a
     window partitioned by (key, block). A key with very many rows therefore
-    spreads over many tasks instead of one.
+    spreads over many tasks instead of one. ``order`` may list several columns;
+    then ``block_of`` (non-decreasing in that order) names the blocks.
     """
-    d = df.withColumn("_v", value).withColumn("_blk", F.floor(F.col(order) / block))
+    order = [order] if isinstance(order, str) else list(order)
+    blk = block_of if block_of is not None else F.floor(F.col(order[0]) / block)
+    d = df.withColumn("_v", value).withColumn("_blk", blk)
     sums = d.groupBy(key, "_blk").agg(F.sum("_v").alias("_bs"))
     before = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offs = sums.select(key, "_blk", F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(
+    within = Window.partitionBy(key, "_blk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
     return (d.join(offs, [key, "_blk"])
              .withColumn(out, (F.col("_off") + F.coalesce(F.sum("_v").over(within), F.lit(0))).cast("long"))

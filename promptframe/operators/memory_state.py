@@ -29,10 +29,6 @@ def line(role: str, text: str | None) -> str:
     return PREFIX.get(role, "") + (text or "")
 
 
-def with_summary(summary: str, kept_history: str) -> str:
-    return f"System: {summary}\n{kept_history}" if summary else kept_history
-
-
 class SummaryBuffer:
     """Messages kept verbatim under a token limit, with evictions handed to a summariser."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,8 +12,7 @@ from promptframe.functions.text import count_tokens
 from promptframe.operators import memory as mem
 from promptframe.operators.folds import fold_by_key
 from promptframe.operators.inference import generate
-from promptframe.operators.memory_state import (CONVERSATION_TEMPLATE, SUMMARY_TEMPLATE, SummaryBuffer,
-                                                line, with_summary)
+from promptframe.operators.memory_state import CONVERSATION_TEMPLATE, SUMMARY_TEMPLATE, SummaryBuffer, line
 from promptframe.session import job_dir, materialize
 from promptframe.sources.chat_log import message_log
 from promptframe.sources.tables import read_table, table_path
@@ -222,11 +221,21 @@ def clean_exchanges(spark: SparkSession, base: str) -> tuple[DataFrame, DataFram
     return ok, bad
 
 
+def exchange_numbers(exchanges: DataFrame) -> DataFrame:
+    """Adds ``_j``: each exchange's position (from 0) in its conversation's ``(saved_at, exchange_id)`` order.
+
+    Counted in two levels with day blocks of ``saved_at``, so one conversation
+    with very many saved exchanges is numbered by many tasks.
+    """
+    day = F.floor(F.unix_micros("saved_at") / F.lit(86_400_000_000))
+    return mem.running_sum(exchanges, "conv_id", ["saved_at", "exchange_id"], F.lit(1), "_j", inclusive=False,
+                           block_of=day)
+
+
 def appended_log(log: DataFrame, exchanges: DataFrame) -> DataFrame:
     """The log plus each exchange as a user and an assistant row after the conversation's last turn."""
     last = log.groupBy("conv_id").agg(F.max("turn").alias("_m"))
-    w = Window.partitionBy("conv_id").orderBy("saved_at", "exchange_id")
-    ex = (exchanges.withColumn("_j", F.row_number().over(w) - 1)
+    ex = (exchange_numbers(exchanges)
                    .join(last, "conv_id", "left")
                    .withColumn("_b", F.coalesce(F.col("_m") + 1, F.lit(0)) + 2 * F.col("_j")))
     new = ex.select("conv_id", F.explode(F.array(
@@ -456,8 +465,7 @@ def memory_seed_summary(spark: SparkSession, base: str, chat=None) -> DataFrame:
     """Seed summary memory from saved exchanges (25 tokens verbatim plus a running summary)."""
     chat = chat or FingerprintChat()
     ok, _ = clean_exchanges(spark, base)
-    w = Window.partitionBy("conv_id").orderBy("saved_at", "exchange_id")
-    ex = ok.withColumn("_j", F.row_number().over(w) - 1)
+    ex = exchange_numbers(ok)
     rows = ex.select("conv_id", F.explode(F.array(
         F.struct((2 * F.col("_j")).cast("long").alias("turn"), F.lit("user").alias("role"), F.col("input").alias("text")),
         F.struct((2 * F.col("_j") + 1).cast("long").alias("turn"), F.lit("assistant").alias("role"),
