@@ -171,7 +171,8 @@ def approx_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
     Centroids are a hash-chosen sample of index vectors (at most 4,096, so the
     small centroid table is shipped to tasks by value). Each index vector is filed
     under its nearest centroid; each query scans only the ``probes`` nearest
-    clusters. A cluster larger than ``max_cluster_rows`` is split into parts by key
+    clusters (by default about twice the square root of the cluster count, so
+    the work per query grows much more slowly than the index). A cluster larger than ``max_cluster_rows`` is split into parts by key
     hash, with its probing queries sent to every part, so no group exceeds the
     bound even when many vectors are identical. Scores are exact cosines of the
     rows returned, rounded to 6 decimals.
@@ -191,7 +192,7 @@ def approx_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
     cent_rows = (idx.orderBy(F.xxhash64(*keys), *keys).limit(n_c).select("embedding").collect())
     centroids = np.array([r[0] for r in cent_rows], dtype=np.float64)
     n_c = len(centroids)
-    probes = probes or max(1, math.ceil(n_c * 0.3))
+    probes = probes or min(n_c, max(8, 2 * math.ceil(math.sqrt(n_c))))
     idx = idx.withColumn("cluster", _nearest_centroids(centroids, 1)(F.col("embedding"))[0].cast("int"))
     sizes = {r[0]: r[1] for r in idx.groupBy("cluster").count().collect()}
     parts = {c: max(1, math.ceil(n / max_cluster_rows)) for c, n in sizes.items()}
