@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from helpers import bag
+from promptframe.operators import memory as mem
 from promptframe.plans import extraction, memory
 from promptframe.streaming import jobs
 
@@ -85,3 +86,46 @@ def test_reply_parsing_stream(spark, data_root, scratch):
     write_parts(f"{base}/model_replies.parquet", scratch, "model_replies", 3, key=lambda r: r["reply_id"])
     got = jobs.stream_reply_parsing(spark, scratch, max_files_per_trigger=1)
     assert bag(got.collect()) == bag(extraction.extraction_reply_parse(spark, base).collect())
+
+
+def test_snapshot_upsert_across_batches(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    base = f"{data_root}/odd"
+    parts = write_parts(f"{base}/chat_messages.parquet", scratch, "chat_messages", 3,
+                        key=lambda r: (r["conv_id"] + r["turn"]) % 5)
+    hide(parts[1:])
+    jobs.memory_snapshot_upsert(spark, scratch, max_files_per_trigger=1)
+    show(parts[1:])
+    got = jobs.memory_snapshot_upsert(spark, scratch, max_files_per_trigger=1)
+    log = memory.chat_log(spark, base)
+    hist = mem.window_final(log, [2]).select("conv_id", "history")
+    want = hist.join(log.groupBy("conv_id").agg(F.max("turn").alias("last_turn")), "conv_id")
+    assert bag(got.collect()) == bag(want.collect())
+    again = jobs.memory_snapshot_upsert(spark, scratch, max_files_per_trigger=1)
+    assert bag(again.collect()) == bag(want.collect())
+
+
+def test_review_index_stream_with_late_revisions(spark, data_root, scratch):
+    from promptframe.plans import retrieval
+
+    base = f"{data_root}/odd"
+    write_parts(f"{base}/reviews.parquet", scratch, "reviews", 4,
+                key=lambda r: (r["review_id"] // 7 + r["updated_at"].second) % 9)
+    got = jobs.stream_review_index(spark, scratch, max_files_per_trigger=1)
+    want = retrieval.review_index_build(spark, base)
+    cols = ["review_id", "chunk_no", "page_content", "embedding"]
+    assert bag(got.select(*cols).collect()) == bag(want.select(*cols).collect())
+
+
+def test_question_answering_stream_in_batches(spark, data_root, scratch):
+    import shutil
+
+    from promptframe.plans import retrieval
+
+    base = f"{data_root}/sf0.001"
+    shutil.copy(f"{base}/reviews.parquet", f"{scratch}/reviews.parquet")
+    write_parts(f"{base}/questions.parquet", scratch, "questions", 3, key=lambda r: r["query_id"])
+    got = jobs.stream_question_answering(spark, scratch, max_files_per_trigger=1)
+    want = retrieval.question_answering(spark, base)
+    assert bag(got.collect()) == bag(want.collect())
