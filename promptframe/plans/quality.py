@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptframe.functions.text import count_tokens, is_blank
-from promptframe.operators.retrieval import usable_vectors
 from promptframe.sources.chat_log import message_log
 from promptframe.sources.reviews import current_reviews
 from promptframe.sources.tables import read_table
@@ -15,29 +14,32 @@ from promptframe.sources.tables import read_table
 def review_feed_quality(spark: SparkSession, base: str) -> DataFrame:
     """One row describing the review feed: copies, revisions, missing text and brand spellings.
 
-    Counts come from per-key partial aggregates, so one pass over the feed and
-    small shuffles suffice whatever the skew of ``review_id`` or ``brand``.
+    Per-key partial aggregates of three kinds (per review, per current review,
+    per brand key) are tagged, unioned and reduced by one global aggregation.
     """
     r = read_table(spark, base, "reviews")
     per_version = r.groupBy("review_id", "updated_at").agg(F.count(F.lit(1)).alias("n"))
-    per_review = per_version.groupBy("review_id").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
-    feed = per_review.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("raw_rows"),
-        F.count(F.lit(1)).alias("review_ids"),
-        F.coalesce(F.sum(F.col("rows") - F.col("versions")), F.lit(0)).cast("long").alias("exact_copies"),
-        F.count_if(F.col("versions") > 1).alias("revised_reviews"))
-    cur = current_reviews(r, ("title", "brand", "review"))
-    text = cur.agg(F.count_if(F.col("review").isNull()).alias("null_reviews"),
-                   F.count_if(F.col("review").isNotNull() & is_blank("review")).alias("blank_reviews"),
-                   F.count_if(F.col("title").isNull()).alias("null_titles"))
+    per_review = (per_version.groupBy("review_id").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
+                             .select(F.lit("r").alias("kind"), "rows", "versions"))
+    cur = current_reviews(r, ("title", "brand", "review")).select(
+        F.lit("c").alias("kind"), F.col("review").isNull().alias("null_review"),
+        (F.col("review").isNotNull() & is_blank("review")).alias("blank_review"),
+        F.col("title").isNull().alias("null_title"))
     key = F.lower(F.regexp_replace("brand", r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
     spellings = (r.filter(F.col("brand").isNotNull()).groupBy(key.alias("k"))
-                  .agg(F.countDistinct("brand").alias("s"))
-                  .agg(F.count_if(F.col("s") > 1).alias("brands_with_variants")))
-    # Three one-row aggregates side by side: each is a single row, so the joins are on a constant.
-    one = F.lit(1)
-    return (feed.withColumn("_k", one).join(text.withColumn("_k", one), "_k")
-                .join(spellings.withColumn("_k", one), "_k").drop("_k"))
+                  .agg(F.countDistinct("brand").alias("spellings"))
+                  .select(F.lit("s").alias("kind"), "spellings"))
+    u = per_review.unionByName(cur, allowMissingColumns=True).unionByName(spellings, allowMissingColumns=True)
+    is_r, is_c = F.col("kind") == "r", F.col("kind") == "c"
+    return u.agg(
+        F.coalesce(F.sum(F.when(is_r, F.col("rows"))), F.lit(0)).cast("long").alias("raw_rows"),
+        F.count_if(is_r).alias("review_ids"),
+        F.coalesce(F.sum(F.when(is_r, F.col("rows") - F.col("versions"))), F.lit(0)).cast("long").alias("exact_copies"),
+        F.count_if(is_r & (F.col("versions") > 1)).alias("revised_reviews"),
+        F.count_if(is_c & F.col("null_review")).alias("null_reviews"),
+        F.count_if(is_c & F.col("blank_review")).alias("blank_reviews"),
+        F.count_if(is_c & F.col("null_title")).alias("null_titles"),
+        F.count_if((F.col("kind") == "s") & (F.col("spellings") > 1)).alias("brands_with_variants"))
 
 
 REVIEW_FEED_QUALITY_SQL = r"""
@@ -84,31 +86,34 @@ FROM log GROUP BY conv_id
 
 
 def index_coverage(spark: SparkSession, base: str) -> DataFrame:
-    """One row: how much of the current review feed the stored chunk index covers, and how stale it is."""
+    """One row: how much of the current review feed the stored chunk index covers, and how stale it is.
+
+    Three tagged partial results (per current review, per stored chunk, per
+    latest chunk vector) are unioned and reduced by one global aggregation.
+    """
     cur = current_reviews(read_table(spark, base, "reviews"), ("review",)).filter(~is_blank("review"))
     rv = read_table(spark, base, "review_vectors")
     per_review = rv.groupBy("review_id").agg(F.max("embedded_at").alias("embedded_at"))
-    joined = cur.join(per_review, "review_id", "left")
-    reviews = joined.agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count_if(F.col("embedded_at").isNotNull()).alias("embedded_reviews"),
-        F.count_if(F.col("embedded_at").isNotNull() & (F.col("updated_at") > F.col("embedded_at")))
-         .alias("stale_reviews"),
-        F.count_if(F.col("embedded_at").isNull()).alias("never_embedded"))
-    per_chunk = rv.groupBy("review_id", "chunk_no").agg(F.count(F.lit(1)).alias("n"))
-    latest = (rv.groupBy("review_id", "chunk_no").agg(F.max(F.struct("embedded_at", "vec_id", "embedding")).alias("v"))
-                .select(F.col("v.embedding").alias("embedding")))
-    vec = per_chunk.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("stored_rows"),
-                        F.count_if(F.col("n") > 1).alias("reembedded_chunks"))
-    bad = latest.agg(F.count_if(F.col("embedding").isNull()).alias("null_vectors"),
-                     (F.count(F.lit(1)) - F.count_if(F.col("embedding").isNull())).alias("_non_null"))
-    usable = usable_vectors(latest).agg(F.count(F.lit(1)).alias("_usable"))
-    one = F.lit(1)
-    out = (reviews.withColumn("_k", one).join(vec.withColumn("_k", one), "_k")
-                  .join(bad.withColumn("_k", one), "_k").join(usable.withColumn("_k", one), "_k"))
-    return out.select("reviews", "embedded_reviews", "stale_reviews", "never_embedded", "stored_rows",
-                      "reembedded_chunks", "null_vectors",
-                      (F.col("_non_null") - F.col("_usable")).alias("zero_vectors"))
+    reviews = cur.join(per_review, "review_id", "left").select(
+        F.lit("r").alias("kind"), F.col("embedded_at").isNotNull().alias("embedded"),
+        (F.col("updated_at") > F.col("embedded_at")).alias("stale"))
+    chunks = rv.groupBy("review_id", "chunk_no").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("embedded_at", "vec_id", "embedding")).alias("v"))
+    flagged = chunks.select(
+        F.lit("c").alias("kind"), "n", F.col("v.embedding").isNull().alias("null_vector"),
+        (F.col("v.embedding").isNotNull()
+         & ~F.coalesce(F.exists("v.embedding", lambda x: x != 0), F.lit(False))).alias("zero_vector"))
+    u = reviews.unionByName(flagged, allowMissingColumns=True)
+    is_r, is_c = F.col("kind") == "r", F.col("kind") == "c"
+    return u.agg(
+        F.count_if(is_r).alias("reviews"),
+        F.count_if(is_r & F.col("embedded")).alias("embedded_reviews"),
+        F.count_if(is_r & F.coalesce(F.col("stale"), F.lit(False))).alias("stale_reviews"),
+        F.count_if(is_r & ~F.col("embedded")).alias("never_embedded"),
+        F.coalesce(F.sum(F.when(is_c, F.col("n"))), F.lit(0)).cast("long").alias("stored_rows"),
+        F.count_if(is_c & (F.col("n") > 1)).alias("reembedded_chunks"),
+        F.count_if(is_c & F.col("null_vector")).alias("null_vectors"),
+        F.count_if(is_c & F.col("zero_vector")).alias("zero_vectors"))
 
 
 INDEX_COVERAGE_SQL = r"""
