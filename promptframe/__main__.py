@@ -50,7 +50,8 @@ def main(argv: list[str] | None = None) -> None:
     from promptframe.session import ensure_checkpoint_dir, ship_package
 
     spark = SparkSession.builder.appName(f"promptframe-{args.job}").getOrCreate()
-    ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="promptframe-ck-"))
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="promptframe-ck-"))
     ship_package(spark)
     df = registry[args.job](spark, args.base)
     if args.out:

@@ -52,6 +52,7 @@ def test_unused_reply_makes_no_call(spark):
 
 
 def test_errors_stay_on_their_row(spark):
+    # Made-up prompts; the backend refuses the one holding the marker.
     df = spark.createDataFrame([(1, "ok"), (2, "please FAIL"), (3, None)], "id int, p string")
     rows = {r["id"]: r for r in generate(df, "p", "reply", FlakyChat("FAIL"), retries=1).collect()}
     assert rows[1]["reply"] == md5_hex("ok") and rows[1]["error"] is None

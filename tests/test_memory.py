@@ -6,6 +6,7 @@ from promptframe.operators.memory_state import line
 from promptframe.sources.chat_log import message_log
 from promptframe.sources.tables import read_table
 
+# A made-up conversation for the test.
 FIXTURE = [(1, 0, "user", "a b"), (1, 1, "assistant", "c"), (1, 2, "user", "d e f"), (1, 3, "assistant", "g h")]
 LINES = ["Human: a b", "AI: c", "Human: d e f", "AI: g h"]
 
@@ -37,6 +38,7 @@ def test_fixture_policies(spark):
 
 
 def test_pending_and_system_rows(spark):
+    # Made-up turns for the test: a system row, a null reply and a pending user turn.
     rows = [(2, 0, "system", "be brief"), (2, 1, "user", "hi"), (2, 2, "assistant", None), (2, 3, "user", "bye")]
     log = log_of(spark, rows)
     b = one(mem.buffer_final(log))

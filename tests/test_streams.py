@@ -64,6 +64,7 @@ def test_memory_streams_restart_and_equal_batch(spark, data_root, scratch):
 def test_fixture_microbatches(spark, scratch):
     schema = pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()),
                         ("text", pa.string()), ("sent_at", pa.timestamp("us", tz="UTC"))])
+    # A made-up conversation delivered as micro-batches of turns [0, 1], [3], [2, 2].
     msgs = {0: ("user", "a b"), 1: ("assistant", "c"), 2: ("user", "d e f"), 3: ("assistant", "g h")}
     batches = [[0, 1], [3], [2, 2]]
     paths = []
