@@ -180,7 +180,10 @@ def subject_routed_answers(spark: SparkSession, base: str, chat=None) -> DataFra
     chat = chat or RouterChat(tuple(r[0] for r in routes.orderBy("position").select("name").collect()))
     d = classify(read_table(spark, base, "questions"), routes, chat).withColumnRenamed("error", "router_error")
     d = dispatch(d, routes)
-    d = d.withColumn("prompt", F.when(F.col("router_error").isNull(), F.col("prompt")))
+    ok = F.col("router_error").isNull()
+    d = (d.withColumn("prompt", F.when(ok, F.col("prompt")))
+          .withColumn("route_status", F.when(ok, F.col("route_status")))
+          .withColumn("destination", F.when(ok, F.col("destination"))))
     out = generate(d, "prompt", "answer", chat, temperature=0.0)
     return out.select("query_id", "route_status", F.col("destination").alias("route_name"), "prompt", "answer",
                       F.coalesce("router_error", "error").alias("error"))

@@ -79,3 +79,16 @@ def test_unknown_step_input_fails_at_plan_time(spark):
     df = spark.createDataFrame([(1, "a")], "id int, x string")
     with pytest.raises(TemplateError):
         run_chain(df, [Step.of("a", "{nope}")], Counting(None))
+
+
+class Refuses:
+    def generate(self, prompt, max_tokens=None, temperature=None):
+        raise RuntimeError("router down")
+
+
+def test_router_failure_nulls_the_rest(spark, data_root):
+    from promptframe.plans.routing import subject_routed_answers
+
+    rows = subject_routed_answers(spark, f"{data_root}/sf0.001", chat=Refuses()).collect()
+    assert rows and all(r["route_status"] is None and r["prompt"] is None and r["answer"] is None
+                        and "router down" in r["error"] for r in rows)

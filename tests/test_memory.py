@@ -138,3 +138,19 @@ def test_tokens_per_turn_against_brute_force(spark, data_root):
                 total += n
             want[(c, t)] = ("\n".join(system + [line(r[2], r[3]) for r in kept]), total)
         assert got == want, limit
+
+
+def test_progressive_summary_keeps_what_the_split_keeps(spark, data_root):
+    from promptframe.backends import FingerprintChat
+    from promptframe.plans.memory import summary_progressive
+
+    log = message_log(read_table(spark, f"{data_root}/odd", "chat_messages"))
+    split = {r["conv_id"]: (r["kept_history"], r["evicted"]) for r in mem.summary_split(log, 25).collect()}
+    prog = {r["conv_id"]: (r["kept_history"], r["calls"], r["summary"])
+            for r in summary_progressive(log, FingerprintChat(), 25).collect()}
+    assert split.keys() == prog.keys()
+    for conv, (kept, evicted) in split.items():
+        assert prog[conv][0] == kept
+        assert (prog[conv][1] == 0) == (evicted == 0)
+        assert (prog[conv][2] == "") == (evicted == 0)
+
