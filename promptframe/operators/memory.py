@@ -108,7 +108,7 @@ def buffer_final(log: DataFrame) -> DataFrame:
     return out.select("conv_id", "history", F.col("lines").alias("messages"), "pending_input")
 
 
-def _window_starts(msgs: DataFrame, ks: list[int]) -> DataFrame:
+def window_starts(msgs: DataFrame, ks: list[int]) -> DataFrame:
     """Per conversation and k: the turn where the window of k exchanges starts (null: keep all)."""
     kmax = max(ks)
     w = Window.partitionBy("conv_id").orderBy(F.desc("turn"))
@@ -127,7 +127,7 @@ def window_kept(log: DataFrame, ks: list[int]) -> tuple[DataFrame, DataFrame]:
     k-th last user row; with fewer user rows everything is kept. k = 0 keeps none.
     """
     convs, msgs = split_pending(log)
-    starts = _window_starts(msgs, [k for k in ks if k > 0] or [1])
+    starts = window_starts(msgs, [k for k in ks if k > 0] or [1])
     base = convs.select("conv_id").withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
     base = base.join(starts, ["conv_id", "k"], "left")
     body = msgs.filter(~F.col("is_sys")).join(base, "conv_id")

@@ -271,7 +271,7 @@ def conversation_memory_cost(spark: SparkSession, base: str) -> DataFrame:
     """Per conversation, tokens each memory policy would send with the next prompt."""
     log = chat_log(spark, base)
     convs, msgs = mem.split_pending(log)
-    starts = mem._window_starts(msgs, [1, 2]).groupBy("conv_id").pivot("k", [1, 2]).agg(F.first("start_turn"))
+    starts = mem.window_starts(msgs, [1, 2]).groupBy("conv_id").pivot("k", [1, 2]).agg(F.first("start_turn"))
     cuts = mem.budget_cut(msgs, 50)
     x = (msgs.join(starts, "conv_id", "left").join(cuts, "conv_id", "left"))
 

@@ -28,7 +28,13 @@ QA_TEMPLATE = template(
 
 
 def _backend_key(backend) -> str:
-    return f"{type(backend).__module__}.{type(backend).__name__}:{sorted(vars(backend).items())!r}"
+    """A stable name for a backend: its ``cache_key`` if it has one, else its class and plain settings."""
+    key = getattr(backend, "cache_key", None)
+    if key:
+        return str(key)
+    plain = (str, int, float, bool, tuple, type(None))
+    settings = sorted((k, v) for k, v in vars(backend).items() if isinstance(v, plain) and not k.startswith("_"))
+    return f"{type(backend).__module__}.{type(backend).__name__}:{settings!r}"
 
 
 def _latest_question_vectors(spark: SparkSession, base: str) -> DataFrame:
