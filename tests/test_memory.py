@@ -154,3 +154,20 @@ def test_progressive_summary_keeps_what_the_split_keeps(spark, data_root):
         assert (prog[conv][1] == 0) == (evicted == 0)
         assert (prog[conv][2] == "") == (evicted == 0)
 
+
+
+def test_token_quantiles_within_one_percent_rank(spark, data_root):
+    from promptframe.plans.memory import chat_log, message_token_quantiles
+
+    base = f"{data_root}/sf0.01"
+    tokens = {}
+    for r in chat_log(spark, base).select("role", "text").collect():
+        tokens.setdefault(r["role"], []).append(count_tokens_py(r["text"]))
+    for r in message_token_quantiles(spark, base).collect():
+        values = sorted(tokens[r["role"]])
+        n = len(values)
+        assert r["messages"] == n and r["max_tokens"] == values[-1]
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            lo = sum(1 for v in values if v < got)
+            hi = sum(1 for v in values if v <= got)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, (r["role"], q, got)
