@@ -326,42 +326,16 @@ def stream_question_answering(spark: SparkSession, base: str, embedder=None, cha
     return read_batches(spark, out, ANSWER_SCHEMA).drop("batch_id")
 
 
-SNAPSHOT_SCHEMA = T.StructType([
-    T.StructField("conv_id", T.LongType()), T.StructField("history", T.StringType()),
-    T.StructField("last_turn", T.LongType()),
-])
-
-
 def memory_snapshot_upsert(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a per-conversation two-exchange memory snapshot current as messages arrive.
 
-    Each micro-batch appends its new messages to the log table and recomputes
-    the snapshot rows of only the conversations it touches; the snapshot table is
-    the newest row per ``conv_id``. A replayed batch reads only earlier batches
-    and overwrites its own folder, so merging it twice changes nothing.
+    Each conversation's state holds only the messages a two-exchange window can
+    still need, so a micro-batch costs what it touches. Every batch writes new
+    snapshot rows for just the conversations it touched; the snapshot table is
+    the newest row per ``conv_id``, and a replayed batch overwrites its own folder,
+    so merging it twice changes nothing.
     """
-    from promptframe.operators import memory as mem
-
-    src = stream_table(spark, base, "chat_messages", max_files_per_trigger)
-    src = src.filter(F.col("role").isin(*ROLES)).select("conv_id", "turn", "role", "text", "sent_at")
-    ck, out = _dirs(spark, "memory_snapshot", table_path(base, "chat_messages"))
-    log_dir, snap_dir = f"{out}/log", f"{out}/snapshot"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        new = batch.dropDuplicates(["conv_id", "turn"])
-        prev = read_batches(s, log_dir, LOG_SCHEMA).filter(F.col("batch_id") < batch_id).drop("batch_id")
-        fresh = new.join(prev.select("conv_id", "turn"), ["conv_id", "turn"], "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
-        touched = new.select("conv_id").distinct()
-        log = prev.join(touched, "conv_id", "left_semi").unionByName(
-            s.read.schema(LOG_SCHEMA).parquet(f"{log_dir}/batch_id={batch_id}"))
-        hist = mem.window_final(log, [2]).select("conv_id", "history")
-        last = log.groupBy("conv_id").agg(F.max("turn").alias("last_turn"))
-        hist.join(last, "conv_id").write.mode("overwrite").parquet(f"{snap_dir}/batch_id={batch_id}")
-
-    run_once(src.writeStream.foreachBatch(merge), ck)
-    return latest_per_key(read_batches(spark, snap_dir, SNAPSHOT_SCHEMA), ["conv_id"])
+    return _stream_memory(spark, base, "snapshot", max_files_per_trigger)
 
 
 # Reference SQL for stream results that have a batch equivalent.

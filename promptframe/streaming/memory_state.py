@@ -110,6 +110,12 @@ def trim_tokens(msgs, limit: int):
     return {t: m for t, m in msgs.items() if t in keep or m[0] == "system"}, cut + 1
 
 
+def render_snapshot(msgs) -> dict:
+    """Two-exchange window memory plus the highest turn seen."""
+    out = render_window(msgs, 2)
+    return {"history": out["history"], "last_turn": max(msgs) if msgs else None}
+
+
 POLICIES = {
     "buffer": (render_buffer, lambda m: (m, None), T.StructType([
         T.StructField("conv_id", T.LongType()), T.StructField("history", T.StringType()),
@@ -117,6 +123,9 @@ POLICIES = {
     "window": (lambda m: render_window(m, 2), lambda m: trim_window(m, 2), T.StructType([
         T.StructField("conv_id", T.LongType()), T.StructField("history", T.StringType()),
         T.StructField("kept", T.LongType())])),
+    "snapshot": (render_snapshot, lambda m: trim_window(m, 2), T.StructType([
+        T.StructField("conv_id", T.LongType()), T.StructField("history", T.StringType()),
+        T.StructField("last_turn", T.LongType())])),
     "tokens": (lambda m: render_tokens(m, 50), lambda m: trim_tokens(m, 50), T.StructType([
         T.StructField("conv_id", T.LongType()), T.StructField("history", T.StringType()),
         T.StructField("kept", T.LongType()), T.StructField("kept_tokens", T.LongType())])),
