@@ -18,13 +18,15 @@ from promptframe.plans import chains, extraction, memory, quality, retrieval, re
 from promptframe.streaming import jobs as stream_jobs
 
 _MODULES = [reviews, retrieval, chains, extraction, routing, usage, memory, quality, stream_jobs]
+# Helpers that take (spark, base) but are building blocks, not jobs.
+_HELPERS = {"chat_log", "chunk_texts", "routes_of", "documents_tables", "saved_review_index", "review_index_path"}
 
 
 def available_jobs() -> dict:
     out = {}
     for mod in _MODULES:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            if fn.__module__ == mod.__name__ and not name.startswith("_") \
+            if fn.__module__ == mod.__name__ and not name.startswith("_") and name not in _HELPERS \
                     and list(inspect.signature(fn).parameters)[:2] == ["spark", "base"]:
                 out[name] = fn
     return out
