@@ -85,21 +85,6 @@ def parse_extraction(reply: Column) -> Column:
                     F.when(ok, price).alias("price_value"), err.alias("parse_error"))
 
 
-def parse_route(reply: Column) -> Column:
-    """``struct<destination, next_inputs, parsed>`` for a router reply.
-
-    ``parsed`` is false unless the body is a strict JSON object with a string
-    ``destination``; ``next_inputs`` is set only when it is a string.
-    """
-    v = parse_object(reply_body(reply))
-    d, n = field(v, "destination"), field(v, "next_inputs")
-    parsed = v.isNotNull() & d.isNotNull() & (vtype(d) == "STRING")
-    dest = F.when(parsed, F.try_variant_get(d, "$", "string"))
-    nxt = F.when(parsed & n.isNotNull() & (vtype(n) == "STRING"), F.try_variant_get(n, "$", "string"))
-    return F.struct(dest.alias("destination"), nxt.alias("next_inputs"),
-                    F.coalesce(parsed, F.lit(False)).alias("parsed"))
-
-
 def trim_ascii(c: Column) -> Column:
     return F.regexp_replace(c, r"^[ \t\r\n\f\x0B]+|[ \t\r\n\f\x0B]+$", "")
 

@@ -55,3 +55,18 @@ def test_spark_column_matches_python(spark):
     got = {r["id"]: list(r["c"]) for r in df.select("id", split_column("t", 7, 2).alias("c")).collect()}
     for i, t in rows:
         assert got[i] == split_text(t, 7, 2)
+
+
+def test_load_documents_keeps_other_columns_as_metadata(spark):
+    from promptframe.operators.documents import chunk_documents, load_documents
+
+    # Made-up review rows for the test.
+    df = spark.createDataFrame([(1, "Lamp", "Acme", "bright\n\nlight"), (2, "Mug", None, None)],
+                               "review_id long, title string, brand string, review string")
+    docs = load_documents(df, "review", "review_id")
+    assert docs.columns == ["doc_id", "page_content", "metadata"]
+    rows = {r["doc_id"]: r for r in docs.collect()}
+    assert rows[1]["metadata"].asDict() == {"title": "Lamp", "brand": "Acme"}
+    chunks = chunk_documents(docs, ["doc_id", "metadata"], chunk_size=8)
+    assert [(r["doc_id"], r["chunk_no"], r["page_content"], r["metadata"]["title"]) for r in chunks.collect()] == \
+        [(1, 0, "bright", "Lamp"), (1, 1, "light", "Lamp")]
