@@ -4,15 +4,13 @@
     python -m promptframe --list
 
 Without ``--out`` the first rows are printed. The session's
-``spark.checkpoint.dir`` must name a shared folder (it is set to a local
-temporary folder only when running on one machine without one).
+``spark.checkpoint.dir`` must name a shared folder on a cluster.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
-import tempfile
 
 from promptframe.plans import chains, extraction, memory, quality, retrieval, reviews, routing, usage
 from promptframe.streaming import jobs as stream_jobs
@@ -49,11 +47,9 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("--base is required")
     from pyspark.sql import SparkSession
 
-    from promptframe.session import ensure_checkpoint_dir, ship_package
+    from promptframe.session import ship_package
 
     spark = SparkSession.builder.appName(f"promptframe-{args.job}").getOrCreate()
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="promptframe-ck-"))
     ship_package(spark)
     df = registry[args.job](spark, args.base)
     if args.out:

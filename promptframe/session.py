@@ -2,14 +2,17 @@
 
 Jobs that cut lineage or keep stream state write under the folder named by the
 session setting ``spark.checkpoint.dir`` (a shared file system on a cluster).
-The library never invents a folder of its own: callers that run without that
-setting (tests, one-machine runs) set it first.
+Without that setting a one-machine session gets a temporary folder, and a cluster
+session gets an error.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -36,15 +39,19 @@ def local_session(cores: int = 8, app: str = "promptframe") -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``; raises when it is unset."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder from ``spark.checkpoint.dir``.
+
+    Where it is unset, a session on one machine gets a new temporary folder. On
+    a cluster executors could not see such a folder, so there it is an error.
+    """
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a shared folder before running jobs "
-            "that keep state or write tables"
-        )
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; point it at a shared folder before running jobs "
+                "that keep state or write tables"
+            )
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="promptframe-"))
     return root.rstrip("/")
 
 
@@ -97,9 +104,6 @@ def ship_package(spark: SparkSession | None = None) -> None:
     package even where it is not installed. With no session given, the active
     one is used; without an active session nothing is done.
     """
-    import tempfile
-    import zipfile
-
     spark = spark or SparkSession.getActiveSession()
     if spark is None or getattr(spark.sparkContext, "_promptframe_shipped", False):
         return
