@@ -75,7 +75,8 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     tested = with_suspicion(rows, materialize(repeat_filter(rows, n_words)), n_words)
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "position")
     suspects = tested.where("suspect").drop("suspect")
-    groups = suspects.groupBy("sha").agg(F.min(order).alias("first"), F.count("*").alias("group_size"))
+    # Written out first, so that the join below is dealt on its own and Spark can split a large group.
+    groups = materialize(suspects.groupBy("sha").agg(F.min(order).alias("first"), F.count("*").alias("group_size")))
     repeated = suspects.join(groups, "sha").select(
         "id", F.col("first.id").alias("keep_id"), "group_size", (F.col("position") == F.col("first.position")).alias("kept"), "sha")
     single = tested.where("not suspect").select(
