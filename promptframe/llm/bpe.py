@@ -179,7 +179,8 @@ def with_ids(docs: DataFrame, tokenizer_file: str, text: str = "text", into: str
     def encode(texts: pa.Array) -> pa.Array:
         return id_lists(_loaded(spec.value).encoder.texts(t.as_py() for t in texts))
 
-    return docs.withColumn(into, encode(whole_text(F.col(text))))
+    # Marked as if it could give other ids each time: otherwise a later use of the ids would encode the text again.
+    return docs.withColumn(into, encode.asNondeterministic()(whole_text(F.col(text))))
 
 
 def with_text(docs: DataFrame, tokenizer_file: str, ids: str = "ids", into: str = "text") -> DataFrame:
