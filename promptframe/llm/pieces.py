@@ -14,7 +14,7 @@ import pyarrow as pa
 
 # Pieces remembered (about 60 MB), and pieces held at a time while new ones are encoded.
 MOST_PIECES = 300_000
-GROUP_PIECES = 400_000
+GROUP_PIECES = 200_000
 
 
 class PieceEncoder:

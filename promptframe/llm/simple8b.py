@@ -22,6 +22,17 @@ ESCAPE = 15
 BLOCK = 1024
 
 
+_LIMITS = np.uint64(1) << BITS
+_SMALL = np.searchsorted(_LIMITS, np.arange(1 << 16), side="right").astype(np.uint8)
+
+
+def _narrowest(values: np.ndarray) -> np.ndarray:
+    """For each value the first selector that is wide enough for it."""
+    if values.max() < len(_SMALL):
+        return _SMALL[values]
+    return np.searchsorted(_LIMITS, values, side="right").astype(np.uint8)
+
+
 def _selectors(narrowest: np.ndarray) -> np.ndarray:
     """For each place, the selector that holds most values from there on. Padding after a block fits everywhere."""
     spans = {1: narrowest}
@@ -47,7 +58,7 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     full = np.zeros(n_blocks * BLOCK, np.uint64)
     full[:len(values)] = values
     padded[:, :BLOCK] = full.reshape(n_blocks, BLOCK)
-    narrowest = np.searchsorted(np.uint64(1) << BITS, padded, side="right").astype(np.uint8)
+    narrowest = _narrowest(padded)
     best = _selectors(narrowest)
     starts = np.zeros((n_blocks, BLOCK), bool)
     blocks, at = np.arange(n_blocks), np.zeros(n_blocks, np.int64)

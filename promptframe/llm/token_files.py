@@ -18,45 +18,62 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from promptframe.llm.bpe import byte_characters
 from promptframe.llm.common import whole_text
 from promptframe.llm.pieces import PieceEncoder
 from promptframe.llm.simple8b import pack, unpack
-from promptframe.session import ship_package
+from promptframe.session import materialize, ship_package
 
 CHUNK_TOKENS = 1 << 18
+# Chunks whose places in the corpus may be broadcast (about 50 bytes each).
+MOST_BROADCAST_CHUNKS = 1_000_000
 SLICE_CHARS = 1_000_000
 CHUNKS = "part int, chunk int, doc_ids array<bigint>, n_tokens array<int>, offsets array<int>, words binary"
 
 
+# A full stop or comma between a word and a space is a piece of its own, unless other signs stand before it.
+SIGN_BEFORE_STOP = re.compile(rb"[^a-zA-Z0-9\t-\r ][.,] ")
+
+
 def _words(text: str) -> Iterator[list[bytes]]:
     start = 0
-    while len(text) - start > SLICE_CHARS and (end := text.find(" ", start + SLICE_CHARS)) >= 0:
-        yield text[start:end].encode().split()
-        start = end
-    yield text[start:].encode().split()
+    while start < len(text) or not start:
+        end = text.find(" ", start + SLICE_CHARS)
+        end = len(text) if end < 0 else end
+        part = text[start:end].encode()
+        # Fewer distinct words: lower case, which only matters in special tokens, and without what follows them.
+        if b"<|" not in part:
+            part = part.lower()
+        if not SIGN_BEFORE_STOP.search(part):
+            part = part.replace(b", ", b" , ").replace(b". ", b" . ")
+        yield part.split()
+        start = max(end, 1)
 
 
-# What the tokenizer's own pattern makes of printable ASCII in lower case.
-ASCII_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+# The tokenizer's own pieces, and the characters for which Python's Unicode tables agree with the library's.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+COMMON = re.compile("[\x21-\x7e\x80-\u0557\u3000-\u9fff]+")
 
 
 @lru_cache(maxsize=2)
 def word_encoder(tokenizer_json: str) -> PieceEncoder:
-    """Encodes new words with the ``tokenizers`` library, for lower-case tokenizers that drop white space.
+    """Encodes new words with the ``tokenizers`` library, for lower-case byte-level tokenizers that drop white space.
 
-    Each word's ids stand alone there. Printable ASCII needs no normalising but
-    lower case, so such words go straight to the library's BPE model, which is
-    about seven times as fast as the whole pipeline.
+    Each word's ids stand alone there. Words of common characters are normalised
+    here and go straight to the library's BPE model, which takes a seventh of the time
+    of its whole pipeline.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -65,15 +82,27 @@ def word_encoder(tokenizer_json: str) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     merge = tokenizer.model.tokenize
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    special = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
+    characters = dict(enumerate(byte_characters()))
+
+    def pieces(text: str) -> list[str]:
+        # Letter by letter, as the library does it: a whole word would end in another sigma.
+        text = text.lower() if text.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", text)))
+        found = [text] if text.isalpha() else PIECE.findall(text)
+        return found if text.isascii() else [p.encode().decode("latin-1").translate(characters) for p in found]
 
     def encode(words: list[bytes]) -> list[bytes]:
-        texts = [w.decode() for w in words]
-        plain = [t.isascii() and t.isprintable() and not any(s in t for s in special) for t in texts]
-        whole = iter(tokenizer.encode_batch_fast([t for t, p in zip(texts, plain) if not p], add_special_tokens=False))
-        ids = ([t.id for piece in ASCII_PIECE.findall(text.lower()) for t in merge(piece)] if p else next(whole).ids
-               for text, p in zip(texts, plain))
-        return [array("i", own).tobytes() for own in ids]
+        found: list[list[int] | None] = []
+        for text in map(bytes.decode, words):
+            if text.isascii() and text.isalpha():
+                found.append([t.id for t in merge(text.lower())])
+            elif COMMON.fullmatch(text) and not special.search(text):
+                found.append([t.id for piece in pieces(text) for t in merge(piece)])
+            else:
+                found.append(None)
+        rare = [w.decode() for w, ids in zip(words, found) if ids is None]
+        whole = iter(tokenizer.encode_batch_fast(rare, add_special_tokens=False))
+        return [array("i", next(whole).ids if ids is None else ids).tobytes() for ids in found]
 
     return PieceEncoder(_words, encode)
 
@@ -136,4 +165,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
                 ], ["doc_id", "start", "ids"])
 
+    starts = materialize(starts)
+    if starts.count() <= MOST_BROADCAST_CHUNKS:
+        starts = F.broadcast(starts)
     return chunks.join(starts, ["part", "chunk"]).mapInArrow(documents, "doc_id bigint, start bigint, ids array<int>")
