@@ -17,7 +17,8 @@ from promptframe.streaming import jobs as stream_jobs
 
 _MODULES = [reviews, retrieval, chains, extraction, routing, usage, memory, quality, stream_jobs]
 # Helpers that take (spark, base) but are building blocks, not jobs.
-_HELPERS = {"chat_log", "chunk_texts", "routes_of", "documents_tables", "saved_review_index", "review_index_path"}
+_HELPERS = {"chat_log", "chat_log_once", "clean_exchanges", "extraction_replies", "routes_of", "documents_tables",
+            "saved_review_index", "seeded_memory"}
 
 
 def available_jobs() -> dict:

@@ -1,7 +1,9 @@
 """Model backends.
 
-A chat backend has ``generate(prompt, max_tokens=None, temperature=None) -> str``;
-an embedding backend has ``embed(text) -> list[float]``. Backends are plain
+A chat backend has ``generate(prompt, max_tokens=None, temperature=None) -> str``.
+One that takes whole requests has ``complete(request) -> str`` as well, where
+``request`` is a dictionary, usually with ``messages`` (role and content) and
+``max_tokens``; others get the request as JSON text. An embedding backend has ``embed(text) -> list[float]``. Backends are plain
 picklable objects: Spark ships one copy to each task, and a backend that holds a
 network client should create it lazily on first use. Errors raised by a backend
 are caught per row, retried a bounded number of times and reported in an
@@ -30,6 +32,16 @@ def h(text: str) -> int:
     return int(md5_hex(text)[:8], 16)
 
 
+def backend_key(backend) -> str:
+    """A stable name for a backend: its ``cache_key`` if it has one, else its class and plain settings."""
+    key = getattr(backend, "cache_key", None)
+    if key:
+        return str(key)
+    plain = (str, int, float, bool, tuple, type(None))
+    settings = sorted((k, v) for k, v in vars(backend).items() if isinstance(v, plain) and not k.startswith("_"))
+    return f"{type(backend).__module__}.{type(backend).__name__}:{settings!r}"
+
+
 class ModelCallError(RuntimeError):
     """A model call failed for one input."""
 
@@ -101,6 +113,18 @@ class ExtractorChat:
         return f"```json\n{body}\n```"
 
 
+class FieldsChat:
+    """Replies with a JSON object for a field list ``(name, kind, ...)``, its values derived from ``h(prompt)``."""
+
+    def __init__(self, fields: tuple):
+        self.fields = tuple(fields)
+
+    def generate(self, prompt: str, max_tokens: int | None = None, temperature: float | None = None) -> str:
+        v = h(prompt)
+        values = {"boolean": v % 2 == 0, "int": v % 30, "integer": v % 30, "number": v % 100 / 4, "string": f"text {v % 9}"}
+        return json.dumps({name: values.get(kind, [f"item {v % 7}"] * (v % 3)) for name, kind, *_ in self.fields})
+
+
 class FlakyChat:
     """Like ``FingerprintChat`` but fails on prompts that contain ``marker``."""
 
@@ -127,3 +151,10 @@ class HashedEmbedder:
         for tok in _TOKEN_RE.findall(text):
             vec[h(tok) % self.dim] += 1.0
         return vec
+
+
+class MessageChat(FingerprintChat):
+    """Answers a request with its messages' roles and the MD5 of their contents."""
+
+    def complete(self, request: dict) -> str:
+        return " ".join(f"{m['role']}:{md5_hex(m['content'])}" for m in request["messages"])

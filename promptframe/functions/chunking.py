@@ -16,8 +16,8 @@ UDF and ``posexplode`` turns the arrays into rows, with no shuffle.
 
 from __future__ import annotations
 
-import re
 import string
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -30,66 +30,38 @@ DEFAULT_SEPARATORS = ("\n\n", "\n", " ", "")
 _ASCII_WS = string.whitespace
 
 
-def _split_keep_start(text: str, sep: str) -> list[str]:
-    if sep == "":
-        return list(text)
-    parts = re.split(f"({re.escape(sep)})", text)
-    pieces = [parts[0]] + [parts[i] + parts[i + 1] for i in range(1, len(parts) - 1, 2)]
-    return [p for p in pieces if p != ""]
-
-
-def _join(pieces: list[str]) -> str | None:
-    text = "".join(pieces).strip(_ASCII_WS)
-    return text or None
-
-
-def _merge(pieces: list[str], size: int, overlap: int) -> list[str]:
-    chunks: list[str] = []
-    current: list[str] = []
-    total = 0
-    for piece in pieces:
-        n = len(piece)
-        if total + n > size and current:
-            doc = _join(current)
-            if doc is not None:
-                chunks.append(doc)
-            while total > overlap or (total + n > size and total > 0):
-                total -= len(current[0])
-                current = current[1:]
-        current.append(piece)
-        total += n
-    doc = _join(current)
-    if doc is not None:
-        chunks.append(doc)
-    return chunks
-
-
-def _split(text: str, separators: tuple[str, ...], size: int, overlap: int) -> list[str]:
-    sep = separators[-1]
-    rest: tuple[str, ...] = ()
-    for i, s in enumerate(separators):
-        if s == "" or s in text:
-            sep = s
-            rest = separators[i + 1:]
-            break
-    out: list[str] = []
-    good: list[str] = []
-    for piece in _split_keep_start(text, sep):
-        if len(piece) <= size:
-            good.append(piece)
-            continue
-        if good:
-            out.extend(_merge(good, size, overlap))
-            good = []
-        if rest:
-            out.extend(_split(piece, rest, size, overlap))
-        else:
-            doc = _join([piece])
-            if doc is not None:
-                out.append(doc)
-    if good:
-        out.extend(_merge(good, size, overlap))
-    return out
+def _piece_starts(text: str, start: int, end: int, separator: str) -> list[int]:
+    """Where the pieces of ``text[start:end]`` begin; a separator belongs to the piece after it."""
+    if not separator:
+        return list(range(start, end))
+    starts, at = [start], text.find(separator, start, end)
+    while at >= 0:
+        if at > start:
+            starts.append(at)
+        at = text.find(separator, at + len(separator), end)
+    return starts
+
+
+def _chunk_spans(text: str, start: int, end: int, separators: tuple[str, ...], size: int, overlap: int) -> Iterator[tuple[int, int]]:
+    """Start and end of every chunk of ``text[start:end]``, white space at the ends included."""
+    level = next((i for i, s in enumerate(separators) if text.find(s, start, end) >= 0), len(separators))
+    if level == len(separators):
+        yield start, end
+        return
+    starts = _piece_starts(text, start, end, separators[level])
+    first = 0  # number of the piece that the open chunk begins with
+    for n, (at, until) in enumerate(zip(starts, [*starts[1:], end])):
+        if until - at > size:
+            if starts[first] < at:
+                yield starts[first], at
+            yield from _chunk_spans(text, at, until, separators[level + 1:], size, overlap)
+            first = n + 1
+        elif until - starts[first] > size:
+            yield starts[first], at
+            while at - starts[first] > overlap or until - starts[first] > size:
+                first += 1
+    if first < len(starts):
+        yield starts[first], end
 
 
 def check_sizes(chunk_size: int, chunk_overlap: int) -> None:
@@ -103,7 +75,8 @@ def split_text(text: str | None, chunk_size: int = 3000, chunk_overlap: int = 0,
     check_sizes(chunk_size, chunk_overlap)
     if text is None or text.strip(_ASCII_WS) == "":
         return []
-    return _split(text, tuple(separators), chunk_size, chunk_overlap)
+    spans = _chunk_spans(text, 0, len(text), tuple(separators), chunk_size, chunk_overlap)
+    return [chunk for a, b in spans if (chunk := text[a:b].strip(_ASCII_WS))]
 
 
 def split_column(c: Column | str, chunk_size: int = 3000, chunk_overlap: int = 0) -> Column:

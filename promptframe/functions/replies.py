@@ -3,20 +3,21 @@
 The body of a reply is the content of its first code fence (three backticks, an
 optional tag up to the line end, text up to the next three backticks), or the
 whole reply when it has no fence. The body must be exactly one strict JSON
-object: ``try_parse_json`` rejects Python literals, single quotes and truncated
-text, and a check on the first and last non-blank characters rejects trailing
-prose after the object. Fields are read from the parsed ``VARIANT`` with their
+object: Python literals, single quotes, truncated text and anything behind the
+object are rejected. Fields are read from the parsed ``VARIANT`` with their
 JSON types checked, so ``"3"`` can be accepted while ``2.7`` or ``"soon"`` is not.
 Everything is a column expression: no Python runs per row.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FENCE_PATTERN = r"(?s)```[^\n`]*\n(.*?)```"
-_JSON_WS = r"[ \t\r\n]*"
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
@@ -25,13 +26,6 @@ def reply_body(reply: Column) -> Column:
     return F.when(reply.rlike(FENCE_PATTERN), F.regexp_extract(reply, FENCE_PATTERN, 1)).otherwise(reply)
 
 
-def parse_object(body: Column) -> Column:
-    """A VARIANT for a strict JSON object body, else null."""
-    shaped = body.rlike(f"^{_JSON_WS}\\{{(?s:.*)\\}}{_JSON_WS}$")
-    v = F.try_parse_json(body)
-    return F.when(shaped & F.schema_of_variant(v).startswith("OBJECT"), v)
-
-
 def field(v: Column, name: str) -> Column:
     """The field as VARIANT; SQL null when the key is absent (a JSON null stays a variant null)."""
     return F.try_variant_get(v, f"$.{name}", "variant")
@@ -54,12 +48,24 @@ def as_bool(x: Column) -> Column:
 def as_int(x: Column) -> Column:
     """An int for a JSON integer or a string of optional sign and digits, else null."""
     s = F.try_variant_get(x, "$", "string")
-    from_string = F.when((vtype(x) == "STRING") & s.rlike(r"^[+-]?[0-9]+$"),
+    from_string = F.when((vtype(x) == "STRING") & s.rlike(r"^[+-]?[0-9]+\z"),
                          F.regexp_replace(s, r"^\+", "").try_cast("bigint"))
     val = F.coalesce(F.when(vtype(x).isin(*_INT_TYPES), F.try_variant_get(x, "$", "bigint")), from_string)
     return F.when(val.between(INT_MIN, INT_MAX), val.cast("int"))
 
 
+def as_number(x: Column) -> Column:
+    """A double for any JSON number or a string that holds one, else null."""
+    numeric = vtype(x).startswith("DECIMAL") | vtype(x).isin(*_INT_TYPES, "DOUBLE", "FLOAT")
+    s = F.try_variant_get(x, "$", "string")
+    return F.when(numeric | (vtype(x) == "STRING") & s.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), s.try_cast("double"))
+
+
+def as_string(x: Column) -> Column:
+    """A JSON string as it is, else null."""
+    return F.when(vtype(x) == "STRING", F.try_variant_get(x, "$", "string"))
+
+
 def as_string_array(x: Column) -> Column:
     """An array of strings, a lone string made a one-element array, else null."""
     arr = F.try_variant_get(x, "$", "array<string>")
@@ -68,23 +74,6 @@ def as_string_array(x: Column) -> Column:
     return F.when(vtype(x) == "STRING", F.array(F.try_variant_get(x, "$", "string"))).otherwise(ok_arr)
 
 
-def parse_extraction(reply: Column) -> Column:
-    """``struct<gift, delivery_days, price_value, parse_error>`` for an extraction reply.
-
-    Codes, checked in order: ``invalid_json``, ``missing_key``, ``bad_type``.
-    Typed fields are null whenever a code is set.
-    """
-    v = parse_object(reply_body(reply))
-    g, d, p = field(v, "gift"), field(v, "delivery_days"), field(v, "price_value")
-    gift, days, price = as_bool(g), as_int(d), as_string_array(p)
-    err = (F.when(v.isNull(), F.lit("invalid_json"))
-            .when(g.isNull() | d.isNull() | p.isNull(), F.lit("missing_key"))
-            .when(gift.isNull() | days.isNull() | price.isNull(), F.lit("bad_type")))
-    ok = err.isNull()
-    return F.struct(F.when(ok, gift).alias("gift"), F.when(ok, days).alias("delivery_days"),
-                    F.when(ok, price).alias("price_value"), err.alias("parse_error"))
-
-
 def trim_ascii(c: Column) -> Column:
     return F.regexp_replace(c, r"^[ \t\r\n\f\x0B]+|[ \t\r\n\f\x0B]+$", "")
 
@@ -92,36 +81,43 @@ def trim_ascii(c: Column) -> Column:
 def _staged_object(df, reply: str, prefix: str):
     """Adds ``<prefix>v``: the strict JSON object of a reply, in separate projections.
 
-    Each stage references the previous one's column, so the optimizer keeps the
-    regex and the JSON parse as single evaluations instead of inlining them into
-    every field expression.
+    The parser stops after the first value, so a body with anything behind its
+    object would pass. Such a body cannot be parsed as an array's only element or
+    as a field's value, which is how it is found out. Each stage references the
+    previous one's column, so that the optimizer keeps the parse as a single evaluation.
     """
     b, raw, v = f"{prefix}body", f"{prefix}raw", f"{prefix}v"
     d = df.withColumn(b, reply_body(F.col(reply)))
-    d = d.withColumn(raw, F.try_parse_json(F.col(b)))
-    shaped = F.col(b).rlike(f"^{_JSON_WS}\\{{(?s:.*)\\}}{_JSON_WS}$")
-    d = d.withColumn(v, F.when(shaped & F.schema_of_variant(F.col(raw)).startswith("OBJECT"), F.col(raw)))
+    d = d.withColumn(raw, F.try_parse_json(F.concat(F.lit('{"v":'), F.col(b), F.lit("}"))))
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col(b), F.lit("]"))).isNotNull()
+    whole = F.try_variant_get(F.col(raw), "$.v", "variant")
+    d = d.withColumn(v, F.when(alone & F.schema_of_variant(whole).startswith("OBJECT"), whole))
     return d.drop(b, raw)
 
 
-def with_extraction(df, reply: str = "reply"):
-    """Adds ``gift, delivery_days, price_value, parse_error`` parsed from the ``reply`` column."""
+# Readers of the declared kinds: each gives the typed value, or null where the JSON value is of another type.
+READERS = {"boolean": as_bool, "integer": as_int, "int": as_int, "number": as_number, "string": as_string,
+           "array of strings": as_string_array, "array<string>": as_string_array}
+
+REVIEW_FACTS = (("gift", "boolean"), ("delivery_days", "integer"), ("price_value", "array of strings"))
+
+
+def with_extraction(df, reply: str = "reply", fields=REVIEW_FACTS):
+    """Adds a typed column for each declared field, and ``parse_error``, parsed from the ``reply`` column.
+
+    ``fields`` holds ``(name, kind, ...)`` with a kind of ``READERS``. Codes, checked in
+    order: ``invalid_json``, ``missing_key``, ``bad_type``. Typed columns are null
+    whenever a code is set.
+    """
     p = "__x_"
     d = _staged_object(df, reply, p)
     v = F.col(f"{p}v")
-    d = (d.withColumn(f"{p}g", field(v, "gift")).withColumn(f"{p}d", field(v, "delivery_days"))
-          .withColumn(f"{p}p", field(v, "price_value")))
-    g, dd, pp = F.col(f"{p}g"), F.col(f"{p}d"), F.col(f"{p}p")
-    d = (d.withColumn(f"{p}gift", as_bool(g)).withColumn(f"{p}days", as_int(dd))
-          .withColumn(f"{p}price", as_string_array(pp)))
-    err = (F.when(v.isNull(), F.lit("invalid_json"))
-            .when(g.isNull() | dd.isNull() | pp.isNull(), F.lit("missing_key"))
-            .when(F.col(f"{p}gift").isNull() | F.col(f"{p}days").isNull() | F.col(f"{p}price").isNull(),
-                  F.lit("bad_type")))
-    d = d.withColumn("parse_error", err)
-    ok = F.col("parse_error").isNull()
-    d = (d.withColumn("gift", F.when(ok, F.col(f"{p}gift"))).withColumn("delivery_days", F.when(ok, F.col(f"{p}days")))
-          .withColumn("price_value", F.when(ok, F.col(f"{p}price"))))
+    d = d.withColumns({f"{p}f{i}": field(v, name) for i, (name, *_) in enumerate(fields)})
+    d = d.withColumns({f"{p}t{i}": READERS[kind](F.col(f"{p}f{i}")) for i, (_, kind, *_) in enumerate(fields)})
+    any_null = lambda stage: reduce(or_, [F.col(f"{p}{stage}{i}").isNull() for i in range(len(fields))])
+    d = d.withColumn("parse_error", F.when(v.isNull(), F.lit("invalid_json")).when(any_null("f"), F.lit("missing_key"))
+                     .when(any_null("t"), F.lit("bad_type")))
+    d = d.withColumns({name: F.when(F.col("parse_error").isNull(), F.col(f"{p}t{i}")) for i, (name, *_) in enumerate(fields)})
     return d.drop(*[c for c in d.columns if c.startswith(p)])
 
 

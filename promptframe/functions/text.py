@@ -12,7 +12,7 @@ TOKEN_PATTERN = r"[^ \t\r\n]+"
 _TOKEN_RE = re.compile(TOKEN_PATTERN)
 
 # Blank means empty or only spaces, tabs, CRs and LFs.
-BLANK_PATTERN = r"^[ \t\r\n]*$"
+BLANK_PATTERN = r"^[ \t\r\n]*\z"
 
 
 def col_of(c) -> Column:

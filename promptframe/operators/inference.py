@@ -11,6 +11,7 @@ them in several actions.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -31,7 +32,20 @@ VECTOR_TYPE = T.StructType([
 ])
 
 
-def _attempt(fn, arg, retries: int):
+def spread_calls(df: DataFrame, calls_per_task: int = 64) -> DataFrame:
+    """Deals rows evenly to tasks before a model is called for each.
+
+    A small file is read as one partition, whose single task would make all calls
+    one after another. There are as many tasks as cores at least, and no more rows
+    in one than ``calls_per_task``. Counts ``df``, so pass table rows, not model output.
+    """
+    n = df.count()
+    tasks = max(-(-n // calls_per_task), min(n, df.sparkSession.sparkContext.defaultParallelism), 1)
+    return df.repartition(tasks)
+
+
+def attempt(fn, arg, retries: int = 2):
+    """``(result, None)``, or ``(None, message)`` after ``retries`` further failures."""
     last = None
     for _ in range(retries + 1):
         try:
@@ -45,7 +59,7 @@ def _map_calls(fn, values: list, retries: int, concurrency: int) -> list:
     def one(v):
         if v is None:
             return None, None
-        return _attempt(fn, v, retries)
+        return attempt(fn, v, retries)
 
     if concurrency > 1 and len(values) > 1:
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
@@ -74,6 +88,28 @@ def chat_column(prompt: Column | str, backend, *, max_tokens: int | None = None,
     return udf(F.col(prompt) if isinstance(prompt, str) else prompt)
 
 
+def complete(df: DataFrame, request: str, output: str, backend, *, error: str = "error", retries: int = 2) -> DataFrame:
+    """Add ``output`` and ``error`` for a column of requests in JSON; a request's own output cap holds."""
+    ship_package()
+
+    def call(body: str) -> str:
+        fields = json.loads(body)
+        whole = getattr(backend, "complete", None)
+        out = whole(fields) if whole else backend.generate(body, max_tokens=fields.get("max_tokens"))
+        if out is None:
+            raise RuntimeError("backend returned no text")
+        return str(out)
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for requests in batches:
+            res = _map_calls(call, [r if isinstance(r, str) else None for r in requests], retries, 1)
+            yield pd.DataFrame({"text": [r[0] for r in res], "error": [r[1] for r in res]})
+
+    udf = F.pandas_udf(run, REPLY_TYPE).asNondeterministic()
+    return df.withColumn("__reply", udf(F.col(request))).withColumns(
+        {output: F.col("__reply.text"), error: F.col("__reply.error")}).drop("__reply")
+
+
 def embed_column(text: Column | str, backend, *, retries: int = 2, concurrency: int = 1) -> Column:
     """``struct<embedding array<float>, error>`` with one call per non-null text."""
     ship_package()

@@ -6,8 +6,8 @@ bounded size; each (index block, query block) group meets in one
 ``cogroup().applyInPandas`` call that multiplies the two matrices in NumPy and
 emits only its partial top-k per query. A window with a group limit then merges
 the partial lists (at most k rows per query per index block). Nothing passes
-through the driver and no group grows with the data: a block holds at most
-``index_block_rows`` chunks and ``query_block_rows`` queries.
+through the driver and no group grows with the data: a block holds a bounded
+number of bytes of chunk vectors and at most ``query_block_rows`` queries.
 
 Scores are cosine similarities in double, rounded to 6 decimals; ties are broken
 by the index key columns in ascending order. Null, all-zero and wrong-length
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promptframe.operators.documents import vector_norm
-from promptframe.session import ship_package
+from promptframe.session import materialize, ship_package
 
 SCORE_DECIMALS = 6
 
@@ -51,6 +51,10 @@ def _blocks(n: int, rows_per_block: int) -> int:
 
 # Score matrices are computed in sub-chunks of at most this many entries (8 bytes each).
 SCORE_CELLS = 16_000_000
+# Vectors of one block, in doubles.
+BLOCK_BYTES = 1 << 27
+# Centroids of the approximate search, which tasks get by value.
+MOST_CENTROIDS = 65_536
 
 
 def _top_k_rows(scores: np.ndarray, k: int) -> list[np.ndarray]:
@@ -108,11 +112,11 @@ def _score_block(index_keys: list[str], query_key: str, k: int):
 def exact_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
                 index_keys: tuple[str, ...] = ("review_id", "chunk_no"), query_key: str = "query_id",
                 index_block_rows: int | None = None, query_block_rows: int = 65536,
-                index_rows: int | None = None, query_rows: int | None = None) -> DataFrame:
+                query_rows: int | None = None) -> DataFrame:
     """Top-k index rows per query by exact cosine: ``query_key, rank, index_keys..., score``.
 
     ``index`` has ``index_keys`` and ``embedding``; ``queries`` has ``query_key``
-    and ``embedding``. Row counts size the blocks; pass estimates to skip counting.
+    and ``embedding``. Blocks are sized by bytes; pass ``query_rows`` to skip counting queries.
     """
     ship_package()
     spark = index.sparkSession
@@ -120,11 +124,12 @@ def exact_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
     idx = usable_vectors(index.select(*keys, "embedding"))
     qs = usable_vectors(queries.select(query_key, "embedding"))
     qs = qs.select(query_key, F.col("embedding").alias("q_embedding"), F.col("norm").alias("q_norm"), "dim")
-    n_idx = index_rows if index_rows is not None else index.count()
+    n_idx, dim = idx.agg(F.count("*"), F.max("dim")).first()
     n_q = query_rows if query_rows is not None else queries.count()
     if index_block_rows is None:
         par = spark.sparkContext.defaultParallelism
-        index_block_rows = min(262144, max(2048, math.ceil(n_idx / max(1, par))))
+        most = max(1, BLOCK_BYTES // (8 * (dim or 1)))
+        index_block_rows = min(most, max(2048, math.ceil(n_idx / max(1, par))))
     ib, qb = _blocks(n_idx, index_block_rows), _blocks(n_q, query_block_rows)
     # Block keys must have one type (int) on both sides, or equal keys hash to different partitions.
     idx = (idx.withColumn("ib", F.pmod(F.xxhash64(*keys), F.lit(ib)).cast("int"))
@@ -145,19 +150,32 @@ def exact_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
                    .select(query_key, F.col("rank").cast("int"), *keys, "score"))
 
 
+def nearest_to(index: DataFrame, vector: list[float] | None, k: int = 4, keys: tuple[str, ...] = ("review_id", "chunk_no")) -> DataFrame:
+    """Top-k index rows for one vector, which becomes a constant of the plan: a scan and a top-n."""
+    norm = math.sqrt(sum(x * x for x in vector or []))
+    if not norm:
+        return index.limit(0).select(F.lit(0).alias("rank"), *keys, F.lit(0.0).alias("score"))
+    own = F.array(*[F.lit(float(x)) for x in vector])
+    dot = F.aggregate(F.zip_with("embedding", own, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda s, x: s + x)
+    best = usable_vectors(index).filter(F.col("dim") == len(vector)) \
+        .select(*keys, F.round(dot / F.col("norm") / norm, SCORE_DECIMALS).alias("score")) \
+        .orderBy(F.desc("score"), *keys).limit(k)
+    return best.select(F.row_number().over(Window.orderBy(F.desc("score"), *keys)).alias("rank"), *keys, "score")
+
+
 def _nearest_centroids(centroids: np.ndarray, n: int):
     """A pandas UDF giving the ``n`` nearest centroid ids (by cosine) of each vector."""
     c = centroids / np.linalg.norm(centroids, axis=1)[:, None]
     n = min(n, len(c))
+    rows = max(1, SCORE_CELLS // len(c))
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def nearest(vecs: pd.Series) -> pd.Series:
         if len(vecs) == 0:
             return pd.Series([], dtype=object)
         x = np.stack(vecs.to_numpy()).astype(np.float64)
-        s = x @ c.T
-        part = np.argsort(-s, axis=1, kind="stable")[:, :n]
-        return pd.Series([row.astype(np.int32).tolist() for row in part])
+        near = [_top_k_rows(x[i:i + rows] @ c.T, n) for i in range(0, len(x), rows)]
+        return pd.Series([row.astype(np.int32).tolist() for part in near for row in part])
 
     return nearest
 
@@ -168,8 +186,10 @@ def approx_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
                  max_cluster_rows: int = 16384) -> DataFrame:
     """About k nearest index rows per query with a clustered (inverted-file) search.
 
-    Centroids are a hash-chosen sample of index vectors (at most 4,096, so the
-    small centroid table is shipped to tasks by value). Each index vector is filed
+    Vectors of another length than most of the index are skipped. Centroids are a
+    hash-chosen sample of distinct index vectors, about half the square root of
+    the index's size, so that clusters grow as slowly as their number; a bound on
+    that number (reached at 17 billion vectors) keeps the table small enough to ship. Each index vector is filed
     under its nearest centroid; each query scans only the ``probes`` nearest
     clusters (by default about twice the square root of the cluster count, so
     the work per query grows much more slowly than the index). A cluster larger than ``max_cluster_rows`` is split into parts by key
@@ -181,19 +201,17 @@ def approx_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
     keys = list(index_keys)
     idx = usable_vectors(index.select(*keys, "embedding"))
     qs = usable_vectors(queries.select(query_key, "embedding"))
-    stats = idx.agg(F.count(F.lit(1)).alias("n"), F.min("dim").alias("lo"), F.max("dim").alias("hi")).first()
-    if stats["n"] == 0:
-        return exact_top_k(index.limit(0), queries.limit(0), k=k, index_keys=index_keys,
-                           query_key=query_key, index_rows=0, query_rows=0)
-    if stats["lo"] != stats["hi"]:
-        raise ValueError("approximate search needs one vector length in the index")
-    n_idx = stats["n"]
-    n_c = clusters or int(min(4096, max(1, round(math.sqrt(n_idx / 4)))))
+    lengths = idx.groupBy("dim").count().orderBy(F.desc("count"), "dim").first()
+    if lengths is None:
+        return exact_top_k(index.limit(0), queries.limit(0), k=k, index_keys=index_keys, query_key=query_key)
+    dim, n_idx = lengths
+    idx, qs = idx.filter(F.col("dim") == dim), qs.filter(F.col("dim") == dim)
+    n_c = clusters or int(min(MOST_CENTROIDS, max(1, round(math.sqrt(n_idx / 4)))))
     cent_rows = (idx.orderBy(F.xxhash64(*keys), *keys).limit(n_c).select("embedding").collect())
-    centroids = np.array([r[0] for r in cent_rows], dtype=np.float64)
+    centroids = np.unique(np.array([r[0] for r in cent_rows], dtype=np.float64), axis=0)
     n_c = len(centroids)
     probes = probes or min(n_c, max(8, 2 * math.ceil(math.sqrt(n_c))))
-    idx = idx.withColumn("cluster", _nearest_centroids(centroids, 1)(F.col("embedding"))[0].cast("int"))
+    idx = materialize(idx.withColumn("cluster", _nearest_centroids(centroids, 1)(F.col("embedding"))[0].cast("int")))
     sizes = {r[0]: r[1] for r in idx.groupBy("cluster").count().collect()}
     parts = {c: max(1, math.ceil(n / max_cluster_rows)) for c, n in sizes.items()}
     spark = index.sparkSession

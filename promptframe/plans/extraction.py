@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptframe.backends import ExtractorChat, FingerprintChat
+from promptframe.backends import ExtractorChat, FieldsChat, FingerprintChat, backend_key
 from promptframe.functions.replies import with_extraction
 from promptframe.functions.templates import render_sql, sql_literal, template
 from promptframe.operators.chains import Step, run_chain
-from promptframe.operators.inference import generate
+from promptframe.operators.inference import generate, spread_calls
 from promptframe.plans.reviews import CURRENT_REVIEWS_SQL
 from promptframe.session import job_dir
 from promptframe.sources.reviews import current_reviews
@@ -51,14 +51,17 @@ REVIEW_FIELDS = (
 
 def format_instructions(fields=REVIEW_FIELDS) -> str:
     """Output instructions derived once from a field list."""
-    lines = [f'\t"{name}": {kind}  // {desc}' for name, kind, desc in fields]
-    return ("Return only a markdown code snippet holding one JSON object with these keys, in this order, "
-            "between a leading \"```json\" line and a trailing \"```\" line:\n\n```json\n{\n"
-            + "\n".join(lines) + "\n}\n```")
+    keys = "\n".join(f"- {name} ({kind}): {desc}" for name, kind, desc in fields)
+    return f"Reply with one JSON object in a json code fence and with nothing else. Give it exactly these keys:\n{keys}"
 
 
-def extraction_template():
-    return template(REVIEW_SCHEMA_TEMPLATE).bind(format_instructions=format_instructions())
+# For a caller's own fields: what each means is part of the instructions.
+FIELDS_TEMPLATE = "Read this text:\n\n{text}\n\n{format_instructions}\n"
+
+
+def extraction_template(fields=REVIEW_FIELDS):
+    text = REVIEW_SCHEMA_TEMPLATE if fields is REVIEW_FIELDS else FIELDS_TEMPLATE
+    return template(text).bind(format_instructions=format_instructions(fields))
 
 
 def _current(spark: SparkSession, base: str) -> DataFrame:
@@ -159,11 +162,14 @@ FROM parsed
 """
 
 
-def extract_facts(df: DataFrame, text: str, chat, temperature: float = 1.0) -> DataFrame:
-    """Prompt, one model call and parse per row: adds typed fields, ``parse_error`` and ``reply``."""
-    prompted = df.withColumn("prompt", extraction_template().render(text=text))
+def extract_facts(df: DataFrame, text: str, chat, temperature: float = 1.0, fields=REVIEW_FIELDS) -> DataFrame:
+    """Prompt, one model call and parse per row: adds a typed column per field, ``parse_error`` and ``reply``.
+
+    ``fields`` holds ``(name, kind, description)``; see ``functions.replies.READERS`` for the kinds.
+    """
+    prompted = df.withColumn("prompt", extraction_template(fields).render(text=text))
     replied = generate(prompted, "prompt", "reply", chat, temperature=temperature)
-    parsed = parse_replies(replied)
+    parsed = with_extraction(replied, "reply", fields)
     # Rows without text make no call and have nothing to parse.
     return parsed.withColumn("parse_error", F.when(F.col("prompt").isNotNull(), F.col("parse_error")))
 
@@ -180,6 +186,25 @@ def review_fact_extraction(spark: SparkSession, base: str, chat=None) -> DataFra
     return out
 
 
+USE_FIELDS = (
+    ("recommended", "boolean", "Would the writer recommend the product to others?"),
+    ("days_used", "int", "For how many days was the product used? Give -1 if the text does not say."),
+    ("defects", "array<string>", "Every defect that the text reports, in a few words each."),
+)
+
+
+def declared_field_extraction(spark: SparkSession, base: str, chat=None, fields=USE_FIELDS) -> DataFrame:
+    """Any list of declared fields (name, type, description) as typed columns from every current review."""
+    chat = chat or FieldsChat(fields)
+    facts = extract_facts(spread_calls(_current(spark, base)), "review", chat, fields=fields).select(
+        "review_id", *[name for name, *_ in fields], "parse_error", "reply")
+    root = job_dir(spark, "declared_fields", table_path(base, "reviews"), repr(fields), backend_key(chat))
+    facts.write.mode("overwrite").parquet(f"{root}/facts")
+    out = spark.read.parquet(f"{root}/facts")
+    out.filter(F.col("parse_error").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
+    return out
+
+
 def brand_extraction_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Parsed review facts per brand: counts, gift share, mean delivery days and price remarks.
 

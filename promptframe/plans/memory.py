@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promptframe.backends import FingerprintChat
+from promptframe.backends import FingerprintChat, MessageChat, backend_key
 from promptframe.functions.templates import render_sql
 from promptframe.functions.text import count_tokens
 from promptframe.operators import memory as mem
 from promptframe.operators.folds import fold_by_key
-from promptframe.operators.inference import generate
-from promptframe.operators.memory_state import CONVERSATION_TEMPLATE, SUMMARY_TEMPLATE, SummaryBuffer, line
+from promptframe.operators.inference import attempt, complete, generate
+from promptframe.operators.memory_state import CONVERSATION_TEMPLATE, SUMMARY_TEMPLATE, ReplayMemory, SummaryBuffer
 from promptframe.session import job_dir, materialize
 from promptframe.sources.chat_log import message_log
 from promptframe.sources.tables import read_table, table_path
@@ -36,10 +38,15 @@ np AS (SELECT m.* FROM m JOIN last USING (conv_id)
 
 
 def chat_log(spark: SparkSession, base: str) -> DataFrame:
-    """The de-duplicated log, materialised once: memory jobs read it in several branches."""
+    """The de-duplicated log, materialised once for jobs that read it in several branches."""
     return materialize(message_log(read_table(spark, base, "chat_messages")))
 
 
+def chat_log_once(spark: SparkSession, base: str) -> DataFrame:
+    """The de-duplicated log for jobs that read it a single time."""
+    return message_log(read_table(spark, base, "chat_messages"))
+
+
 def memory_buffer_final(spark: SparkSession, base: str) -> DataFrame:
     """Full remembered history of every conversation after its last answered exchange."""
     return mem.buffer_final(chat_log(spark, base))
@@ -167,7 +174,7 @@ FROM last LEFT JOIN x USING (conv_id) GROUP BY last.conv_id
 
 def pending_turns(spark: SparkSession, base: str) -> DataFrame:
     """Conversations whose last message is from the user, with that message."""
-    convs, _ = mem.split_pending(chat_log(spark, base))
+    convs, _ = mem.split_pending(chat_log_once(spark, base))
     return (convs.filter(F.col("pending_turn").isNotNull())
                  .select("conv_id", F.col("pending_turn").alias("turn"), F.col("pending_raw").alias("input"),
                          F.col("pending_sent_at").alias("waiting_since"),
@@ -203,7 +210,7 @@ def message_token_quantiles(spark: SparkSession, base: str, accuracy: int = 1000
     ``percentile_approx`` keeps a bounded sketch per role and merges sketches
     map-side, so a role holding most messages costs no more than the others.
     """
-    log = chat_log(spark, base).withColumn("tokens", count_tokens("text"))
+    log = chat_log_once(spark, base).withColumn("tokens", count_tokens("text"))
     q = F.percentile_approx("tokens", [0.5, 0.9, 0.99], accuracy)
     return (log.groupBy("role")
                .agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"), F.max("tokens").alias("max_tokens"))
@@ -322,28 +329,36 @@ def _policy_history(log: DataFrame, policy: str, chat) -> DataFrame:
     raise ValueError(f"unknown memory policy {policy!r}")
 
 
-def reply_to_pending(log: DataFrame, chat, policy: str = "buffer") -> DataFrame:
-    """``conv_id, turn, history, reply, error`` for every pending user turn."""
+def reply_to_pending(log: DataFrame, chat, policy: str = "buffer", seeds: DataFrame | None = None) -> DataFrame:
+    """``conv_id, turn, history, reply, error`` for every pending user turn.
+
+    With ``seeds`` (``conv_id, history``) the conversations go on from that memory instead of their own log.
+    """
     convs, _ = mem.split_pending(log)
     pending = convs.filter(F.col("pending_turn").isNotNull())
-    hist = _policy_history(log, policy, chat)
+    hist = _policy_history(log, policy, chat) if seeds is None else seeds.select("conv_id", "history")
     x = pending.join(hist, "conv_id", "left").withColumn("history", F.coalesce("history", F.lit("")))
     prompt = CONVERSATION_TEMPLATE.render(history="history", input="pending_raw")
     out = generate(x.withColumn("prompt", prompt), "prompt", "reply", chat, temperature=0.1)
     return out.select("conv_id", (F.col("pending_turn") + 1).alias("turn"), "history", "reply", "error")
 
 
-def conversation_reply(spark: SparkSession, base: str, chat=None, policy: str = "buffer") -> DataFrame:
-    """Answer every pending user turn from its memory; replies are appended to the log as assistant rows."""
+def conversation_reply(spark: SparkSession, base: str, chat=None, policy: str = "buffer", seeded: bool = False) -> DataFrame:
+    """Answer every pending user turn from its memory and write the replies as new assistant rows of the log.
+
+    With ``seeded`` the memory is the one that ``memory_seed_summary`` builds from saved exchanges.
+    The new rows are written beside the log, which is not copied.
+    """
     chat = chat or FingerprintChat()
     log = chat_log(spark, base)
-    root = job_dir(spark, f"conversation_reply_{policy}", table_path(base, "chat_messages"))
-    reply_to_pending(log, chat, policy).write.mode("overwrite").parquet(f"{root}/replies")
+    root = job_dir(spark, "conversation_reply", table_path(base, "chat_messages"), policy, str(seeded), backend_key(chat))
+    seeds = seeded_memory(spark, base, chat) if seeded else None
+    reply_to_pending(log, chat, policy, seeds).write.mode("overwrite").parquet(f"{root}/replies")
     replies = spark.read.parquet(f"{root}/replies")
     new_rows = replies.filter(F.col("reply").isNotNull()).select(
         "conv_id", "turn", F.lit("assistant").alias("role"), F.col("reply").alias("text"),
         F.lit(None).cast("timestamp").alias("sent_at"))
-    log.unionByName(new_rows).write.mode("overwrite").parquet(f"{root}/log")
+    new_rows.write.mode("overwrite").parquet(f"{root}/log_rows")
     return replies
 
 
@@ -357,6 +372,51 @@ SELECT conv_id, last_turn + 1 AS turn, history, md5(""" + render_sql(
 """
 
 
+def conversation_reply_window_table(spark: SparkSession, base: str, chat=None) -> DataFrame:
+    """Every pending turn answered under each of the four memory policies, to compare prompts and replies."""
+    chat = chat or FingerprintChat()
+    log = chat_log(spark, base)
+    pending = mem.split_pending(log)[0].filter(F.col("pending_turn").isNotNull())
+    none = F.lit("")
+    kept = {
+        "buffer": mem.buffer_final(log).withColumnRenamed("history", "kept_history").withColumn("summary", none),
+        "window": mem.window_final(log, [2]).withColumnRenamed("history", "kept_history").withColumn("summary", none),
+        "tokens": mem.tokens_final(log, 50).withColumnRenamed("history", "kept_history").withColumn("summary", none),
+        "summary": summary_progressive(log, chat, 25),
+    }
+    rows = reduce(DataFrame.unionByName, [
+        m.withColumn("unsummarised", F.col("unsummarised") if "unsummarised" in m.columns else none)
+        .select("conv_id", F.lit(policy).alias("policy"), "kept_history", "summary", "unsummarised") for policy, m in kept.items()])
+    rows = rows.join(pending, "conv_id").withColumn("history", summary_history())
+    rows = rows.withColumn("prompt", CONVERSATION_TEMPLATE.render(history="history", input="pending_raw"))
+    out = generate(materialize(rows), "prompt", "reply", chat, temperature=0.1)
+    return out.select("conv_id", "policy", (F.col("pending_turn") + 1).alias("turn"), "kept_history", "summary", "prompt",
+                      F.when(F.col("prompt").isNotNull(), count_tokens("prompt")).alias("prompt_tokens"), "reply", "error")
+
+
+def pending_messages(log: DataFrame, max_tokens: int = 128) -> DataFrame:
+    """The request for every pending turn: the conversation as messages with roles, and an output cap."""
+    last = log.groupBy("conv_id").agg(F.max_by(F.struct("turn", "role", "text"), "turn").alias("last")).filter("last.role = 'user'")
+    message = F.struct(F.col("role") != "system", "turn", F.struct("role", F.coalesce("text", F.lit("")).alias("content")).alias("message"))
+    asked = log.join(last, "conv_id").groupBy("conv_id").agg(
+        F.first("last").alias("last"), F.transform(F.array_sort(F.collect_list(message)), lambda m: m["message"]).alias("messages"))
+    answerable = F.col("last.text").isNotNull()
+    return asked.select("conv_id", (F.col("last.turn") + 1).alias("turn"), F.when(answerable, F.col("messages")).alias("messages"),
+                        F.when(answerable, F.lit(max_tokens)).alias("max_tokens"))
+
+
+def pending_turn_chat(spark: SparkSession, base: str, chat=None, adapter=pending_messages) -> DataFrame:
+    """Answer every pending turn by sending its conversation to the model as a list of messages with roles.
+
+    An ``adapter`` turns the log into ``conv_id, turn`` and the fields of a request, which the model gets as they are.
+    """
+    chat = chat or MessageChat()
+    requests = materialize(adapter(chat_log(spark, base)))
+    fields = [c for c in requests.columns if c not in ("conv_id", "turn")]
+    body = F.when(F.col(fields[0]).isNotNull(), F.to_json(F.struct(*fields)))
+    return complete(requests.withColumn("request", body), "request", "reply", chat).drop("request")
+
+
 # ---------------------------------------------------------------- ordered folds
 
 _FOLD_IN = ["conv_id", "turn", "role", "text", "_sys_first"]
@@ -370,6 +430,7 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("conv_id", T.LongType()), T.StructField("kept_history", T.StringType()),
     T.StructField("summary", T.StringType()), T.StructField("calls", T.LongType()),
     T.StructField("evicted", T.LongType()), T.StructField("error", T.StringType()),
+    T.StructField("unsummarised", T.StringType()),
 ])
 
 
@@ -404,7 +465,8 @@ def summary_fold(msgs: DataFrame, chat, limit: int) -> DataFrame:
             close_exchange(st)
         b = st.buf
         return [{"conv_id": st.k, "kept_history": b.kept_history(), "summary": b.summary,
-                 "calls": b.calls, "evicted": b.evicted, "error": b.error}]
+                 "calls": b.calls, "evicted": b.evicted, "error": b.error,
+                 "unsummarised": "".join(ln + "\n" for ln in b.unsummarised)}]
 
     return fold_by_key(_fold_input(msgs), "conv_id", ["_sys_first", "turn"], _FOLD_IN, St, step, finish,
                        SUMMARY_SCHEMA)
@@ -413,13 +475,18 @@ def summary_fold(msgs: DataFrame, chat, limit: int) -> DataFrame:
 def summary_progressive(log: DataFrame, chat, limit: int = 25) -> DataFrame:
     convs, msgs = mem.split_pending(log)
     folded = summary_fold(msgs.select("conv_id", "turn", "role", "text"), chat, limit)
-    hist = F.when(F.col("summary") != "", F.concat(F.lit("System: "), F.col("summary"), F.lit("\n"),
-                                                   F.col("kept_history"))).otherwise(F.col("kept_history"))
     return (convs.select("conv_id").join(folded, "conv_id", "left")
                  .select("conv_id", F.coalesce("kept_history", F.lit("")).alias("kept_history"),
                          F.coalesce("summary", F.lit("")).alias("summary"),
-                         F.coalesce("calls", F.lit(0)).cast("long").alias("calls"), "error")
-                 .withColumn("history", hist))
+                         F.coalesce("calls", F.lit(0)).cast("long").alias("calls"), "error",
+                         F.coalesce("unsummarised", F.lit("")).alias("unsummarised"))
+                 .withColumn("history", summary_history()))
+
+
+def summary_history():
+    """The summary, lines whose summary call failed, and the lines kept, as a prompt shows them."""
+    summary = F.when(F.col("summary") != "", F.concat(F.lit("System: "), F.col("summary"), F.lit("\n"))).otherwise("")
+    return F.concat(summary, "unsummarised", "kept_history")
 
 
 def memory_summary_progressive(spark: SparkSession, base: str, chat=None) -> DataFrame:
@@ -463,16 +530,25 @@ FROM sm
 
 def memory_seed_summary(spark: SparkSession, base: str, chat=None) -> DataFrame:
     """Seed summary memory from saved exchanges (25 tokens verbatim plus a running summary)."""
-    chat = chat or FingerprintChat()
+    return seeded_memory(spark, base, chat or FingerprintChat()).select(
+        "conv_id", "kept_history", "evicted", "calls", "summary")
+
+
+def seeded_memory(spark: SparkSession, base: str, chat) -> DataFrame:
+    """``conv_id, history`` and its parts for every conversation with saved exchanges."""
+    rows = exchange_rows(spark, base)
+    return summary_fold(rows, chat, 25).withColumn("history", summary_history())
+
+
+def exchange_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Valid saved exchanges as user and assistant rows, ``conv_id, turn, role, text``."""
     ok, _ = clean_exchanges(spark, base)
     ex = exchange_numbers(ok)
-    rows = ex.select("conv_id", F.explode(F.array(
+    return ex.select("conv_id", F.explode(F.array(
         F.struct((2 * F.col("_j")).cast("long").alias("turn"), F.lit("user").alias("role"), F.col("input").alias("text")),
         F.struct((2 * F.col("_j") + 1).cast("long").alias("turn"), F.lit("assistant").alias("role"),
                  F.col("output").alias("text")),
     )).alias("_r")).select("conv_id", "_r.turn", "_r.role", "_r.text")
-    out = summary_fold(rows, chat, 25)
-    return out.select("conv_id", "kept_history", "evicted", "calls", "summary")
 
 
 REPLAY_SCHEMA = T.StructType([
@@ -481,47 +557,77 @@ REPLAY_SCHEMA = T.StructType([
 ])
 
 
-def replay_fold(msgs: DataFrame, chat, k: int = 2) -> DataFrame:
-    """Replays each conversation's user turns in order with a k-exchange window of new replies."""
+class Replay:
+    """One conversation on its way: its memory of new replies, and the failure that stopped it, if any."""
 
-    class St:
-        def __init__(self, key):
-            self.key = key
-            self.system: list[str] = []
-            self.pairs: list[tuple[str, str]] = []
-            self.error: str | None = None
+    def __init__(self, key, memory: ReplayMemory, error: str | None = None):
+        self.key, self.memory, self.error = key, memory, error
 
-    def step(st: St, row: dict) -> list[dict]:
-        role, text = row["role"], row["text"]
-        if role == "system":
-            st.system.append(line("system", text))
+    def take(self, row: dict, chat) -> list[dict]:
+        """Remembers a system row, or answers a user row with one call (retried if it fails)."""
+        if row["role"] == "system":
+            self.memory.add_system(row["text"])
             return []
-        if role != "user":
+        if row["role"] != "user":
             return []
-        out = {"conv_id": st.key, "turn": row["turn"], "reply": None, "error": None}
-        if st.error is not None:
-            out["error"] = f"not sent: an earlier turn failed ({st.error})"
-            return [out]
-        window = st.pairs[-k:] if k > 0 else []
-        lines = st.system + [ln for i, r in window for ln in (line("user", i), line("assistant", r))]
-        prompt = CONVERSATION_TEMPLATE.format(history="\n".join(lines), input=text or "")
-        try:
-            reply = str(chat.generate(prompt, temperature=0.1))
-        except Exception as exc:  # a failed call stops this conversation
-            st.error = f"{type(exc).__name__}: {exc}"
-            out["error"] = st.error
-            return [out]
-        st.pairs.append((text or "", reply))
-        st.pairs = st.pairs[-max(k, 1):]
-        out["reply"] = reply
-        return [out]
-
-    return fold_by_key(_fold_input(msgs), "conv_id", ["_sys_first", "turn"], _FOLD_IN, St, step, lambda st: [],
-                       REPLAY_SCHEMA)
-
-
-def conversation_replay(spark: SparkSession, base: str, chat=None, k: int = 2) -> DataFrame:
-    """Replay every conversation's user turns through the model, each reply feeding the next prompt."""
+        out = {"conv_id": self.key, "turn": row["turn"], "reply": None, "error": None}
+        if self.error is not None:
+            return [out | {"error": f"not sent: an earlier turn failed ({self.error})"}]
+        question = row["text"] or ""
+        prompt = CONVERSATION_TEMPLATE.format(history=self.memory.history(), input=question)
+        out["reply"], self.error = attempt(lambda p: str(chat.generate(p, temperature=0.1)), prompt)
+        if self.error is None:
+            self.memory.add(question, out["reply"])
+        return [out | {"error": self.error}]
+
+
+def replay_fold(msgs: DataFrame, chat, policy: str = "window", size: int | None = None) -> DataFrame:
+    """Replays each conversation's user turns in order, remembering new replies by one of four policies."""
+    ReplayMemory(policy)
+    return fold_by_key(_fold_input(msgs), "conv_id", ["_sys_first", "turn"], _FOLD_IN,
+                       lambda key: Replay(key, ReplayMemory(policy, size, chat)), lambda st, row: st.take(row, chat),
+                       lambda st: [], REPLAY_SCHEMA)
+
+
+def conversation_replay(spark: SparkSession, base: str, chat=None, policy: str = "window", size: int | None = None) -> DataFrame:
+    """Replay every conversation's user turns through the model, each reply feeding the next prompt.
+
+    ``policy`` is ``buffer``, ``window``, ``tokens`` or ``summary``; ``size`` its exchanges or tokens.
+    """
+    chat = chat or FingerprintChat()
+    log = chat_log_once(spark, base).filter(F.col("role").isin("system", "user"))
+    return replay_fold(log.select("conv_id", "turn", "role", "text"), chat, policy, size)
+
+
+SEEDED_SCHEMA = T.StructType([
+    T.StructField("conv_id", T.LongType()), T.StructField("turn", T.LongType()), T.StructField("kept_history", T.StringType()),
+    T.StructField("summary", T.StringType()), T.StructField("reply", T.StringType()), T.StructField("error", T.StringType()),
+])
+
+
+def seeded_conversation_replay(spark: SparkSession, base: str, chat=None) -> DataFrame:
+    """Answer every conversation's user turns in order, going on from memory seeded with its saved exchanges.
+
+    Memory is a running summary and the newest 25 tokens, for seeds and new exchanges alike.
+    """
     chat = chat or FingerprintChat()
-    log = chat_log(spark, base).filter(F.col("role").isin("system", "user"))
-    return replay_fold(log.select("conv_id", "turn", "role", "text"), chat, k)
+    # System rows come first, then saved exchanges, then the turns to answer.
+    seeds = exchange_rows(spark, base).withColumn("role", F.concat(F.lit("saved "), "role")).withColumn("_sys_first", F.lit(1))
+    log = chat_log_once(spark, base).filter(F.col("role").isin("system", "user")).select("conv_id", "turn", "role", "text") \
+        .withColumn("_sys_first", F.when(F.col("role") == "system", 0).otherwise(2))
+
+    class Seeded(Replay):
+        question = ""
+
+        def step(self, row: dict) -> list[dict]:
+            if row["role"] == "saved user":
+                self.question = row["text"]
+                return []
+            if row["role"] == "saved assistant":
+                self.memory.add(self.question, row["text"])
+                return []
+            shown = {"kept_history": self.memory.held.verbatim(), "summary": self.memory.held.summary}
+            return [out | shown for out in self.take(row, chat)]
+
+    return fold_by_key(log.unionByName(seeds), "conv_id", ["_sys_first", "turn"], _FOLD_IN,
+                       lambda key: Seeded(key, ReplayMemory("summary", 25, chat)), lambda st, row: st.step(row), lambda st: [], SEEDED_SCHEMA)

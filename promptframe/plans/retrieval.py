@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptframe.backends import EchoChat, FingerprintChat, HashedEmbedder
+from promptframe.backends import EchoChat, FingerprintChat, HashedEmbedder, backend_key
 from promptframe.functions.templates import template
 from promptframe.functions.text import is_blank
 from promptframe.operators.documents import chunk_documents, vector_norm
-from promptframe.operators.inference import embed, generate
-from promptframe.operators.retrieval import approx_top_k, exact_top_k, latest_vectors
+from promptframe.operators.inference import complete, embed, generate, spread_calls
+from promptframe.operators.retrieval import approx_top_k, exact_top_k, latest_vectors, nearest_to
 from promptframe.plans.reviews import current_review_chunks
 from promptframe.session import job_dir, materialize
 from promptframe.sources.reviews import current_reviews
 from promptframe.sources.tables import read_table, table_path
+from promptframe.sources.versions import newest_version, read_version, write_version
 
 K = 4
 MAX_ANSWER_TOKENS = 128
@@ -27,16 +28,6 @@ QA_TEMPLATE = template(
 )
 
 
-def _backend_key(backend) -> str:
-    """A stable name for a backend: its ``cache_key`` if it has one, else its class and plain settings."""
-    key = getattr(backend, "cache_key", None)
-    if key:
-        return str(key)
-    plain = (str, int, float, bool, tuple, type(None))
-    settings = sorted((k, v) for k, v in vars(backend).items() if isinstance(v, plain) and not k.startswith("_"))
-    return f"{type(backend).__module__}.{type(backend).__name__}:{settings!r}"
-
-
 def _latest_question_vectors(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "question_vectors").select("query_id", "embedding").dropDuplicates(["query_id"])
 
@@ -71,12 +62,11 @@ SELECT query_id, CAST(rank AS INTEGER) AS rank, review_id, chunk_no, score FROM
 
 def single_query_search(spark: SparkSession, base: str, query_id: int | None = None, k: int = K) -> DataFrame:
     """Top-k stored chunks for one question vector (by default the smallest query_id)."""
-    qv = _latest_question_vectors(spark, base)
+    qv = read_table(spark, base, "question_vectors")
     if query_id is None:
         query_id = qv.agg(F.min("query_id")).first()[0]
-    one = qv.filter(F.col("query_id") == F.lit(query_id))
-    index = latest_vectors(read_table(spark, base, "review_vectors"))
-    return exact_top_k(index, one, k=k, query_rows=1).select("rank", "review_id", "chunk_no", "score")
+    one = qv.filter(F.col("query_id") == F.lit(query_id)).first()
+    return nearest_to(latest_vectors(read_table(spark, base, "review_vectors")), one and one["embedding"], k)
 
 
 SINGLE_QUERY_SEARCH_SQL = QUESTION_VECTOR_SEARCH_SQL.replace(
@@ -92,10 +82,6 @@ def question_search_approx(spark: SparkSession, base: str, k: int = K) -> DataFr
     return approx_top_k(index, queries, k=k)
 
 
-def chunk_texts(spark: SparkSession, base: str) -> DataFrame:
-    return current_review_chunks(read_table(spark, base, "reviews"))
-
-
 def assemble_context(hits: DataFrame, chunks: DataFrame, questions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``query_id, query, context, sources`` (plus ``keep`` columns) per non-blank question, hits in rank order.
 
@@ -119,34 +105,46 @@ def assemble_context(hits: DataFrame, chunks: DataFrame, questions: DataFrame, k
 
 def question_context_assembly(spark: SparkSession, base: str, k: int = K) -> DataFrame:
     """Each question with its k nearest stored chunks joined into one context, in rank order."""
-    hits = question_vector_search(spark, base, k)
-    return assemble_context(hits, chunk_texts(spark, base), read_table(spark, base, "questions"))
+    hits = materialize(question_vector_search(spark, base, k))
+    found = read_table(spark, base, "reviews").join(hits.select("review_id").distinct(), "review_id", "left_semi")
+    return assemble_context(hits, current_review_chunks(found), read_table(spark, base, "questions"))
 
 
-def build_index(chunks: DataFrame, embedder, path: str) -> DataFrame:
-    """Embed chunks, add ``norm`` and write the index; failed calls keep their row with an error."""
-    out = embed(chunks, "page_content", embedder)
-    out = out.withColumn("norm", F.when(F.col("embedding").isNotNull(), vector_norm("embedding")))
-    out.write.mode("overwrite").parquet(path)
-    return out.sparkSession.read.parquet(path)
+INDEX_COLUMNS = ["review_id", "revision", "chunk_no", "page_content", "embedding", "norm", "error"]
 
 
-def review_index_path(spark: SparkSession, base: str, embedder) -> str:
-    return job_dir(spark, "review_index", table_path(base, "reviews"), _backend_key(embedder)) + "/index"
+def _revisions(reviews: DataFrame) -> DataFrame:
+    """Current reviews with text, and ``revision``: the time of their last change in microseconds."""
+    cur = current_reviews(reviews, ("review",)).filter(F.col("review").rlike(r"[^\x20\x09-\x0D]"))
+    return cur.select("review_id", F.coalesce(F.unix_micros("updated_at"), F.lit(0)).alias("revision"), "review")
 
 
-def saved_review_index(spark: SparkSession, base: str, embedder, rebuild: bool = False) -> DataFrame:
-    """The saved review index for ``embedder``, built on first use and reused afterwards."""
-    path = review_index_path(spark, base, embedder)
-    if not rebuild and _exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
-    return build_index(chunk_texts(spark, base), embedder, path)
+def embedded_chunks(revisions: DataFrame, embedder) -> DataFrame:
+    """``INDEX_COLUMNS`` of every chunk; failed calls keep their row with an error."""
+    out = embed(chunk_documents(revisions, ["review_id", "revision"], "review"), "page_content", embedder)
+    return out.withColumn("norm", F.when(F.col("embedding").isNotNull(), vector_norm("embedding"))).select(*INDEX_COLUMNS)
+
 
+def saved_review_index(spark: SparkSession, base: str, embedder, rebuild: bool = False) -> DataFrame:
+    """The saved review index for ``embedder``, brought up to date with the review feed.
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    Only reviews that are new or changed since the last time, or whose call failed
+    then, are embedded. An index that covers the feed is returned as it is.
+    """
+    path = job_dir(spark, "review_index", table_path(base, "reviews"), backend_key(embedder))
+    revisions = _revisions(read_table(spark, base, "reviews"))
+    version = newest_version(spark, path)
+    if rebuild or not version:
+        return write_version(embedded_chunks(revisions, embedder), path, version + 1)
+    stored = read_version(spark, path, version)
+    covered = stored.groupBy("review_id", "revision").agg(F.count("error").alias("failed")).filter("failed = 0").drop("failed")
+    revisions = materialize(revisions)
+    changed = revisions.join(covered, ["review_id", "revision"], "left_anti")
+    gone = stored.join(revisions, ["review_id", "revision"], "left_anti")
+    if changed.isEmpty() and gone.isEmpty():
+        return stored
+    kept = stored.join(covered.join(revisions, ["review_id", "revision"], "left_semi"), ["review_id", "revision"], "left_semi")
+    return write_version(kept.select(*INDEX_COLUMNS).unionByName(embedded_chunks(changed, embedder)), path, version + 1)
 
 
 def review_index_build(spark: SparkSession, base: str, embedder=None) -> DataFrame:
@@ -157,14 +155,14 @@ def review_index_build(spark: SparkSession, base: str, embedder=None) -> DataFra
 
 
 def embed_questions(questions: DataFrame, embedder) -> DataFrame:
-    q = questions.filter(~is_blank("query")).select("query_id", "query")
+    q = spread_calls(questions.filter(~is_blank("query")).select("query_id", "query"))
     return embed(q, "query", embedder)
 
 
 def question_embedding(spark: SparkSession, base: str, embedder=None) -> DataFrame:
     """Embed every non-blank question with the index's model and write the question vectors."""
     embedder = embedder or HashedEmbedder()
-    path = job_dir(spark, "question_vectors", table_path(base, "questions"), _backend_key(embedder)) + "/vectors"
+    path = job_dir(spark, "question_vectors", table_path(base, "questions"), backend_key(embedder)) + "/vectors"
     embed_questions(read_table(spark, base, "questions"), embedder).select(
         "query_id", "embedding", "error").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -213,7 +211,7 @@ def index_from_sources(spark: SparkSession, base: str, embedder=None) -> DataFra
         F.lit("rewrite_requests").alias("source"), F.col("request_id").alias("doc_id"), "text")
     chunks = chunk_documents(reviews.unionByName(requests), ["source", "doc_id"], "text")
     path = job_dir(spark, "combined_index", table_path(base, "reviews"), table_path(base, "rewrite_requests"),
-                   _backend_key(embedder)) + "/index"
+                   backend_key(embedder)) + "/index"
     embed(chunks, "page_content", embedder).select(
         "source", "doc_id", "chunk_no", "page_content", "embedding").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -242,13 +240,14 @@ FROM questions WHERE query IS NOT NULL
 def complete_generate(spark: SparkSession, base: str, chat=None, adapter=completion_requests_of) -> DataFrame:
     """A completion per question through a request adapter (default: one user message, 128 tokens).
 
-    The request is serialised as JSON, the form a hosted completion endpoint takes.
+    An adapter turns questions into ``query_id`` and the fields of a request, whatever
+    they are. The backend gets exactly those, as a hosted completion endpoint would.
     """
     chat = chat or FingerprintChat()
-    questions = read_table(spark, base, "questions")
+    questions = spread_calls(read_table(spark, base, "questions"))
     req = adapter(questions)
-    body = F.to_json(F.struct("messages", "max_tokens"))
-    out = generate(req.withColumn("request", body), "request", "completion", chat, max_tokens=MAX_ANSWER_TOKENS)
+    body = F.to_json(F.struct(*[c for c in req.columns if c != "query_id"]))
+    out = complete(req.select("query_id", body.alias("request")), "request", "completion", chat)
     return (questions.select("query_id").join(out.select("query_id", "completion", "error"), "query_id", "left"))
 
 
@@ -265,47 +264,48 @@ FROM questions q
 def chat_generate(spark: SparkSession, base: str, chat=None) -> DataFrame:
     """One chat reply per question, the query sent as stored as a single user message."""
     chat = chat or FingerprintChat()
-    q = read_table(spark, base, "questions").select("query_id", "query")
+    q = spread_calls(read_table(spark, base, "questions").select("query_id", "query"))
     return generate(q, "query", "reply", chat, temperature=0.1).select("query_id", "reply", "error")
 
 
 CHAT_GENERATE_SQL = "SELECT query_id, md5(query) AS reply, CAST(NULL AS VARCHAR) AS error FROM questions"
 
 
-def refresh_index(reviews: DataFrame, stored: DataFrame, embedder) -> DataFrame:
-    """Bring a stored chunk index up to date with the review feed.
+def refresh_index(reviews: DataFrame, stored: DataFrame, embedder) -> tuple[DataFrame, DataFrame]:
+    """The current chunks with a usable stored vector, and the others, to be embedded.
 
     A review is stale when its current revision is newer than its latest stored
-    embedding, or it has none. Only chunks of stale reviews are embedded; the
-    chunks of other reviews keep their stored vectors. Chunks of
-    reviews that are gone or blank, and surplus chunk numbers, drop out because
-    the result is keyed by the current chunks.
+    embedding, or it has none; all its chunks are embedded again. Of other reviews,
+    only chunks without a stored vector are. Chunks of reviews that are gone or
+    blank, and surplus chunk numbers, drop out.
     """
-    cur = current_reviews(reviews, ("review",))
-    chunks = chunk_documents(cur, ["review_id", "updated_at"], "review")
-    latest = latest_vectors(stored)
-    stamp = stored.groupBy("review_id").agg(F.max("embedded_at").alias("_embedded"))
-    x = (chunks.join(stamp, "review_id", "left")
-               .join(latest, ["review_id", "chunk_no"], "left")
-               .withColumn("_stale", F.col("_embedded").isNull() | (F.col("updated_at") > F.col("_embedded"))))
-    keep = x.filter(~F.col("_stale")).select("review_id", "chunk_no", "page_content", "embedding",
-                                             F.lit(False).alias("refreshed"), F.col("_embedded").alias("embedded_at"))
-    todo = x.filter(F.col("_stale")).select("review_id", "chunk_no", "page_content", "updated_at")
-    fresh = embed(todo, "page_content", embedder).select(
-        "review_id", "chunk_no", "page_content", "embedding", F.lit(True).alias("refreshed"),
-        F.col("updated_at").alias("embedded_at"))
-    return keep.unionByName(fresh)
+    chunks = chunk_documents(current_reviews(reviews, ("review",)), ["review_id", "updated_at"], "review")
+    stamp = stored.groupBy("review_id").agg(F.max("embedded_at").alias("stamp"))
+    found = materialize(chunks.join(stamp, "review_id", "left").join(latest_vectors(stored), ["review_id", "chunk_no"], "left").withColumn(
+        "todo", F.col("stamp").isNull() | (F.col("updated_at") > F.col("stamp")) | F.col("embedding").isNull()))
+    kept = found.filter(~F.col("todo")).select(
+        "review_id", "chunk_no", "page_content", "embedding", F.lit(False).alias("refreshed"), F.col("stamp").alias("embedded_at"))
+    todo = found.filter("todo").select("review_id", "chunk_no", "page_content", F.greatest("updated_at", "stamp").alias("embedded_at"))
+    return kept, todo
 
 
 def review_index_refresh(spark: SparkSession, base: str, embedder=None) -> DataFrame:
     """Refresh the stored chunk index: re-embed changed or new reviews, drop vanished ones.
 
-    The merged index is written as a whole to the job's folder, so a rerun after a
-    stop rewrites the same table.
+    The refreshed index is saved and counts as stored the next time. When nothing
+    has changed since, it is returned as it is and no call is made.
     """
     embedder = embedder or HashedEmbedder()
-    out = refresh_index(read_table(spark, base, "reviews"), read_table(spark, base, "review_vectors"), embedder)
-    path = job_dir(spark, "review_index_refresh", table_path(base, "reviews"), table_path(base, "review_vectors"),
-                   _backend_key(embedder)) + "/index"
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("review_id", "chunk_no", "page_content", "embedding", "refreshed")
+    path = job_dir(spark, "review_index_refresh", table_path(base, "reviews"), table_path(base, "review_vectors"), backend_key(embedder))
+    stored = read_table(spark, base, "review_vectors").select("review_id", "chunk_no", "vec_id", "embedding", "embedded_at")
+    columns = ["review_id", "chunk_no", "page_content", "embedding", "refreshed"]
+    version = newest_version(spark, path)
+    saved = read_version(spark, path, version) if version else None
+    if saved is not None:
+        # At equal times the refreshed vector is the newer one.
+        stored = stored.unionByName(saved.select("review_id", "chunk_no", F.lit((1 << 63) - 1).alias("vec_id"), "embedding", "embedded_at"))
+    kept, todo = refresh_index(read_table(spark, base, "reviews"), stored, embedder)
+    if saved is not None and todo.isEmpty() and saved.join(kept, ["review_id", "chunk_no"], "left_anti").isEmpty():
+        return saved.select(*columns)
+    fresh = embed(todo, "page_content", embedder).withColumn("refreshed", F.lit(True))
+    return write_version(kept.unionByName(fresh.select(*columns, "embedded_at")), path, version + 1).select(*columns)

@@ -47,9 +47,15 @@ ORDER BY review_id, updated_at LIMIT 500
 
 def review_nth(spark: SparkSession, base: str, i: int = 7) -> DataFrame:
     """The current review at position ``i`` (from 0) of the ``review_id`` order; none when out of range."""
-    cur = current_reviews(read_table(spark, base, "reviews"), ("title", "review"))
-    out = cur.select("review_id", F.col("title").alias("product"), "review")
-    return nth_row(materialize(out), "review_id", i)
+    reviews = read_table(spark, base, "reviews")
+    return _current_of(reviews, nth_row(materialize(reviews.select("review_id").distinct()), "review_id", i))
+
+
+def _current_of(reviews: DataFrame, ids: DataFrame) -> DataFrame:
+    """``review_id, product, review`` of a few reviews, whose rows alone are read in full."""
+    chosen = [r[0] for r in ids.collect()]
+    cur = current_reviews(reviews.filter(F.col("review_id").isin(chosen)), ("title", "review"))
+    return cur.select("review_id", F.col("title").alias("product"), "review")
 
 
 REVIEW_NTH_SQL = "WITH " + CURRENT_REVIEWS_SQL + """
@@ -61,13 +67,12 @@ def review_sample(spark: SparkSession, base: str, n: int = 1, seed: int = 42) ->
     """``n`` current reviews drawn uniformly without replacement, repeatable for ``seed``.
 
     Each review_id gets a pseudo-random rank from a seeded hash of its id, so the
-    pick depends only on the seed and the ids, not on partitioning; the n smallest
-    ranks are a top-n, computed per partition before one small merge.
+    pick depends only on the seed and the ids, not on partitioning. The n smallest
+    ranks are found from the id column alone; ``n`` is a small number of reviews to look at.
     """
-    cur = current_reviews(read_table(spark, base, "reviews"), ("title", "review"))
+    reviews = read_table(spark, base, "reviews")
     rank = F.xxhash64(F.lit(int(seed)), F.col("review_id"))
-    return (cur.orderBy(rank, "review_id").limit(n)
-               .select("review_id", F.col("title").alias("product"), "review"))
+    return _current_of(reviews, reviews.select("review_id").distinct().orderBy(rank, "review_id").limit(n))
 
 
 def documents_tables(spark: SparkSession, base: str) -> tuple[str, str]:
@@ -75,7 +80,7 @@ def documents_tables(spark: SparkSession, base: str) -> tuple[str, str]:
 
     Both are overwritten as a whole, so a rerun after a stop gives the same tables.
     """
-    reviews = read_table(spark, base, "reviews")
+    reviews = materialize(current_reviews(read_table(spark, base, "reviews")))
     root = job_dir(spark, "review_documents", table_path(base, "reviews"))
     docs_path, quarantine_path = f"{root}/documents", f"{root}/quarantine"
     review_documents(reviews).write.mode("overwrite").parquet(docs_path)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from promptframe.backends import RouterChat
 from promptframe.functions.templates import render_sql, template
-from promptframe.operators.inference import generate
-from promptframe.operators.routing import BROADCAST_ROUTES_MAX, catalogue, decide, dispatch
+from promptframe.operators.inference import generate, spread_calls
+from promptframe.operators.routing import catalogue, decide, dispatch
 from promptframe.sources.tables import read_table
 
 # Router instructions; {destinations} takes the route catalogue and {input} the question.
@@ -55,10 +55,7 @@ FROM routes
 
 def router_template(routes: DataFrame):
     """The router template with the catalogue bound as a constant (computed once per plan)."""
-    row = catalogue(routes).first()
-    if row["route_count"] > BROADCAST_ROUTES_MAX:
-        raise ValueError(f"{row['route_count']} routes is too many to list in one prompt")
-    return template(ROUTER_TEMPLATE).bind(destinations=row["catalogue"] or "")
+    return template(ROUTER_TEMPLATE).bind(destinations=catalogue(routes).first()["catalogue"] or "")
 
 
 def router_prompts(spark: SparkSession, base: str) -> DataFrame:
@@ -160,7 +157,7 @@ FROM decisions GROUP BY route_status, destination
 def classify(questions: DataFrame, routes: DataFrame, chat) -> DataFrame:
     """One router call per non-null question: ``query_id, query, reply, error`` plus the decision."""
     t = router_template(routes)
-    q = questions.filter(F.col("query").isNotNull()).select("query_id", "query")
+    q = spread_calls(questions.filter(F.col("query").isNotNull()).select("query_id", "query"))
     replied = generate(q.withColumn("router_prompt", t.render(input="query")), "router_prompt", "reply", chat,
                        temperature=0.0)
     return decide(replied, routes)

@@ -66,33 +66,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return root.rstrip("/")
 
 
-_FINGERPRINT: list[str] = []
-
-
-def code_fingerprint() -> str:
-    """A hash of this package's source, so saved state is only reused by the same code."""
-    if not _FINGERPRINT:
-        pkg = os.path.dirname(os.path.abspath(__file__))
-        h = hashlib.sha1()
-        for root, _dirs, files in sorted(os.walk(pkg)):
-            for f in sorted(files):
-                if f.endswith(".py"):
-                    full = os.path.join(root, f)
-                    h.update(os.path.relpath(full, pkg).encode())
-                    with open(full, "rb") as fh:
-                        h.update(fh.read())
-        _FINGERPRINT.append(h.hexdigest()[:12])
-    return _FINGERPRINT[0]
+# Raise this when saved tables or stream state change their form; older state is then left alone.
+STATE_VERSION = 2
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, under the shared checkpoint folder.
 
-    The same job over the same inputs (and the same library code) reuses its
+    ``inputs`` are the job's table paths and whatever else decides its result, such
+    as the model and its settings. The same job over the same inputs reuses its
     folder, so a rerun resumes from saved state instead of starting again.
     """
     run = spark.conf.get(RUN_KEY, None) or ""
-    names = [code_fingerprint(), run] + [p if "://" in p else os.path.abspath(p) for p in inputs]
+    names = [f"v{STATE_VERSION}", run] + [os.path.abspath(p) if p.startswith((".", "/")) and "://" not in p else p for p in inputs]
     key = hashlib.sha1("\x00".join(names).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/promptframe/{job}/{key}"
 

@@ -18,13 +18,6 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return messages.filter(F.col("role").isin(*ROLES) & F.col("conv_id").isNotNull() & F.col("turn").isNotNull())
 
 
-def invalid_messages(messages: DataFrame) -> DataFrame:
-    ok = F.col("role").isin(*ROLES) & F.col("conv_id").isNotNull() & F.col("turn").isNotNull()
-    return (messages.filter(~F.coalesce(ok, F.lit(False)))
-                    .withColumn("reason", F.when(F.col("conv_id").isNull() | F.col("turn").isNull(),
-                                                 F.lit("missing_key")).otherwise(F.lit("bad_role"))))
-
-
 def message_log(messages: DataFrame) -> DataFrame:
     """Valid messages, one row per ``(conv_id, turn)``: ``conv_id, turn, role, text, sent_at``."""
     return (valid_messages(messages)

@@ -22,9 +22,8 @@ def current_reviews(reviews: DataFrame, columns: tuple[str, ...] = ("title", "br
                    .select("review_id", "_cur.updated_at", *[f"_cur.{c}" for c in columns]))
 
 
-def review_documents(reviews: DataFrame) -> DataFrame:
+def review_documents(cur: DataFrame) -> DataFrame:
     """Current reviews with text: ``doc_id, page_content, product, brand, updated_at``."""
-    cur = current_reviews(reviews)
     return (cur.filter(~is_blank("review"))
                .select(F.col("review_id").alias("doc_id"),
                        F.col("review").alias("page_content"),
@@ -32,9 +31,8 @@ def review_documents(reviews: DataFrame) -> DataFrame:
                        "brand", "updated_at"))
 
 
-def review_quarantine(reviews: DataFrame) -> DataFrame:
+def review_quarantine(cur: DataFrame) -> DataFrame:
     """Current reviews without text, with the reason: ``review_id, updated_at, reason``."""
-    cur = current_reviews(reviews)
     return (cur.filter(is_blank("review"))
                .select("review_id", "updated_at",
                        F.when(F.col("review").isNull(), F.lit("null_review"))

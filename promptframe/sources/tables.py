@@ -89,15 +89,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream read of the files of one table in ``base``.
+    """Stream read of one table in ``base``: its file or its folder of part files.
 
-    A folder can hold several tables, so files are picked by name pattern: the
-    table's own file, or any ``<name>*.parquet`` part files delivered later.
+    Files and folders named ``<name>*.parquet`` that are delivered later are read as well.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base.rstrip("/"))
+    return reader.parquet(f"{base.rstrip('/')}/{name}*.parquet")

@@ -3,26 +3,26 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from promptframe.backends import EchoChat, FingerprintChat, HashedEmbedder
+from promptframe.backends import EchoChat, FingerprintChat, HashedEmbedder, backend_key
 from promptframe.functions.chunking import split_column
 from promptframe.functions.text import is_blank
+from promptframe.operators.folds import fold_by_key
 from promptframe.operators.inference import embed
-from promptframe.operators.memory_state import CONVERSATION_TEMPLATE, SummaryBuffer, line
+from promptframe.operators.memory_state import ReplayMemory, SummaryBuffer
 from promptframe.plans.extraction import EXTRACTION_COLUMNS, parse_replies
+from promptframe.plans.memory import REPLAY_SCHEMA, Replay
 from promptframe.plans.retrieval import answer_questions, saved_review_index
-from promptframe.session import job_dir, ship_package
+from promptframe.session import job_dir
 from promptframe.sources.chat_log import ROLES
+from promptframe.sources.reviews import current_reviews
 from promptframe.sources.tables import SCHEMAS, stream_table, table_path
 from promptframe.streaming.common import batch_writer, latest_per_key, read_batches, run_once
-from promptframe.streaming.memory_state import POLICIES, STATE_SCHEMA, memory_updates
+from promptframe.streaming.memory_state import POLICIES, memory_updates
 
 LOG_SCHEMA = T.StructType([f for f in SCHEMAS["chat_messages"].fields])
 
@@ -72,153 +72,161 @@ def stream_memory_tokens(spark: SparkSession, base: str, max_files_per_trigger:
     return _stream_memory(spark, base, "tokens", max_files_per_trigger)
 
 
-SUMMARY_OUT = T.StructType([
-    T.StructField("conv_id", T.LongType()), T.StructField("kept_history", T.StringType()),
-    T.StructField("summary", T.StringType()), T.StructField("calls", T.LongType()),
-])
+MESSAGE_SCHEMA = T.StructType([f for f in LOG_SCHEMA.fields if f.name != "sent_at"])
+
 
+def _ingest_messages(spark: SparkSession, base: str, roles: tuple[str, ...], root: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Brings the saved message table up to date with all input there is; re-deliveries are dropped."""
+    src = stream_table(spark, base, "chat_messages", max_files_per_trigger)
+    msgs = src.filter(F.col("role").isin(*roles)).select("conv_id", "turn", "role", "text").dropDuplicates(["conv_id", "turn"])
+    run_once(msgs.writeStream.foreachBatch(batch_writer(f"{root}/messages")), f"{root}/checkpoint")
+    return read_batches(spark, f"{root}/messages", MESSAGE_SCHEMA)
 
-def _buffer_to_doc(b: SummaryBuffer) -> dict:
-    return {"system": b.system, "buffer": b.buffer, "total": b.total, "summary": b.summary,
-            "calls": b.calls, "evicted": b.evicted, "error": b.error}
 
+def _apply_messages(spark: SparkSession, messages: DataFrame, root: str, schema: T.StructType, fold, redo_late: bool) -> DataFrame:
+    """Folds messages that came in since the last run into each conversation's saved state.
 
-def _buffer_from_doc(doc: dict, limit: int) -> SummaryBuffer:
-    b = SummaryBuffer(limit)
-    b.system, b.buffer = list(doc["system"]), [tuple(x) for x in doc["buffer"]]
-    b.total, b.summary, b.calls = doc["total"], doc["summary"], doc["calls"]
-    b.evicted, b.error = doc["evicted"], doc["error"]
-    return b
+    ``schema`` holds ``conv_id``, ``applied`` (the last turn folded for good) and
+    ``state``; ``fold`` takes messages with the state they go on from. Only touched
+    conversations are read. With ``redo_late`` the turns after ``applied`` are folded
+    again when more arrive, with the conversation's system rows, and a turn from
+    before it makes its conversation start again. What one run writes is committed as a whole.
+    """
+    saved = read_batches(spark, f"{root}/applied", schema)
+    done = saved.agg(F.max("batch_id")).first()[0]
+    newest = messages.agg(F.max("batch_id")).first()[0]
+    if newest is None or done is not None and newest <= done:
+        return saved
+    new = messages.filter(F.col("batch_id") > (-1 if done is None else done))
+    states = saved.filter("state IS NOT NULL").groupBy("conv_id").agg(F.max_by(F.struct("applied", "state"), "batch_id").alias("last"))
+    touched = new.groupBy("conv_id").agg(F.min("turn").alias("first_new")).join(states, "conv_id", "left")
+    if redo_late:
+        goes_on = F.col("first_new") > F.col("last.applied")
+        touched = touched.select("conv_id", *[F.when(goes_on, F.col(f"last.{c}")).alias(c) for c in ("applied", "state")])
+        todo = messages.join(touched, "conv_id").filter(
+            F.col("applied").isNull() | (F.col("turn") > F.col("applied")) | (F.col("role") == "system"))
+    else:
+        todo = new.join(touched.select("conv_id", "last.applied", "last.state"), "conv_id")
+    fold(todo).write.mode("overwrite").parquet(f"{root}/applied/batch_id={newest}")
+    return read_batches(spark, f"{root}/applied", schema)
+
+
+def _fold(messages: DataFrame, make_state, step, finish, schema: T.StructType) -> DataFrame:
+    """``fold_by_key`` in which each conversation goes on from the state that its rows bring."""
+    rows = messages.select(
+        F.to_json(F.struct("conv_id", "state")).alias("key"), "turn", "role", "text",
+        F.when(F.col("role") == "system", 0).otherwise(1).alias("system_first"))
+    return fold_by_key(rows, "key", ["system_first", "turn"], ["key", "turn", "role", "text", "system_first"],
+                       lambda key: make_state(json.loads(key)), step, finish, schema)
+
+
+SUMMARY_STATE = T.StructType([
+    T.StructField("conv_id", T.LongType()), T.StructField("kept_history", T.StringType()),
+    T.StructField("summary", T.StringType()), T.StructField("calls", T.LongType()),
+    T.StructField("applied", T.LongType()), T.StructField("state", T.StringType()),
+])
 
 
-def summary_updates(msgs: DataFrame, chat, limit: int = 25) -> DataFrame:
-    """Progressive summary memory as stream state.
+class SummaryRun:
+    """Summary memory of one conversation between runs.
 
-    Messages are applied in turn order. A trailing user message is held back as
-    pending until a later message arrives. Messages arriving after later ones
-    were applied make the conversation fold again from its start.
+    An exchange is folded for good once the next user message is there. The last
+    one may still grow, so that it only counts in the result; a trailing user
+    message waits for its answer.
     """
-    ship_package()
-    names = [f.name for f in SUMMARY_OUT.fields]
-
-    def fold(b: SummaryBuffer, rows, is_open: bool) -> bool:
-        for _t, role, text in rows:
-            if role == "user" and is_open:
-                b.summarise(b.prune(), chat)
-            if role != "system":
-                is_open = True
-            b.add(role, text)
-        if is_open:
-            b.summarise(b.prune(), chat)
-        return is_open
-
-    def update(key, pdfs: Iterator[pd.DataFrame], state):
-        doc = json.loads(state.get[0]) if state.exists else {"msgs": [], "applied": -1, "open": False,
-                                                             "buf": _buffer_to_doc(SummaryBuffer(limit))}
-        msgs = {int(t): (r, x) for t, r, x in doc["msgs"]}
-        new = []
-        for pdf in pdfs:
-            for t, r, x in zip(pdf["turn"], pdf["role"], pdf["text"]):
-                t = int(t)
-                if t not in msgs:
-                    msgs[t] = (r, None if x is None or (isinstance(x, float) and pd.isna(x)) else x)
-                    new.append(t)
-        turns = sorted(msgs)
-        if turns and msgs[turns[-1]][0] == "user":
-            turns = turns[:-1]
-        ready = [(t, *msgs[t]) for t in turns]
-        buf = _buffer_from_doc(doc["buf"], limit)
-        is_open = doc["open"]
-        applied = doc["applied"]
-        if any(t <= applied for t in new):
-            buf, is_open, todo = SummaryBuffer(limit), False, ready
-        else:
-            todo = [m for m in ready if m[0] > applied]
-        if todo:
-            is_open = fold(buf, todo, is_open)
-            applied = todo[-1][0]
-        state.update((json.dumps({"msgs": [[t, r, x] for t, (r, x) in sorted(msgs.items())], "applied": applied,
-                                  "open": is_open, "buf": _buffer_to_doc(buf)}),))
-        yield pd.DataFrame([{"conv_id": int(key[0]), "kept_history": buf.kept_history(), "summary": buf.summary,
-                             "calls": buf.calls}], columns=names)
-
-    return msgs.groupBy("conv_id").applyInPandasWithState(
-        update, SUMMARY_OUT, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def stream_memory_summary(spark: SparkSession, base: str, chat=None,
+
+    def __init__(self, key: dict, limit: int, chat):
+        self.conv_id, self.chat = key["conv_id"], chat
+        self.memory = SummaryBuffer(limit)
+        self.applied = -1
+        if key.get("state"):
+            saved = json.loads(key["state"])
+            self.applied = saved.pop("applied")
+            vars(self.memory).update(saved)
+        self.open: list[tuple[str, str | None]] = []
+
+    def take(self, row: dict) -> list[dict]:
+        if row["role"] == "system":
+            self.memory.add("system", row["text"])
+            return []
+        if row["role"] == "user" and self.open:
+            self._close()
+            self.applied = int(row["turn"]) - 1
+        self.open.append((row["role"], row["text"]))
+        return []
+
+    def _close(self) -> None:
+        for role, text in self.open:
+            self.memory.add(role, text)
+        self.memory.summarise(self.memory.prune(), self.chat)
+        self.open = []
+
+    def result(self) -> list[dict]:
+        # System rows are read again each time.
+        state, applied = json.dumps(vars(self.memory) | {"applied": self.applied, "system": []}), self.applied
+        if self.open and [role for role, _ in self.open] != ["user"]:
+            self._close()
+        m = self.memory
+        return [{"conv_id": self.conv_id, "kept_history": m.kept_history(), "summary": m.summary, "calls": m.calls,
+                 "applied": applied, "state": state}]
+
+
+def stream_memory_summary(spark: SparkSession, base: str, chat=None, limit: int = 25,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Summary-buffer memory (25 tokens verbatim plus a running summary) kept as stream state."""
+    """Summary-buffer memory (25 tokens verbatim plus a running summary) kept current as messages stream in.
+
+    Messages are first taken in, then applied in turn order, so that the order of
+    their arrival makes no difference. Saved state is the summary and the tokens kept.
+    """
     chat = chat or FingerprintChat()
-    src = stream_table(spark, base, "chat_messages", max_files_per_trigger)
-    msgs = src.filter(F.col("role").isin(*ROLES)).select("conv_id", "turn", "role", "text")
-    ck, out = _dirs(spark, "stream_memory_summary", table_path(base, "chat_messages"))
-    run_once(summary_updates(msgs, chat).writeStream.outputMode("update").foreachBatch(batch_writer(out)), ck)
-    return latest_per_key(read_batches(spark, out, SUMMARY_OUT), ["conv_id"])
+    root = job_dir(spark, "stream_memory_summary", table_path(base, "chat_messages"), backend_key(chat), str(limit))
+    messages = _ingest_messages(spark, base, ROLES, root, max_files_per_trigger)
 
+    def fold(todo: DataFrame) -> DataFrame:
+        return _fold(todo, lambda key: SummaryRun(key, limit, chat), lambda run, row: run.take(row), lambda run: run.result(), SUMMARY_STATE)
+
+    applied = _apply_messages(spark, messages, root, SUMMARY_STATE, fold, redo_late=True)
+    return latest_per_key(applied, ["conv_id"]).drop("applied", "state")
 
-REPLY_OUT = T.StructType([
-    T.StructField("conv_id", T.LongType()), T.StructField("turn", T.LongType()),
-    T.StructField("reply", T.StringType()), T.StructField("error", T.StringType()),
-])
 
+REPLY_STATE = T.StructType([*REPLAY_SCHEMA.fields, T.StructField("applied", T.LongType()), T.StructField("state", T.StringType())])
 
-def reply_updates(users: DataFrame, chat, k: int = 2) -> DataFrame:
-    """Answers each arriving user turn once, with a k-exchange window of this job's own replies."""
-    ship_package()
-    names = [f.name for f in REPLY_OUT.fields]
-
-    def update(key, pdfs: Iterator[pd.DataFrame], state):
-        doc = json.loads(state.get[0]) if state.exists else {"pairs": [], "error": None}
-        pairs = [tuple(p) for p in doc["pairs"]]
-        done = {p[0] for p in pairs}
-        incoming = {}
-        for pdf in pdfs:
-            for t, x in zip(pdf["turn"], pdf["text"]):
-                t = int(t)
-                if t not in done:
-                    incoming[t] = None if x is None or (isinstance(x, float) and pd.isna(x)) else x
-        rows = []
-        for t in sorted(incoming):
-            text = incoming[t]
-            out = {"conv_id": int(key[0]), "turn": t, "reply": None, "error": None}
-            if doc["error"] is not None:
-                out["error"] = f"not sent: an earlier turn failed ({doc['error']})"
-                pairs.append((t, text or "", None))
-            else:
-                before = [p for p in sorted(pairs) if p[0] < t and p[2] is not None][-k:] if k > 0 else []
-                hist = "\n".join(ln for _, i, r in before for ln in (line("user", i), line("assistant", r)))
-                prompt = CONVERSATION_TEMPLATE.format(history=hist, input=text or "")
-                try:
-                    out["reply"] = str(chat.generate(prompt, temperature=0.1))
-                except Exception as exc:  # stops this conversation
-                    doc["error"] = f"{type(exc).__name__}: {exc}"
-                    out["error"] = doc["error"]
-                pairs.append((t, text or "", out["reply"]))
-            rows.append(out)
-        state.update((json.dumps({"pairs": sorted(pairs), "error": doc["error"]}),))
-        if rows:
-            yield pd.DataFrame(rows, columns=names)
-
-    return users.groupBy("conv_id").applyInPandasWithState(
-        update, REPLY_OUT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def stream_conversation_replies(spark: SparkSession, base: str, chat=None,
+
+def _replay_from(key: dict, policy: str, size: int | None, chat) -> Replay:
+    replay = Replay(key["conv_id"], ReplayMemory(policy, size, chat))
+    if key.get("state"):
+        saved = json.loads(key["state"])
+        replay.error = saved.pop("stopped")
+        vars(replay.memory.held).update(saved)
+    return replay
+
+
+def _replay_state(replay: Replay) -> list[dict]:
+    state = json.dumps(vars(replay.memory.held) | {"stopped": replay.error})
+    return [{"conv_id": replay.key, "turn": None, "reply": None, "error": None, "applied": None, "state": state}]
+
+
+def stream_conversation_replies(spark: SparkSession, base: str, chat=None, policy: str = "window", size: int | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Answer each user turn as it streams in, remembering this job's replies per conversation."""
+    """Answer each user turn once as it streams in, remembering this job's replies per conversation.
+
+    All input there is is taken in before any of it is answered, so a turn that
+    arrives early waits for those before it. One that only turns up in a later run
+    is answered from what is remembered by then.
+    """
     chat = chat or FingerprintChat()
-    src = stream_table(spark, base, "chat_messages", max_files_per_trigger)
-    users = src.filter(F.col("role") == "user").select("conv_id", "turn", "text")
-    ck, out = _dirs(spark, "stream_replies", table_path(base, "chat_messages"))
-    run_once(reply_updates(users, chat).writeStream.outputMode("append").foreachBatch(batch_writer(out)), ck)
-    return read_batches(spark, out, REPLY_OUT).drop("batch_id").dropDuplicates(["conv_id", "turn"])
+    root = job_dir(spark, "stream_replies", table_path(base, "chat_messages"), backend_key(chat), policy, str(size))
+    messages = _ingest_messages(spark, base, ("system", "user"), root, max_files_per_trigger)
+
+    def fold(todo: DataFrame) -> DataFrame:
+        return _fold(todo, lambda key: _replay_from(key, policy, size, chat),
+                     lambda replay, row: [out | {"applied": None, "state": None} for out in replay.take(row, chat)],
+                     _replay_state, REPLY_STATE)
+
+    applied = _apply_messages(spark, messages, root, REPLY_STATE, fold, redo_late=False)
+    return applied.filter("turn IS NOT NULL").select("conv_id", "turn", "reply", "error")
 
 
-REVISION_OUT = T.StructType([
-    T.StructField("review_id", T.LongType()), T.StructField("updated_at", T.TimestampType()),
-    T.StructField("review", T.StringType()),
-])
 CHANGE_SCHEMA = T.StructType([
     T.StructField("review_id", T.LongType()), T.StructField("updated_at", T.TimestampType()),
     T.StructField("chunk_no", T.IntegerType()), T.StructField("page_content", T.StringType()),
@@ -226,50 +234,32 @@ CHANGE_SCHEMA = T.StructType([
 ])
 
 
-def newer_revisions(reviews: DataFrame) -> DataFrame:
-    """Emits a review's row only when it is newer than any revision seen before (state: latest time)."""
-    ship_package()
-    names = [f.name for f in REVISION_OUT.fields]
-    state_schema = T.StructType([T.StructField("latest", T.TimestampType())])
-
-    def update(key, pdfs: Iterator[pd.DataFrame], state):
-        latest = state.get[0] if state.exists else None
-        best = None
-        for pdf in pdfs:
-            for u, r in zip(pdf["updated_at"], pdf["review"]):
-                u = pd.Timestamp(u)
-                if best is None or u > best[0]:
-                    best = (u, None if r is None or (isinstance(r, float) and pd.isna(r)) else r)
-        if best is not None and (latest is None or best[0] > pd.Timestamp(latest)):
-            state.update((best[0].to_pydatetime(),))
-            yield pd.DataFrame([{"review_id": int(key[0]), "updated_at": best[0], "review": best[1]}], columns=names)
-
-    return reviews.groupBy("review_id").applyInPandasWithState(
-        update, REVISION_OUT, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
 def stream_review_index(spark: SparkSession, base: str, embedder=None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the chunk embedding index current as review revisions stream in.
 
     Each batch writes the new chunks of changed reviews (or a tombstone for a
     review whose text is now blank); the index is the newest version per review.
+    Revisions that earlier batches have covered are left out before embedding.
     """
     embedder = embedder or HashedEmbedder()
     src = stream_table(spark, base, "reviews", max_files_per_trigger).select("review_id", "updated_at", "review")
-    ck, out = _dirs(spark, "stream_review_index", table_path(base, "reviews"))
+    ck, out = _dirs(spark, "stream_review_index", table_path(base, "reviews"), backend_key(embedder))
     changes = f"{out}/changes"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        chunks = batch.select("review_id", "updated_at",
-                              F.when(is_blank("review"), F.array()).otherwise(split_column("review", 3000, 0))
-                               .alias("_c"))
+        known = read_batches(spark, changes, CHANGE_SCHEMA).filter(F.col("batch_id") < batch_id) \
+            .groupBy("review_id").agg(F.max("updated_at").alias("known"))
+        new = current_reviews(batch, ("review",)).join(known, "review_id", "left") \
+            .filter(F.col("known").isNull() | (F.col("updated_at") > F.col("known")))
+        chunks = new.select("review_id", "updated_at",
+                            F.when(is_blank("review"), F.array()).otherwise(split_column("review", 3000, 0)).alias("_c"))
         rows = chunks.select("review_id", "updated_at", F.posexplode_outer("_c").alias("chunk_no", "page_content"))
         rows = embed(rows.withColumn("chunk_no", F.col("chunk_no").cast("int")), "page_content", embedder)
         rows.select(*[f.name for f in CHANGE_SCHEMA.fields]).write.mode("overwrite").parquet(
             f"{changes}/batch_id={batch_id}")
 
-    run_once(newer_revisions(src).writeStream.outputMode("append").foreachBatch(write), ck)
+    run_once(src.writeStream.foreachBatch(write), ck)
     all_changes = read_batches(spark, changes, CHANGE_SCHEMA)
     latest = all_changes.groupBy("review_id").agg(F.max("updated_at").alias("_u"))
     return (all_changes.join(latest, "review_id")
@@ -289,15 +279,15 @@ def stream_reply_parsing(spark: SparkSession, base: str, max_files_per_trigger:
     """Parse extraction replies into the typed table as they arrive; malformed ones quarantined."""
     src = stream_table(spark, base, "model_replies", max_files_per_trigger)
     ex = src.filter(F.col("task") == "extract").dropDuplicates(["reply_id"])
-    parsed = parse_replies(ex.select("reply_id", "review_id", "reply")).select(*EXTRACTION_COLUMNS)
     ck, out = _dirs(spark, "stream_reply_parsing", table_path(base, "model_replies"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/parsed/batch_id={batch_id}")
-        batch.filter(F.col("parse_error").isNotNull()).write.mode("overwrite").parquet(
+        path = f"{out}/parsed/batch_id={batch_id}"
+        parse_replies(batch).select(*EXTRACTION_COLUMNS).write.mode("overwrite").parquet(path)
+        spark.read.schema(PARSED_SCHEMA).parquet(path).filter(F.col("parse_error").isNotNull()).write.mode("overwrite").parquet(
             f"{out}/quarantine/batch_id={batch_id}")
 
-    run_once(parsed.writeStream.foreachBatch(write), ck)
+    run_once(ex.select("reply_id", "review_id", "reply").writeStream.foreachBatch(write), ck)
     return read_batches(spark, f"{out}/parsed", PARSED_SCHEMA).drop("batch_id")
 
 
@@ -317,7 +307,8 @@ def stream_question_answering(spark: SparkSession, base: str, embedder=None, cha
     index = saved_review_index(spark, base, embedder)
     src = stream_table(spark, base, "questions", max_files_per_trigger)
     qs = src.filter(~is_blank("query")).dropDuplicates(["query_id"]).select("query_id", "query")
-    ck, out = _dirs(spark, "stream_answers", table_path(base, "questions"), table_path(base, "reviews"))
+    ck, out = _dirs(spark, "stream_answers", table_path(base, "questions"), table_path(base, "reviews"), backend_key(embedder),
+                    backend_key(chat))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         answer_questions(batch, index, embedder, chat).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")

@@ -92,3 +92,33 @@ def test_router_failure_nulls_the_rest(spark, data_root):
     rows = subject_routed_answers(spark, f"{data_root}/sf0.001", chat=Refuses()).collect()
     assert rows and all(r["route_status"] is None and r["prompt"] is None and r["answer"] is None
                         and "router down" in r["error"] for r in rows)
+
+
+def test_requests_reach_the_backend_as_they_are(spark, scratch):
+    from promptframe.backends import MessageChat, md5_hex
+    from promptframe.plans.retrieval import complete_generate
+
+    # Made-up questions for the test.
+    spark.createDataFrame([(1, "one"), (2, None)], "query_id long, query string").write.parquet(f"{scratch}/questions.parquet")
+    rows = {r.query_id: r.completion for r in complete_generate(spark, scratch, MessageChat()).collect()}
+    assert rows == {1: f"user:{md5_hex('one')}", 2: None}
+
+    def own_request(questions):
+        return questions.where("query is not null").selectExpr("query_id", "query AS prompt", "7 AS max_tokens", "0.5 AS top_p")
+
+    rows = {r.query_id: r.completion for r in complete_generate(spark, scratch, RequestEcho(), own_request).collect()}
+    assert rows == {1: "max_tokens=7 prompt=one top_p=0.5", 2: None}
+
+
+class RequestEcho:
+    def complete(self, request):
+        return " ".join(f"{k}={request[k]}" for k in sorted(request))
+
+
+def test_calls_are_spread_over_the_cores(spark):
+    from promptframe.operators.inference import spread_calls
+
+    one_file = spark.range(100).coalesce(1)
+    assert spread_calls(one_file).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread_calls(one_file, 10).rdd.getNumPartitions() == 10
+    assert sorted(r.id for r in spread_calls(one_file).collect()) == list(range(100))

@@ -155,7 +155,6 @@ def test_progressive_summary_keeps_what_the_split_keeps(spark, data_root):
         assert (prog[conv][2] == "") == (evicted == 0)
 
 
-
 def test_token_quantiles_within_one_percent_rank(spark, data_root):
     from promptframe.plans.memory import chat_log, message_token_quantiles
 
@@ -171,3 +170,56 @@ def test_token_quantiles_within_one_percent_rank(spark, data_root):
             lo = sum(1 for v in values if v < got)
             hi = sum(1 for v in values if v <= got)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, (r["role"], q, got)
+
+
+class Moody:
+    """Fails every prompt that holds ``marker``."""
+
+    def __init__(self, marker):
+        self.marker = marker
+
+    def generate(self, prompt, max_tokens=None, temperature=None):
+        if self.marker in prompt:
+            raise RuntimeError("no")
+        return f"<{len(prompt)}>"
+
+
+def test_failed_summary_loses_no_text():
+    from promptframe.operators.memory_state import SummaryBuffer
+
+    memory = SummaryBuffer(1)
+    memory.summarise(["Human: bad"], Moody("bad"))
+    assert memory.error and memory.unsummarised == ["Human: bad"] and "bad" in memory.history()
+    memory.summarise(["AI: more"], Moody("nothing"))
+    assert (memory.error, memory.unsummarised, memory.calls) == (None, [], 2) and memory.summary
+
+
+def test_replay_policies_by_hand():
+    from promptframe.operators.memory_state import ReplayMemory
+
+    def history(policy, size):
+        memory = ReplayMemory(policy, size, Moody("never"))
+        memory.add_system("s")
+        for question, reply in [("a b", "c"), ("d e f", "g h"), ("i", "j k")]:
+            memory.add(question, reply)
+        return memory.history().split("\n")
+
+    lines = ["System: s", "Human: a b", "AI: c", "Human: d e f", "AI: g h", "Human: i", "AI: j k"]
+    assert history("buffer", None) == lines
+    assert history("window", 1) == lines[:1] + lines[-2:]
+    assert history("window", 0) == lines[:1]
+    assert history("tokens", 5) == lines[:1] + lines[-3:]
+    summary = history("summary", 5)
+    assert summary[1].startswith("System: <") and summary[2:] == lines[-3:]
+
+
+def test_replay_job_runs_every_policy(spark, data_root):
+    from promptframe.plans.memory import conversation_replay, conversation_reply
+
+    base = f"{data_root}/sf0.001"
+    users = read_table(spark, base, "chat_messages").where("role = 'user'").select("conv_id", "turn").distinct().count()
+    for policy in ("buffer", "tokens", "summary"):
+        rows = conversation_replay(spark, base, policy=policy).collect()
+        assert len(rows) == users and all(r.reply and not r.error for r in rows)
+    seeded = conversation_reply(spark, base, seeded=True)
+    assert seeded.where("history like '%System: %'").count() > 0

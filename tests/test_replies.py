@@ -1,6 +1,8 @@
-from pyspark.sql import functions as F
+import sys
 
-from promptframe.functions.replies import parse_extraction
+from pyspark import cloudpickle
+
+from promptframe.functions.replies import with_extraction
 from promptframe.operators.routing import decide, dispatch
 
 GOOD = '{"gift": true, "delivery_days": 3, "price_value": ["cheap"]}'
@@ -26,17 +28,41 @@ EXTRACTION_CASES = [
     ("", (None, None, None, "invalid_json")),
     (None, (None, None, None, "invalid_json")),
     ("[1, 2]", (None, None, None, "invalid_json")),
+    (GOOD + ' {"x": 1}', (None, None, None, "invalid_json")),
+    (GOOD + " see {notes}", (None, None, None, "invalid_json")),
+    (GOOD + ", " + GOOD, (None, None, None, "invalid_json")),
+    (" \n" + GOOD + "\n ", (True, 3, ["cheap"], None)),
+    ('{"gift": true, "delivery_days": "3\\n", "price_value": []}', (None, None, None, "bad_type")),
 ]
 
 
 def test_extraction_codes(spark):
     df = spark.createDataFrame([(i, r) for i, (r, _) in enumerate(EXTRACTION_CASES)], "i int, reply string")
-    got = {r["i"]: r["p"] for r in df.select("i", parse_extraction(F.col("reply")).alias("p")).collect()}
+    got = {r["i"]: r for r in with_extraction(df).collect()}
     for i, (reply, want) in enumerate(EXTRACTION_CASES):
         p = got[i]
         assert (p["gift"], p["delivery_days"], p["price_value"], p["parse_error"]) == want, reply
 
 
+def test_declared_fields_from_prompt_to_typed_columns(spark):
+    from promptframe.plans.extraction import extract_facts
+
+    fields = (("colour", "string", "The main colour."), ("weight", "number", "Weight in kg."), ("parts", "integer", "Number of parts."))
+    df = spark.createDataFrame([(1, "red, 2.5 kg, 3 parts"), (2, "none")], "id int, text string")
+    rows = {r.id: r for r in extract_facts(df, "text", ColourChat(), fields=fields).collect()}
+    assert all(name in rows[1].prompt and meaning in rows[1].prompt for name, _, meaning in fields)
+    assert (rows[1].colour, rows[1].weight, rows[1].parts, rows[1].parse_error) == ("red", 2.5, 3, None)
+    assert (rows[2].colour, rows[2].parse_error) == (None, "missing_key")
+
+
+class ColourChat:
+    def generate(self, prompt, max_tokens=None, temperature=None):
+        return '{"colour": "red", "weight": 2.5, "parts": "3"}' if "red" in prompt else '{"colour": "grey"}'
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _routes(spark):
     return spark.createDataFrame([
         (1, "math", "Math questions", "Solve: {input}"),

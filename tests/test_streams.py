@@ -1,9 +1,11 @@
 """Streams equal their batch results across micro-batches, late rows and a restart."""
 
 import os
+import sys
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 
 from helpers import bag
 from promptframe.operators import memory as mem
@@ -130,3 +132,70 @@ def test_question_answering_stream_in_batches(spark, data_root, scratch):
     got = jobs.stream_question_answering(spark, scratch, max_files_per_trigger=1)
     want = retrieval.question_answering(spark, base)
     assert bag(got.collect()) == bag(want.collect())
+
+
+CHAT = pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("text", pa.string()), ("sent_at", pa.timestamp("us", tz="UTC"))])
+
+
+def deliver(folder, number, rows):
+    """Adds a part file of made-up messages."""
+    os.makedirs(folder, exist_ok=True)
+    rows = [{"conv_id": 1, "turn": t, "role": r, "text": x, "sent_at": None} for t, r, x in rows]
+    pq.write_table(pa.Table.from_pylist(rows, schema=CHAT), f"{folder}/part-{number}.parquet")
+
+
+def test_tables_stored_as_folders_are_streamed(spark, data_root, scratch):
+    base = f"{data_root}/sf0.001"
+    os.makedirs(f"{scratch}/chat_messages.parquet")
+    write_parts(f"{base}/chat_messages.parquet", f"{scratch}/chat_messages.parquet", "part", 3, key=lambda r: r["turn"])
+    log = jobs.message_log_ingest(spark, scratch)
+    assert log.count() > 0 and bag(log.collect()) == bag(memory.chat_log(spark, base).collect())
+
+
+class NoisyChat:
+    """Replies with the prompt's fingerprint and notes every call."""
+
+    def __init__(self, path, cache_key="noisy"):
+        self.path, self.cache_key = path, cache_key
+
+    def generate(self, prompt, max_tokens=None, temperature=None):
+        from promptframe.backends import md5_hex
+        with open(self.path, "a", encoding="utf-8") as f:
+            f.write("call\n")
+        return md5_hex(self.cache_key + prompt)
+
+    def calls(self):
+        with open(self.path, "a+", encoding="utf-8") as f:
+            f.seek(0)
+            return len(f.readlines())
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def test_replies_in_any_order_of_arrival_equal_the_replay(spark, scratch):
+    folder, chat = f"{scratch}/chat_messages.parquet", NoisyChat(f"{scratch}/calls")
+    deliver(folder, 0, [(3, "user", "third"), (5, "user", "fifth")])
+    deliver(folder, 1, [(1, "user", "first"), (0, "system", "be kind"), (2, "assistant", "ignored"), (3, "user", "third")])
+    run = lambda c: {r.turn: r.reply for r in jobs.stream_conversation_replies(spark, scratch, c, max_files_per_trigger=1).collect()}
+    replay = lambda c: {r.turn: r.reply for r in memory.conversation_replay(spark, scratch, c).collect()}
+    assert run(chat) == replay(NoisyChat(f"{scratch}/other")) and chat.calls() == 3
+    assert len(run(chat)) == 3 and chat.calls() == 3
+    deliver(folder, 2, [(7, "user", "seventh")])
+    assert run(chat) == replay(NoisyChat(f"{scratch}/other")) and chat.calls() == 4
+    assert run(NoisyChat(f"{scratch}/other", "another model"))[1] != run(chat)[1]
+
+
+def test_summary_calls_equal_the_batch_when_an_exchange_grows(spark, scratch):
+    folder, chat = f"{scratch}/chat_messages.parquet", NoisyChat(f"{scratch}/calls")
+    words = lambda n: " ".join(["w"] * n)
+    run = lambda: [tuple(r) for r in jobs.stream_memory_summary(spark, scratch, chat).select("kept_history", "summary", "calls").collect()]
+    batch = lambda: [tuple(r) for r in memory.memory_summary_progressive(spark, scratch, NoisyChat(f"{scratch}/other")).select("kept_history", "summary", "calls").collect()]
+    deliver(folder, 0, [(0, "user", words(20)), (1, "assistant", words(10))])
+    assert run() == batch()
+    deliver(folder, 1, [(2, "assistant", words(9))])
+    assert run() == batch()
+    deliver(folder, 2, [(5, "user", words(20)), (6, "assistant", words(3)), (4, "assistant", "late")])
+    assert run() == batch()
+    calls = chat.calls()
+    assert run() == batch() and chat.calls() == calls
