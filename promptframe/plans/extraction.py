@@ -11,9 +11,10 @@ from promptframe.functions.templates import render_sql, sql_literal, template
 from promptframe.operators.chains import Step, run_chain
 from promptframe.operators.inference import generate, spread_calls
 from promptframe.plans.reviews import CURRENT_REVIEWS_SQL
-from promptframe.session import job_dir
+from promptframe.session import job_dir, materialize
 from promptframe.sources.reviews import current_reviews
 from promptframe.sources.tables import read_table, table_path
+from promptframe.sources.versions import newest_version, read_version, write_version
 
 # First extraction template: asks for the three facts as JSON text.
 REVIEW_JSON_TEMPLATE = (
@@ -186,6 +187,40 @@ def review_fact_extraction(spark: SparkSession, base: str, chat=None) -> DataFra
     return out
 
 
+FACTS = ["gift", "delivery_days", "price_value", "parse_error"]
+
+
+def review_fact_refresh(spark: SparkSession, base: str, chat=None) -> DataFrame:
+    """Bring the table of review facts up to date, calling the model only where no valid reply is current.
+
+    A stored reply counts when it is not older than the review's current revision; the
+    newest one supplies the facts and is named by ``reply_id``. Replies that this job
+    asked for are kept with the revision they belong to and used again by later runs.
+    """
+    chat = chat or ExtractorChat()
+    root = job_dir(spark, "review_fact_refresh", table_path(base, "reviews"), table_path(base, "model_replies"), backend_key(chat))
+    cur = materialize(current_reviews(read_table(spark, base, "reviews"), ("review",)).filter(F.col("review").isNotNull())
+                      .withColumn("revision", F.coalesce(F.unix_micros("updated_at"), F.lit(0))))
+    stored = read_table(spark, base, "model_replies").filter(F.col("task") == "extract").select("reply_id", "review_id", "created_at", "reply")
+    valid = with_extraction(stored).filter(F.col("parse_error").isNull()).join(cur.select("review_id", "revision"), "review_id") \
+        .filter(F.unix_micros("created_at") >= F.col("revision"))
+    # At equal times the larger reply id counts.
+    newest = F.max_by(F.struct("reply_id", *FACTS), F.struct("created_at", "reply_id")).alias("facts")
+    facts = materialize(valid.groupBy("review_id").agg(newest).select("review_id", "facts.*"))
+    todo = cur.join(facts, "review_id", "left_anti")
+    version = newest_version(spark, f"{root}/replies")
+    asked = None
+    if version:
+        asked = read_version(spark, f"{root}/replies", version).join(todo.select("review_id", "revision"), ["review_id", "revision"], "left_semi")
+        todo = todo.join(asked.filter(F.col("parse_error").isNull()), ["review_id", "revision"], "left_anti")
+        asked = asked.filter(F.col("parse_error").isNull())
+    columns = ["review_id", "revision", *FACTS, "reply"]
+    fresh = extract_facts(spread_calls(todo), "review", chat).select(*columns)
+    asked = write_version(fresh if asked is None else asked.select(*columns).unionByName(fresh), f"{root}/replies", version + 1)
+    merged = facts.unionByName(asked.select("review_id", F.lit(None).cast("long").alias("reply_id"), *FACTS))
+    return write_version(merged.select("review_id", *FACTS, "reply_id"), f"{root}/facts", newest_version(spark, f"{root}/facts") + 1)
+
+
 USE_FIELDS = (
     ("recommended", "boolean", "Would the writer recommend the product to others?"),
     ("days_used", "int", "For how many days was the product used? Give -1 if the text does not say."),

@@ -15,6 +15,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TABLES = {
     "chat_messages": "conv_id long, turn long, role string, text string, sent_at timestamp",
     "saved_exchanges": "exchange_id long, conv_id long, input string, output string, saved_at timestamp",
+    "model_replies": "reply_id long, task string, review_id long, query_id long, model string, reply string, created_at timestamp, "
+                     "latency_ms int, prompt_tokens int, completion_tokens int",
     "reviews": "review_id long, title string, brand string, review string, updated_at timestamp",
 }
 LOG = [(1, 0, "system", "s", None), (1, 1, "user", "one", None), (1, 2, "assistant", None, None), (1, 3, "user", "two", None),
@@ -120,3 +122,33 @@ def test_documents_chunks_and_counts(spark, scratch):
     assert " ".join(c for i, _, c in chunks if i == 1) == long.strip()
     small = sorted(map(tuple, reviews.review_chunks_small(spark, base).where("review_id = 1").collect()))
     assert all(len(c) <= 300 for _, _, c in small) and small[0][2][-49:] == small[1][2][:49]
+
+
+class Facts:
+    """Finds a fixed fact, but fails to answer in JSON for some reviews; notes every call."""
+
+    cache_key = "facts"
+
+    def __init__(self, path):
+        self.path = path
+
+    def generate(self, prompt, max_tokens=None, temperature=None):
+        with open(self.path, "a", encoding="utf-8") as f:
+            f.write("call\n")
+        return "no idea" if "riddle" in prompt else '{"gift": true, "delivery_days": 9, "price_value": []}'
+
+    def calls(self):
+        with open(self.path, encoding="utf-8") as f:
+            return len(f.readlines())
+
+
+def test_facts_are_asked_for_once(spark, scratch):
+    said = lambda n: f'{{"gift": false, "delivery_days": {n}, "price_value": []}}'
+    reply = lambda i, review, text, day: (i, "extract", review, None, "m", text, _time(day), 1, 1, 1)
+    base = _save(spark, scratch, reviews=[(1, "t", "b", "kept", _time(3)), (2, "t", "b", "edited", _time(5)), (3, "t", "b", "riddle", _time(1)), (4, "t", "b", None, _time(1))],
+                 model_replies=[reply(10, 1, said(1), 3), reply(11, 1, said(2), 3), reply(12, 1, "broken", 9), reply(13, 2, said(3), 4), reply(14, 4, said(4), 9)])
+    model = Facts(f"{scratch}/calls")
+    run = lambda: sorted((r.review_id, r.delivery_days, r.parse_error, r.reply_id) for r in extraction.review_fact_refresh(spark, base, model).collect())
+    expected = [(1, 2, None, 11), (2, 9, None, None), (3, None, "invalid_json", None)]
+    assert run() == expected and model.calls() == 2
+    assert run() == expected and model.calls() == 3
