@@ -2,16 +2,17 @@
 
 Parts that never belong to an article (scripts, forms, menus, page headers and
 footers, sidebars, notices, adverts, comments, by element or by words in their
-class or id) are cut out while the tree is built. Every paragraph then earns
+class or id) are marked in the tree and not read. Every paragraph then earns
 points for its length and commas, fewer the more of it is links, and passes them
-to its ancestors, less with every level. The container with most points is the
-article, together with siblings that score well; one inside an ``article`` or
+to its ancestors, less with every level. The container with most points is the article, together with
+siblings that score well; one inside an ``article`` or
 ``main`` element stands for that whole element.
 
-Malformed pages are read as browsers do in the common cases: a new paragraph ends
-an open one, and stray end tags are ignored. Character references are decoded,
-white space within a block becomes one space, and blocks are joined by one space
-in page order. A page that is null, empty or without text gives an empty text.
+Malformed pages are read as browsers do in the common cases: end tags that may be
+left out are implied, for marked parts too, and stray end tags are ignored.
+Character references are decoded, white space within a block becomes one space,
+and blocks are joined by one space in page order. A page that is null, empty or
+without text gives an empty text.
 """
 
 from __future__ import annotations
@@ -27,81 +28,94 @@ from promptframe.llm.common import whole_text
 from promptframe.session import ship_package
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-DROPPED = set("script style noscript template head title nav header footer aside form button select textarea menu dialog "
-              "iframe object svg canvas audio video".split())
+# Parts with an end tag of their own; start tags inside them end nothing around them.
+ENCLOSED = set("script style noscript template head title button select textarea iframe object svg canvas audio video".split())
+DROPPED = set("nav header footer aside form menu dialog".split()) | ENCLOSED
+UNSEEN = {"script", "style", "noscript", "template"}
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 PARAGRAPHS = {"p", "pre", "td", "blockquote", "li", "dd"}
 # A start tag of these ends an open paragraph.
-ENDS_PARAGRAPH = set("address article blockquote center dd details div dl dt fieldset figure h1 h2 h3 h4 h5 h6 hr li main ol p pre section table ul".split()) | DROPPED
+ENDS_PARAGRAPH = set("address article blockquote center dd details div dl dt fieldset figure h1 h2 h3 h4 h5 h6 hr li main ol p pre section table ul".split()) | DROPPED - ENCLOSED
+CELLS = {"td", "th", "caption"}
+ROW_GROUPS = {"thead", "tbody", "tfoot"}
+# Parts of a table end all that is open up to one of these.
+TABLE_PARTS = dict.fromkeys(CELLS, {"tr", "table"} | ROW_GROUPS) | {"tr": {"table"} | ROW_GROUPS} | dict.fromkeys(ROW_GROUPS | {"caption"}, {"table"})
+ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 # Words of a class or id that name something other than the article.
 NOT_ARTICLE = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|"
     r"notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widgets?)(?:$|[\s_-])", re.I)
 SEPARATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert"}
 
-
 class Element:
-    __slots__ = ("tag", "parent", "children", "points")
+    __slots__ = ("tag", "parent", "children", "dropped", "points")
 
-    def __init__(self, tag: str, parent: Element | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
+        self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Element | str] = []
         self.points = 0.0
 
 
 class Tree(HTMLParser):
-    """Builds the tree without dropped parts; ``paragraphs`` lists its text blocks in page order."""
+    """Builds the tree; ``paragraphs`` lists its text blocks in page order."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("body", None)
-        self.dropped: list[str] = []  # open elements from the outermost dropped one on
         self.paragraphs: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.dropped:
-            if tag not in VOID:
-                self.dropped.append(tag)
-            return
+        if self.at.tag == "head" and tag not in IN_HEAD:
+            self.at = self.at.parent
         if tag in ("html", "body"):
             return
         if tag in ENDS_PARAGRAPH:
-            self._close("p", self._paragraph_limits)
-        if tag in ("li", "td", "th", "tr", "dd", "dt"):
-            self._close(tag, {"ul", "ol", "dl", "table"})
+            self._close({"p"}, self._paragraph_limits)
+        if tag in ITEMS:
+            self._close(ITEMS[tag], self._item_limits)
+        elif tag in TABLE_PARTS:
+            self._back_to(TABLE_PARTS[tag])
         named = dict(attrs)
         words = f"{named.get('class') or ''} {named.get('id') or ''}"
-        if tag in DROPPED or "hidden" in named or named.get("role") in SEPARATE_ROLES or NOT_ARTICLE.search(words):
-            if tag not in VOID:
-                self.dropped.append(tag)
-            return
-        element = Element(tag, self.at)
+        dropped = tag in DROPPED or "hidden" in named or named.get("role") in SEPARATE_ROLES or NOT_ARTICLE.search(words)
+        element = Element(tag, self.at, self.at.dropped or bool(dropped))
         self.at.children.append(element)
-        if tag not in VOID:
-            self.at = element
-            if tag in PARAGRAPHS:
-                self.paragraphs.append(element)
+        if tag in VOID:
+            return
+        self.at = element
+        if element.dropped:
+            return
+        if tag in PARAGRAPHS:
+            self.paragraphs.append(element)
 
-    _paragraph_limits = {"td", "th", "button", "table", "article", "section", "div", "li"}
+    _paragraph_limits = {"td", "th", "caption", "table", "article", "section", "div", "li"} | ENCLOSED
+    _item_limits = ENDS_PARAGRAPH - {"address", "div", "p"} | CELLS | ENCLOSED
 
-    def _close(self, tag: str, limits: set[str] = frozenset()) -> None:
+    def _close(self, tags: set[str], limits: set[str] = frozenset()) -> None:
         element = self.at
-        while element.parent and element.tag != tag and element.tag not in limits:
+        while element.parent and element.tag not in tags and element.tag not in limits:
             element = element.parent
-        if element.parent and element.tag == tag:
+        if element.parent and element.tag in tags:
             self.at = element.parent
 
+    def _back_to(self, tags: set[str]) -> None:
+        element = self.at
+        while element and element.tag not in tags and element.tag not in ENCLOSED:
+            element = element.parent
+        if element and element.tag in tags:
+            self.at = element
+
     def handle_endtag(self, tag: str) -> None:
-        if self.dropped:
-            if tag in self.dropped:
-                del self.dropped[len(self.dropped) - 1 - self.dropped[::-1].index(tag):]
-        elif tag in INLINE:
-            self._close(tag, ENDS_PARAGRAPH)
+        if tag in INLINE:
+            self._close({tag}, ENDS_PARAGRAPH)
+        elif tag in TABLE_PARTS or tag == "table" or tag in ENCLOSED:
+            self._close({tag})
         else:
-            self._close(tag)
+            self._close({tag}, CELLS)
 
     def handle_data(self, data: str) -> None:
-        if not self.dropped:
+        if not self.at.dropped:
             self.at.children.append(data)
 
 
@@ -114,27 +128,23 @@ def blocks(element: Element, only_links: bool = False) -> list[str]:
         if isinstance(item, str):
             if counts:
                 line.append(item)
-        elif item is None or item.tag in VOID:
+        elif item is None or item.tag in VOID or item.dropped and item.tag not in INLINE | UNSEEN:
             found.append("".join(line))
             line = []
-        else:
+        elif not item.dropped:
             inside = counts or item.tag == "a"
             edge = [] if item.tag in INLINE else [(None, inside)]
             waiting += edge + [(child, inside) for child in reversed(item.children)] + edge
     return [text for text in (" ".join(x.split()) for x in [*found, "".join(line)]) if text]
 
 
-def _own_text(paragraph: Element) -> str:
-    return " ".join(blocks(paragraph))
-
-
 def link_density(element: Element) -> float:
     return sum(map(len, blocks(element, only_links=True))) / max(1, sum(map(len, blocks(element))))
 
 
 def score(tree: Tree) -> None:
     for paragraph in tree.paragraphs:
-        text = _own_text(paragraph)
+        text = " ".join(blocks(paragraph))
         if not text:
             continue
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - link_density(paragraph))
@@ -159,7 +169,7 @@ def main_text(html: str) -> str:
             best = element
         if element.tag in ("article", "main"):
             semantic.append(element)
-        waiting += [c for c in element.children if isinstance(c, Element)]
+        waiting += [c for c in element.children if isinstance(c, Element) and not c.dropped]
     if semantic:
         around = best
         while around and around.tag not in ("article", "main"):

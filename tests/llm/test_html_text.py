@@ -19,6 +19,22 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+LONG = "It was a long day and the town slept as ever while nobody saw the sign on the old wall by the river."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<div><p class='ad'>Ad<p>{LONG}</p><p>More</p></div>", f"{LONG} More"),
+    (f"<div><ul><li class=share>Share<li>{LONG}</ul><p>More</div>", f"{LONG} More"),
+    (f"<table><thead class=header><tr><th>Ad<tbody><tr><td class=ad>Ad<td>{LONG}<tr><td>More</table>", f"{LONG} More"),
+    (f"<div><div><span class=ad>Ad</div><p>{LONG}</div>", LONG),
+    (f"<head><title>Title</title><p>{LONG}", LONG),
+    (f"<div><p>{LONG}<video><p>No video</p></video> More</p><ul><li>One<menu><li>Copy<li>Paste</menu></ul></div>", f"{LONG} More One"),
+    (f"<div><p class=ad>Ad <button>Buy</button> now<p>{LONG}</div>", LONG),
+])
+def test_dropped_elements_end_as_others_do(page, text):
+    assert main_text(page) == text
+
+
 def test_long_page_is_read_whole():
     words = [f"word{i}," for i in range(100_000)]
     assert main_text("<main><p>" + " ".join(words) + "</main>") == " ".join(words)
