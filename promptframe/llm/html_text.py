@@ -46,24 +46,39 @@ IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "t
 NOT_ARTICLE = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|"
     r"notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widgets?)(?:$|[\s_-])", re.I)
+# What readers wrote, which can be longer than the article.
+THREAD = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.I)
+# What such a word says about the page around it: has-sidebar, comments-open.
+STATE = re.compile(r"(?<![^_-])(?:has|no|with)[_-].*|^.*[_-](?:open|enabled)(?![^_-])", re.I)
 SEPARATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert"}
+# Characters from which text beside comments is taken for the article.
+LEAST_KEPT = 80
+
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "dropped", "points")
+    __slots__ = ("tag", "parent", "children", "dropped", "named", "worth", "points")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Element | str] = []
+        self.named: Element | None = parent and parent.named  # the innermost element around whose class or id names another part
+        self.worth: float | None = None
         self.points = 0.0
 
 
+def names_other_part(words: str) -> bool:
+    return bool(NOT_ARTICLE.search(words)) and any(NOT_ARTICLE.search(STATE.sub("", word)) for word in words.split())
+
+
 class Tree(HTMLParser):
-    """Builds the tree; ``paragraphs`` lists its text blocks in page order."""
+    """Builds the tree; ``paragraphs`` lists its text blocks, ``named`` the class and id of elements named as other parts, in page order."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("body", None)
         self.paragraphs: list[Element] = []
+        self.named: dict[Element, str] = {}
+        self.articles: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.at.tag == "head" and tag not in IN_HEAD:
@@ -77,15 +92,19 @@ class Tree(HTMLParser):
         elif tag in TABLE_PARTS:
             self._back_to(TABLE_PARTS[tag])
         named = dict(attrs)
-        words = f"{named.get('class') or ''} {named.get('id') or ''}"
-        dropped = tag in DROPPED or "hidden" in named or named.get("role") in SEPARATE_ROLES or NOT_ARTICLE.search(words)
-        element = Element(tag, self.at, self.at.dropped or bool(dropped))
+        element = Element(tag, self.at, self.at.dropped or tag in DROPPED or "hidden" in named or named.get("role") in SEPARATE_ROLES)
         self.at.children.append(element)
         if tag in VOID:
             return
         self.at = element
         if element.dropped:
             return
+        words = f"{named.get('class') or ''} {named.get('id') or ''}"
+        if tag in ("article", "main"):
+            self.articles.append(element)
+        elif names_other_part(words):
+            element.named = element
+            self.named[element] = words
         if tag in PARAGRAPHS:
             self.paragraphs.append(element)
 
@@ -142,12 +161,50 @@ def link_density(element: Element) -> float:
     return sum(map(len, blocks(element, only_links=True))) / max(1, sum(map(len, blocks(element))))
 
 
+def worth(paragraph: Element) -> float:
+    """A paragraph's own points."""
+    if paragraph.worth is None:
+        text = " ".join(blocks(paragraph))
+        paragraph.worth = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - link_density(paragraph)) if text else 0.0
+    return paragraph.worth
+
+
+def _article_elsewhere(tree: Tree, element: Element) -> bool:
+    """Whether the page has an article besides an element named as another part."""
+    around = set()
+    outer = element
+    while outer:
+        around.add(outer)
+        outer = outer.parent
+    return any(a not in around and not a.named and blocks(a) for a in tree.articles) or bool(THREAD.search(tree.named[element])) and any(
+        not p.named and sum(map(len, blocks(p))) >= LEAST_KEPT and link_density(p) < 0.3 for p in tree.paragraphs)
+
+
+def drop_named(tree: Tree) -> None:
+    """Drops the elements named as other parts, except one that holds most of the page's points and is its only article."""
+    if not tree.named:
+        return
+    held = dict.fromkeys(tree.named, 0.0)
+    for paragraph in tree.paragraphs:
+        if paragraph.named:
+            held[paragraph.named] += worth(paragraph)
+    for element in reversed(tree.named):
+        if element.parent.named:
+            held[element.parent.named] += held[element]
+    total = sum(map(worth, tree.paragraphs))
+    for element in tree.named:
+        outer = element.parent.named
+        element.dropped = bool(outer and outer.dropped) or held[element] <= total / 2 or _article_elsewhere(tree, element)
+        around = element.parent
+        while element.dropped and around:
+            around.worth, around = None, around.parent
+
+
 def score(tree: Tree) -> None:
     for paragraph in tree.paragraphs:
-        text = " ".join(blocks(paragraph))
-        if not text:
+        if paragraph.named and paragraph.named.dropped:
             continue
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - link_density(paragraph))
+        points = worth(paragraph)
         ancestor, share = paragraph.parent, 1.0
         for level in range(1, 6):
             if ancestor is None:
@@ -160,6 +217,7 @@ def main_text(html: str) -> str:
     tree = Tree()
     tree.feed(html)
     tree.close()
+    drop_named(tree)
     score(tree)
     best, waiting = tree.root, [tree.root]
     semantic = []

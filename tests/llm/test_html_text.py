@@ -35,6 +35,19 @@ def test_dropped_elements_end_as_others_do(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("page", [
+    f"<div class='site has-sidebar'><p>{LONG}</div>", f"<main class='content no-sidebar'><p>{LONG}</main>",
+    f"<article class='post comments-open'><p>{LONG}</article>", f"<article class='widget'><p>{LONG}</article>",
+    f"<div class='sidebar-layout'><div class=widget><p>{LONG}</div></div><div>Short.</div>",
+    f"<div class='site has-sidebar'><p>{LONG}</p><div class=sidebar><p>One</div></div>",
+    f"<article><div class='text share'><p>{LONG}</div></article>",
+    f"<div><p>{LONG}</div><div id=comments>{'<p>Nice, nice, nice' * 9}</div>",
+    f"<div class=ad><p>{'Buy, ' * 30}</div><article><p>{LONG}</article>",
+])
+def test_class_words_never_drop_the_article(page):
+    assert main_text(page) == LONG
+
+
 def test_long_page_is_read_whole():
     words = [f"word{i}," for i in range(100_000)]
     assert main_text("<main><p>" + " ".join(words) + "</main>") == " ".join(words)
