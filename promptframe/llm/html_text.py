@@ -4,8 +4,9 @@ Parts that never belong to an article (scripts, forms, menus, page headers and
 footers, sidebars, notices, adverts, comments, by element or by words in their
 class or id) are marked in the tree and not read. Every paragraph then earns
 points for its length and commas, fewer the more of it is links, and passes them
-to its ancestors, less with every level. The container with most points is the article, together with
-siblings that score well; one inside an ``article`` or
+to its ancestors, less with every level; text directly in a container counts as
+a paragraph. The container with most points is the article, together with
+siblings that score well or hold text of some length; one inside an ``article`` or
 ``main`` element stands for that whole element.
 
 Malformed pages are read as browsers do in the common cases: end tags that may be
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,6 +36,8 @@ DROPPED = set("nav header footer aside form menu dialog".split()) | ENCLOSED
 UNSEEN = {"script", "style", "noscript", "template"}
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 PARAGRAPHS = {"p", "pre", "td", "blockquote", "li", "dd"}
+# Text directly in these is a paragraph without a tag.
+CONTAINERS = {"article", "body", "center", "details", "div", "main", "section"}
 # A start tag of these ends an open paragraph.
 ENDS_PARAGRAPH = set("address article blockquote center dd details div dl dt fieldset figure h1 h2 h3 h4 h5 h6 hr li main ol p pre section table ul".split()) | DROPPED - ENCLOSED
 CELLS = {"td", "th", "caption"}
@@ -51,17 +55,18 @@ THREAD = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.
 # What such a word says about the page around it: has-sidebar, comments-open.
 STATE = re.compile(r"(?<![^_-])(?:has|no|with)[_-].*|^.*[_-](?:open|enabled)(?![^_-])", re.I)
 SEPARATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert"}
-# Characters from which text beside comments is taken for the article.
-LEAST_KEPT = 80
+# Characters from which text without a tag earns points, and from which a sibling's text is kept.
+LEAST_SCORED, LEAST_KEPT = 25, 80
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "dropped", "named", "worth", "points")
+    __slots__ = ("tag", "parent", "children", "dropped", "named", "holds_blocks", "worth", "points")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Element | str] = []
         self.named: Element | None = parent and parent.named  # the innermost element around whose class or id names another part
+        self.holds_blocks = False
         self.worth: float | None = None
         self.points = 0.0
 
@@ -77,6 +82,7 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("body", None)
         self.paragraphs: list[Element] = []
+        self.containers = [self.root]
         self.named: dict[Element, str] = {}
         self.articles: list[Element] = []
 
@@ -94,6 +100,12 @@ class Tree(HTMLParser):
         named = dict(attrs)
         element = Element(tag, self.at, self.at.dropped or tag in DROPPED or "hidden" in named or named.get("role") in SEPARATE_ROLES)
         self.at.children.append(element)
+        if tag not in INLINE and tag not in VOID:
+            around = self.at
+            while around.tag in INLINE and not around.holds_blocks:
+                around.holds_blocks = True
+                self.containers.append(around)
+                around = around.parent
         if tag in VOID:
             return
         self.at = element
@@ -107,6 +119,8 @@ class Tree(HTMLParser):
             self.named[element] = words
         if tag in PARAGRAPHS:
             self.paragraphs.append(element)
+        elif tag in CONTAINERS:
+            self.containers.append(element)
 
     _paragraph_limits = {"td", "th", "caption", "table", "article", "section", "div", "li"} | ENCLOSED
     _item_limits = ENDS_PARAGRAPH - {"address", "div", "p"} | CELLS | ENCLOSED
@@ -137,6 +151,22 @@ class Tree(HTMLParser):
         if not self.at.dropped:
             self.at.children.append(data)
 
+    def close(self) -> None:
+        """Ends the page and puts text without a tag of its own into paragraphs."""
+        super().close()
+        for container in self.containers:
+            if container.dropped:
+                continue
+            children, container.children = container.children, []
+            for loose, run in groupby(children, lambda c: isinstance(c, str) or c.tag == "br" or c.tag in UNSEEN or c.tag in INLINE and not c.holds_blocks):
+                run = list(run)
+                if loose and any(not isinstance(c, str) or not c.isspace() for c in run):
+                    paragraph = Element("", container)
+                    paragraph.children = run
+                    self.paragraphs.append(paragraph)
+                    run = [paragraph]
+                container.children += run
+
 
 def blocks(element: Element, only_links: bool = False) -> list[str]:
     """Texts between block boundaries below ``element``, white space collapsed; of links alone if asked for."""
@@ -165,7 +195,8 @@ def worth(paragraph: Element) -> float:
     """A paragraph's own points."""
     if paragraph.worth is None:
         text = " ".join(blocks(paragraph))
-        paragraph.worth = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - link_density(paragraph)) if text else 0.0
+        scored = len(text) >= (1 if paragraph.tag else LEAST_SCORED)
+        paragraph.worth = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - link_density(paragraph)) if scored else 0.0
     return paragraph.worth
 
 
@@ -213,6 +244,14 @@ def score(tree: Tree) -> None:
             ancestor, share = ancestor.parent, 1 / (2 * level)
 
 
+def _belongs(sibling: Element, best: Element) -> bool:
+    """Whether an element beside the best one is part of the article."""
+    if sibling.points >= 0.2 * best.points > 0:
+        return True
+    long = sum(map(len, blocks(sibling))) >= LEAST_KEPT
+    return (long or sibling.tag in {"", "p", "h1", "h2", "h3", "pre", "blockquote"}) and link_density(sibling) < 0.3
+
+
 def main_text(html: str) -> str:
     tree = Tree()
     tree.feed(html)
@@ -234,13 +273,15 @@ def main_text(html: str) -> str:
             around = around.parent
         best = around or max(semantic, key=lambda e: (e.points, sum(map(len, blocks(e)))))
         return " ".join(blocks(best))
+    # An element that alone fills its parent has its siblings further up.
+    while best.parent and not any(c is not best and (c.strip() if isinstance(c, str) else blocks(c)) for c in best.parent.children):
+        best.parent.points = max(best.points, best.parent.points)
+        best = best.parent
     if not best.parent:
         return " ".join(blocks(best))
     kept = []
     for sibling in best.parent.children:
-        if sibling is best or isinstance(sibling, Element) and (
-                sibling.points >= 0.2 * best.points > 0
-                or sibling.tag in {"p", "h1", "h2", "h3", "pre", "blockquote"} and link_density(sibling) < 0.3):
+        if sibling is best or isinstance(sibling, Element) and _belongs(sibling, best):
             kept += blocks(sibling)
     return " ".join(kept)
 

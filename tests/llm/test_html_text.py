@@ -48,6 +48,16 @@ def test_class_words_never_drop_the_article(page):
     assert main_text(page) == LONG
 
 
+@pytest.mark.parametrize("page, text", [
+    (f"<div>{LONG}<br><br>{LONG}</div><div><p>Short line.</p></div>", f"{LONG} {LONG} Short line."),
+    (f"<div><section>{f'<p>{LONG}, {LONG}' * 30}</section><section><p>{LONG}</section></div>", f"{f'{LONG}, {LONG} ' * 30}{LONG}"),
+    (f"<div><div><div>{f'<p>{LONG}, {LONG}' * 30}</div></div><div><div>{LONG}</div></div></div>", f"{f'{LONG}, {LONG} ' * 30}{LONG}"),
+    (f"<div>{LONG}<div><p>One, two, three, four, five</p></div>{LONG}</div>", f"{LONG} One, two, three, four, five {LONG}"),
+])
+def test_long_siblings_are_kept(page, text):
+    assert main_text(page) == text
+
+
 def test_long_page_is_read_whole():
     words = [f"word{i}," for i in range(100_000)]
     assert main_text("<main><p>" + " ".join(words) + "</main>") == " ".join(words)
