@@ -5,9 +5,9 @@ footers, sidebars, notices, adverts, comments, by element or by words in their
 class or id) are marked in the tree and not read. Every paragraph then earns
 points for its length and commas, fewer the more of it is links, and passes them
 to its ancestors, less with every level; text directly in a container counts as
-a paragraph. The container with most points is the article, together with
-siblings that score well or hold text of some length; one inside an ``article`` or
-``main`` element stands for that whole element.
+a paragraph. The container with most points is the article, or the ``article`` or
+``main`` element around it, together with siblings that score well or hold text
+of some length.
 
 Malformed pages are read as browsers do in the common cases: end tags that may be
 left out are implied, for marked parts too, and stray end tags are ignored.
@@ -259,20 +259,15 @@ def main_text(html: str) -> str:
     drop_named(tree)
     score(tree)
     best, waiting = tree.root, [tree.root]
-    semantic = []
     while waiting:
         element = waiting.pop()
         if element.points > best.points:
             best = element
-        if element.tag in ("article", "main"):
-            semantic.append(element)
         waiting += [c for c in element.children if isinstance(c, Element) and not c.dropped]
-    if semantic:
-        around = best
-        while around and around.tag not in ("article", "main"):
-            around = around.parent
-        best = around or max(semantic, key=lambda e: (e.points, sum(map(len, blocks(e)))))
-        return " ".join(blocks(best))
+    around = best
+    while around and around.tag not in ("article", "main"):
+        around = around.parent
+    best = around or best
     # An element that alone fills its parent has its siblings further up.
     while best.parent and not any(c is not best and (c.strip() if isinstance(c, str) else blocks(c)) for c in best.parent.children):
         best.parent.points = max(best.points, best.parent.points)

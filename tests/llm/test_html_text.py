@@ -58,6 +58,15 @@ def test_long_siblings_are_kept(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<nav>Home</nav><article><p>{0}, one</article><article><p>{0}</article><footer>End</footer>",
+    "<main><article><p>{0}, one</article><article><p>{0}</article></main>",
+    "<div><div><article><p>{0}, one</article></div><div><article><p>{0}</article></div></div>",
+])
+def test_sibling_articles_are_joined(page):
+    assert main_text(page.format(LONG)) == f"{LONG}, one {LONG}"
+
+
 def test_long_page_is_read_whole():
     words = [f"word{i}," for i in range(100_000)]
     assert main_text("<main><p>" + " ".join(words) + "</main>") == " ".join(words)
