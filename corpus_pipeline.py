@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Encodes the documents to token ids and returns digests of the ids and of the text decoded from them."""
-    return queries.bpe_digests(docs)
+    """Encodes the documents and returns their token ids, with digests of the ids and of the text decoded from them."""
+    return queries.encoded(docs)
 
 
 STAGES = [

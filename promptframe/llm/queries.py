@@ -94,14 +94,14 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 
 def document_bpe(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    return bpe_digests(_table(spark, base, "documents"), tokenizer)
+    return encoded(_table(spark, base, "documents"), tokenizer).drop("ids")
 
 
-def bpe_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every row of ``docs``."""
+def encoded(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """``doc_id, ids, n_tokens, ids_sha256, decoded_sha256`` of every row of ``docs``."""
     file = tokenizer or tokenizer_file("byte_bpe_50k.json")
-    encoded = bpe.with_ids(docs.select("doc_id", "text"), file).drop("text")
-    return bpe.with_text(encoded, file).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    with_ids = bpe.with_ids(docs.select("doc_id", "text"), file).drop("text")
+    return bpe.with_text(with_ids, file).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

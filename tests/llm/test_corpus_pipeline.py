@@ -1,4 +1,5 @@
 import corpus_pipeline
+from promptframe.llm import bpe, queries
 
 
 def test_every_stage_takes_effect(spark, scratch):
@@ -17,4 +18,7 @@ def test_every_stage_takes_effect(spark, scratch):
             assert now.count() == kept[n]
         now.write.parquet(f"{scratch}/{n}")
         now = spark.read.parquet(f"{scratch}/{n}")
-    assert corpus_pipeline.run(spark, scratch).count() == now.count() > 40
+    tokens = corpus_pipeline.run(spark, scratch)
+    assert tokens.count() == now.count() > 40
+    decoded = bpe.with_text(tokens.select("doc_id", "ids"), queries.tokenizer_file("byte_bpe_50k.json"))
+    assert sorted(decoded.select("doc_id", "text").collect()) == sorted(now.select("doc_id", "text").collect())
