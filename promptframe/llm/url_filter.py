@@ -6,10 +6,13 @@ by the template of their path, learnt from the URLs that have a verdict:
 
 1. Variable segments become wildcards: runs of digits and long hexadecimal
    strings at once, and segments that are rare among very many siblings.
-2. Branches of a node whose share of good URLs does not differ significantly
-   from that of their siblings are merged, so that sparse branches pool evidence.
+2. Labelled branches of a node whose share of good URLs does not differ
+   significantly from that of their siblings are merged, so that sparse branches
+   pool evidence. Branches without labels stay apart.
 3. A template is rejected when its purity, the share of good URLs smoothed
-   towards the host's and the whole table's share, is below a threshold.
+   towards a prior, is below a threshold. The prior is the mean share of the
+   labelled branches beside it and of one more that is all good. Every branch
+   counts once there, so that a single bad one, however large, rejects no other.
 
 All statistics are kept per (host, path shape), which map-side aggregation makes
 small before anything is shuffled. Null or malformed URLs have an empty host and
@@ -72,29 +75,30 @@ def path_templates(urls: DataFrame, depth: int = 4, branches: int = 50, z: float
     counts = [F.sum("n").alias("n"), F.sum("good").alias("good"), F.sum("bad").alias("bad")]
     shapes = materialize(urls.groupBy("host", "shape").agg(
         F.count("*").alias("n"), F.count_if(F.col("good")).alias("good"), F.count_if(~F.col("good")).alias("bad"),
-    ).withColumn("template", F.lit("")))
-    levels, good, bad = shapes.agg(F.max(F.size("shape")), F.sum("good"), F.sum("bad")).first()
+    ).withColumns({"template": F.lit(""), "prior": F.lit(1.0)}))
+    levels = shapes.agg(F.max(F.size("shape"))).first()[0]
     for level in range(1, min(depth, levels or 0) + 1):
         at = shapes.withColumn("segment", F.try_element_at("shape", F.lit(level))).where("segment is not null")
         nodes = at.groupBy("host", "template", "segment").agg(*counts)
         parents = nodes.groupBy("host", "template").agg(
             F.count("*").alias("branches"), F.sum("n").alias("all_n"), F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
         rare = (F.col("branches") > branches) & (F.col("n") * branches < F.col("all_n"))
-        named = nodes.join(parents, ["host", "template"]).select(
-            "host", "template", "segment",
-            F.when(rare, F.lit("*"))
-            .when(_differs("good", "bad", "all_good", "all_bad", z) | F.col("segment").contains("*"), F.col("segment"))
-            .otherwise(F.lit(MERGED)).alias("name"))
+        unlabelled = F.col("good") + F.col("bad") == 0
+        apart = unlabelled | _differs("good", "bad", "all_good", "all_bad", z) | F.col("segment").contains("*")
+        rated = nodes.join(parents, ["host", "template"]).withColumn("branch", F.when(rare, F.lit("*")).otherwise(F.col("segment")))
+        priors = rated.groupBy("host", "template", "branch").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).where(~unlabelled) \
+            .groupBy("host", "template").agg(((1 + F.sum(F.col("good") / (F.col("good") + F.col("bad")))) / (1 + F.count("*"))).alias("beside"))
+        named = rated.join(priors, ["host", "template"], "left").select(
+            "host", "template", "segment", "beside",
+            F.when(rare, F.lit("*")).when(apart, F.col("segment")).otherwise(F.lit(MERGED)).alias("name"))
         shapes = materialize(
             shapes.withColumn("segment", F.try_element_at("shape", F.lit(level)))
             .join(named, ["host", "template", "segment"], "left")
-            .withColumn("template", F.concat("template", F.coalesce(F.concat(F.lit("/"), "name"), F.lit(""))))
-            .drop("segment", "name"))
-    overall = ((good or 0) + 1) / ((good or 0) + (bad or 0) + 1)
-    smoothed = lambda g, b, prior: (F.col(g) + smoothing * prior) / (F.col(g) + F.col(b) + smoothing)
-    hosts = shapes.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("bad").alias("host_bad"))
-    purity = shapes.groupBy("host", "template").agg(*counts).join(hosts, "host").select(
-        "host", "template", smoothed("good", "bad", smoothed("host_good", "host_bad", F.lit(float(overall)))).alias("purity"))
+            .withColumns({"template": F.concat("template", F.coalesce(F.concat(F.lit("/"), "name"), F.lit(""))),
+                          "prior": F.coalesce("beside", "prior")})
+            .drop("segment", "name", "beside"))
+    purity = shapes.groupBy("host", "template").agg(*counts, F.min("prior").alias("prior")).select(
+        "host", "template", ((F.col("good") + smoothing * F.col("prior")) / (F.col("good") + F.col("bad") + smoothing)).alias("purity"))
     return shapes.select("host", "shape", "template").join(purity, ["host", "template"])
 
 

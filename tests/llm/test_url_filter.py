@@ -36,6 +36,16 @@ def test_many_rare_segments_become_one_wildcard(spark):
     assert {v for *_, v in found[600:]} == {"allow"}
 
 
+def test_one_bad_branch_rejects_no_unlabelled_one(spark):
+    rules = [("block", "com", "/de/"), ("block", "com", "/en/old/"), ("allow", "com", "/fr/")]
+    urls = [f"http://{host}.com/de/{'x/' * (i % 3)}{i}" for host in "abc" for i in range(60)]
+    urls += ["http://a.com/en/5", "http://b.com/about", "http://c.com/", "http://a.com/en/new/5", "http://d.com/en/1", "http://d.com/fr/1"]
+    urls += [f"http://d.com/en/old/{i}" for i in range(60)]
+    found = _judged(spark, urls, rules)
+    assert {v for *_, v in found[:180]} == {"block"}
+    assert {v for *_, v in found[180:186]} == {"allow"}
+
+
 def test_without_labels_or_rows(spark):
     assert _judged(spark, ["http://a.b/c"], []) == [("a.b", "/c", None, "allow")]
     assert _judged(spark, []) == []
