@@ -3,7 +3,9 @@
 A crawler that already holds a page may get the answer "304 Not Modified" and
 store a revisit without a body. Each revisit is matched with the latest earlier
 full response of the same canonical URL. Where the validators agree, it is served by
-that response, with the headers that a 304 may renew replaced.
+that response, with the headers that a 304 may renew replaced. Only complete
+successful responses (status 200) serve revisits; redirects, errors and partial
+responses stand for themselves alone.
 
 The as-of join has two levels: the latest full response of every URL and day is
 carried to the later days that have captures, and within a day a window looks
@@ -62,10 +64,11 @@ def resolve_revisits(captures: DataFrame, key: str = "record_id", url: str = "ur
     """
     own = F.struct(F.col(key).alias("id"), header_map(F.col(headers)).alias("headers"), F.col(digest).alias("digest"))
     rows = packed(captures, own.alias("own"), canonical_url(F.col(url)).alias("canonical_url"),
-                  F.unix_micros(F.col(time).cast("timestamp")).alias("at"), F.coalesce(F.col(status) != 304, F.lit(True)).alias("full")) \
+                  F.unix_micros(F.col(time).cast("timestamp")).alias("at"), F.coalesce(F.col(status) != 304, F.lit(True)).alias("full"),
+                  F.coalesce(F.col(status) == 200, F.lit(False)).alias("serves")) \
         .withColumn("day", F.floor(F.col("at") / 86_400_000_000))
     dated = F.col("canonical_url").isNotNull() & F.col("at").isNotNull()
-    latest = lambda: F.max_by(F.when(F.col("full"), F.col("own")), F.when(F.col("full"), F.struct("at", "own.id")))
+    latest = lambda: F.max_by(F.when(F.col("serves"), F.col("own")), F.when(F.col("serves"), F.struct("at", "own.id")))
     days = rows.where(dated).groupBy("canonical_url", "day").agg(latest().alias("of_day"))
     earlier_days = Window.partitionBy("canonical_url").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried = days.select("canonical_url", "day", F.last("of_day", ignorenulls=True).over(earlier_days).alias("carried"))

@@ -42,6 +42,18 @@ def test_validators_and_headers(spark):
     assert found["b"].headers == {"etag": "W/1", "content-type": "text", "age": "5", "cache-control": "max"}
 
 
+def test_only_successful_responses_serve_revisits(spark):
+    found = _resolved(spark, [
+        ("a", "http://x/p", _time(1), 200, {"ETag": "1"}, "d"), ("b", "http://x/p", _time(2), 503, {}, "e"),
+        ("c", "http://x/p", _time(3), 304, {"ETag": "1"}, None), ("d", "http://x/p", _time(30), 404, {"ETag": "2"}, "f"),
+        ("e", "http://x/p", _time(60), 304, {"ETag": "1"}, None), ("f", "http://x/q", _time(1), 301, {"ETag": "1"}, "d"),
+        ("g", "http://x/q", _time(2), 304, {"ETag": "1"}, None),
+    ])
+    assert {k: (r.outcome, r.served_by) for k, r in found.items()} == {
+        "a": ("full", "a"), "b": ("full", "b"), "c": ("resolved", "a"), "d": ("full", "d"), "e": ("resolved", "a"),
+        "f": ("full", "f"), "g": ("unmatched", None)}
+
+
 def test_latest_earlier_response(spark):
     r = random.Random(2)
     rows = [(str(i), f"http://x/{r.randrange(3)}", _time(r.randrange(200)), r.choice([200, 304, 304]), {}, "d") for i in range(300)]
