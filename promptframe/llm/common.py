@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +30,14 @@ def packed(rows: DataFrame, *columns: Column) -> DataFrame:
 def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
     """The caller's own columns again, in their order."""
     return rows.select(*[F.col("row").getField(c).alias(c) for c in columns])
+
+
+def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose texts have ``most_bytes`` together, or that are one row; none if it has no rows."""
+    ends = np.cumsum(pc.binary_length(batch.column(text)).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+        yield batch.slice(start, end - start)
+        start = end

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptframe.llm import bpe, chat_format, exact_dedup, html_text, mixing, quality, simhash, token_files, url_filter
+from promptframe.llm import bpe, chat_format, exact_dedup, fill_middle, html_text, mixing, packing, quality, simhash, token_files, url_filter
 from promptframe.session import checkpoint_root
 
 URL_RULES = [
@@ -105,3 +105,17 @@ def encoded(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_fill_middle(spark: SparkSession, base: str) -> DataFrame:
+    """How every document was rearranged for fill-in-the-middle training, with digests of the new text and of the text rebuilt from it."""
+    docs = fill_middle.with_middle_last(_table(spark, base, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars", F.sha2("fim.text", 256).alias("output_sha256"),
+        F.sha2(fill_middle.original_text(F.col("fim.text"), F.col("fim.form")), 256).alias("restored_sha256"))
+
+
+def document_packing(spark: SparkSession, base: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = packing.pack(_table(spark, base, "documents"), tokenizer or tokenizer_file("byte_bpe_50k.json"), end_id)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -75,7 +75,7 @@ def _linked(prints: np.ndarray, tiles: np.ndarray, radius: int) -> np.ndarray:
         same = tiles[shift:] == tiles[:-shift]
         if not same.any():
             break
-        near = np.flatnonzero(same & (np.bitwise_count(prints[shift:] ^ prints[:-shift]) <= radius))
+        near = np.flatnonzero(same & (np.bitwise_count((prints[shift:] ^ prints[:-shift]).view(np.uint64)) <= radius))
         a, b = first[near], first[near + shift]
         while len(a) and (a != b).any():
             np.minimum.at(first, np.maximum(a, b), np.minimum(a, b))
