@@ -25,8 +25,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from promptframe.llm.common import whole_text
+from promptframe.llm.common import grouped, parts, whole_text
 from promptframe.llm.pieces import PieceEncoder, id_lists
 from promptframe.session import ship_package
 
@@ -177,12 +178,17 @@ def with_ids(docs: DataFrame, tokenizer_file: str, text: str = "text", into: str
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return id_lists(_loaded(spec.value).encoder.texts(t.as_py() for t in texts))
+        encoder = _loaded(spec.value).encoder
+        return pa.concat_arrays([id_lists([]), *(id_lists(encoder.texts(t.as_py() for t in part)) for part in parts(texts))])
 
     # Marked as if it could give other ids each time: otherwise a later use of the ids would encode the text again.
     return docs.withColumn(into, encode.asNondeterministic()(whole_text(F.col(text))))
 
 
+def _texts(bpe: ByteBpe, lists: pa.Array) -> pa.Array:
+    return pa.array((bpe.decode(own.values.to_numpy(zero_copy_only=False).tolist() if own.is_valid else []) for own in lists), pa.string())
+
+
 def with_text(docs: DataFrame, tokenizer_file: str, ids: str = "ids", into: str = "text") -> DataFrame:
     """``docs`` with the text that its ids stand for; a column named ``into`` is replaced."""
     ship_package(docs.sparkSession)
@@ -190,7 +196,26 @@ def with_text(docs: DataFrame, tokenizer_file: str, ids: str = "ids", into: str
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        bpe = _loaded(spec.value)
-        return pa.array((bpe.decode(own.values.to_numpy(zero_copy_only=False).tolist() if own.is_valid else []) for own in lists), pa.string())
+        return _texts(_loaded(spec.value), lists)
 
     return docs.withColumn(into, decode(F.col(ids)))
+
+
+def with_ids_and_text(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``docs`` with the ids of every whole text and the text that they decode to, which replace columns of these names.
+
+    The same as ``with_ids`` and ``with_text``, with one Python worker for both and results passed on in small batches.
+    """
+    ship_package(docs.sparkSession)
+    spec = docs.sparkSession.sparkContext.broadcast(_read(tokenizer_file))
+    kept = [c for c in docs.columns if c not in (ids, decoded)]
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), whole_text(F.col(text)))
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _loaded(spec.value)
+        for own, texts in grouped(batches):
+            found = id_lists(bpe.encoder.texts(t.as_py() for t in texts))
+            yield pa.RecordBatch.from_arrays([own, found, _texts(bpe, found)], ["row", "ids", "decoded"])
+
+    schema = T.StructType([rows.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+    return rows.mapInArrow(both, schema).select(*[F.col("row").getField(c).alias(c) for c in kept], F.col("ids").alias(ids), F.col("decoded").alias(decoded))

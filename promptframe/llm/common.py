@@ -32,12 +32,21 @@ def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.select(*[F.col("row").getField(c).alias(c) for c in columns])
 
 
-def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch whose texts have ``most_bytes`` together, or that are one row; none if it has no rows."""
-    ends = np.cumsum(pc.binary_length(batch.column(text)).to_numpy(zero_copy_only=False))
+def parts(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[pa.Array]:
+    """Parts of a column of texts with ``most_bytes`` together, or of one text; none if it is empty."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(ends):
         before = ends[start - 1] if start else 0
         end = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
-        yield batch.slice(start, end - start)
+        yield texts.slice(start, end - start)
         start = end
+
+
+def grouped(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The first column and the texts of the second, in the parts that ``parts`` makes of each batch."""
+    for batch in batches:
+        done = 0
+        for part in parts(batch.column(1), most_bytes):
+            yield batch.column(0).slice(done, len(part)), part
+            done += len(part)

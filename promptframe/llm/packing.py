@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptframe.llm.bpe import PIECE, byte_characters
-from promptframe.llm.common import slices, whole_text
+from promptframe.llm.common import grouped, whole_text
 from promptframe.session import ship_package
 
 OPEN_SEQUENCES = 8192
@@ -104,9 +104,9 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 1024
         bpe = encoding(spec.value)
         sequences = OpenSequences(capacity, open_sequences)
         first = TaskContext.get().partitionId() << 40
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for keys, texts in grouped(batches):
             owners, rows = [], []
-            for owner, own in enumerate(batch.column("text")):
+            for owner, own in enumerate(texts):
                 ids = bpe.encode_to_numpy(own.as_py(), allowed_special="all").astype("<u4", copy=False).tobytes() + end
                 edges = cuts(len(ids) // 4, capacity)
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
@@ -116,7 +116,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 1024
                 number, row[5] = sequences.place(row[2])
                 row[4] = first + number
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
-            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(owners)), *columns], ["key", *names])
+            yield pa.RecordBatch.from_arrays([keys.take(pa.array(owners)), *columns], ["key", *names])
 
     key_type = docs.select(F.col(key)).schema[0].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), whole_text(F.col(text)).alias("text"))

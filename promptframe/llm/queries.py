@@ -99,12 +99,11 @@ def document_bpe(spark: SparkSession, base: str, tokenizer: str | None = None) -
 
 def encoded(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``doc_id, ids, n_tokens, ids_sha256, decoded_sha256`` of every row of ``docs``."""
-    file = tokenizer or tokenizer_file("byte_bpe_50k.json")
-    with_ids = bpe.with_ids(docs.select("doc_id", "text"), file).drop("text")
-    return bpe.with_text(with_ids, file).select(
+    done = bpe.with_ids_and_text(docs.select("doc_id", "text"), tokenizer or tokenizer_file("byte_bpe_50k.json"))
+    return done.select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_fill_middle(spark: SparkSession, base: str) -> DataFrame:

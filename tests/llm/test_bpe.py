@@ -37,3 +37,15 @@ def test_columns(spark):
     assert [(r.ids, r.again) for r in decoded] == [(LIBRARY.encode("One two").ids, "One two"), ([], ""), ([], "")]
     odd = spark.createDataFrame([([99999999, 64],), (None,), ([162],)], "ids array<int>")
     assert [r.text for r in bpe.with_text(odd, FILE).collect()] == ["a", "", "�"]
+
+
+def test_ids_and_text_in_one_pass(spark):
+    texts = ["One two", None, "", "<|endoftext|>", "wé né " * 900_000, "last"]
+    docs = spark.createDataFrame([(i, t, i / 2, "x") for i, t in enumerate(texts)], "doc_id int, text string, row double, ids string")
+    both = bpe.with_ids_and_text(docs, FILE)
+    assert both.columns == ["doc_id", "text", "row", "ids", "decoded"]
+    rows = sorted(both.collect())
+    assert [(r.doc_id, r.text, r.row, r.decoded) for r in rows] == [(i, t, i / 2, t or "") for i, t in enumerate(texts)]
+    plain = sorted(bpe.with_ids(docs, FILE).select("doc_id", "ids").collect())
+    assert [(r.doc_id, r.ids) for r in rows] == [tuple(r) for r in plain]
+    assert bpe.with_ids_and_text(docs.limit(0), FILE).count() == 0
