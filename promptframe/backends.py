@@ -7,7 +7,8 @@ One that takes whole requests has ``complete(request) -> str`` as well, where
 picklable objects: Spark ships one copy to each task, and a backend that holds a
 network client should create it lazily on first use. Errors raised by a backend
 are caught per row, retried a bounded number of times and reported in an
-``error`` column.
+``error`` column. A task makes ``calls_at_once`` calls in parallel threads, eight
+unless the backend says otherwise.
 
 The deterministic offline backends below need no network. They let whole
 pipelines run end to end (data flow, prompts, call counts and state), and their
@@ -21,6 +22,9 @@ import hashlib
 import json
 import re
 
+# Calls that a task makes at once, for backends that do not say.
+CALLS_AT_ONCE = 8
+
 _TOKEN_RE = re.compile(r"[^ \t\r\n]+")
 
 
@@ -46,14 +50,20 @@ class ModelCallError(RuntimeError):
     """A model call failed for one input."""
 
 
-class FingerprintChat:
+class Offline:
+    """Replies are computed here, so that calling from several threads gains nothing."""
+
+    calls_at_once = 1
+
+
+class FingerprintChat(Offline):
     """Replies with the MD5 of the prompt: any wrong byte upstream changes the reply."""
 
     def generate(self, prompt: str, max_tokens: int | None = None, temperature: float | None = None) -> str:
         return md5_hex(prompt)
 
 
-class EchoChat:
+class EchoChat(Offline):
     """Replies with the prompt's first ``max_tokens`` tokens, joined by spaces."""
 
     def __init__(self, default_max_tokens: int = 128):
@@ -64,7 +74,7 @@ class EchoChat:
         return " ".join(_TOKEN_RE.findall(prompt)[:n])
 
 
-class ChoiceChat:
+class ChoiceChat(Offline):
     """Replies with one of fixed answers, picked by ``h(prompt) % len(choices)``."""
 
     def __init__(self, choices: tuple[str, ...] = ("yes", "no")):
@@ -74,7 +84,7 @@ class ChoiceChat:
         return self.choices[h(prompt) % len(self.choices)]
 
 
-class RouterChat:
+class RouterChat(Offline):
     """Router decisions as fenced JSON, chosen by ``h(prompt) % 7``.
 
     Values 0 to 3 pick a route name, 4 is ``DEFAULT``, 5 an unknown name and 6 a
@@ -98,7 +108,7 @@ class RouterChat:
         return f"```json\n{body}\n```"
 
 
-class ExtractorChat:
+class ExtractorChat(Offline):
     """Extraction replies as fenced JSON derived from ``h(prompt)``; malformed when ``h % 10 == 0``."""
 
     def generate(self, prompt: str, max_tokens: int | None = None, temperature: float | None = None) -> str:
@@ -113,7 +123,7 @@ class ExtractorChat:
         return f"```json\n{body}\n```"
 
 
-class FieldsChat:
+class FieldsChat(Offline):
     """Replies with a JSON object for a field list ``(name, kind, ...)``, its values derived from ``h(prompt)``."""
 
     def __init__(self, fields: tuple):
@@ -125,7 +135,7 @@ class FieldsChat:
         return json.dumps({name: values.get(kind, [f"item {v % 7}"] * (v % 3)) for name, kind, *_ in self.fields})
 
 
-class FlakyChat:
+class FlakyChat(Offline):
     """Like ``FingerprintChat`` but fails on prompts that contain ``marker``."""
 
     def __init__(self, marker: str = "FAIL"):
@@ -137,7 +147,7 @@ class FlakyChat:
         return md5_hex(prompt)
 
 
-class HashedEmbedder:
+class HashedEmbedder(Offline):
     """Bag-of-tokens vectors: each token adds 1 at position ``h(token) % dim``.
 
     Dot products are exact integers, so lexical search results can be checked.

@@ -5,8 +5,10 @@ Each call site becomes one iterator pandas UDF returning ``struct<text, error>``
 optimizer neither duplicates it nor pushes filters through it; filter the input
 before calling a model. Null inputs are passed through without a call. Failed
 calls are retried ``retries`` times and then reported in ``error`` on their row.
-Calls are at-least-once under task retries: materialise replies before reusing
-them in several actions.
+Every job that calls a model deals its rows to a few tasks per core first, and each
+task makes several calls at once. Calls are at-least-once under task retries:
+materialise replies before reusing them in several actions, or keep them with
+``operators.reply_store``.
 """
 
 from __future__ import annotations
@@ -16,10 +18,11 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from promptframe.backends import CALLS_AT_ONCE
 from promptframe.session import ship_package
 
 REPLY_TYPE = T.StructType([
@@ -32,16 +35,21 @@ VECTOR_TYPE = T.StructType([
 ])
 
 
-def spread_calls(df: DataFrame, calls_per_task: int = 64) -> DataFrame:
-    """Deals rows evenly to tasks before a model is called for each.
+TASKS_PER_CORE = 2
 
-    A small file is read as one partition, whose single task would make all calls
-    one after another. There are as many tasks as cores at least, and no more rows
-    in one than ``calls_per_task``. Counts ``df``, so pass table rows, not model output.
+
+def call_tasks(spark: SparkSession) -> int:
+    """How many tasks share the calls of a job: a few per core, however many rows there are."""
+    return TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def spread_calls(df: DataFrame) -> DataFrame:
+    """Deals rows evenly to a few tasks per core before a model is called for each.
+
+    Rows to call for are few bytes but slow: a small file is read as one partition, and
+    after a shuffle Spark merges small partitions. It leaves a stated number of them alone.
     """
-    n = df.count()
-    tasks = max(-(-n // calls_per_task), min(n, df.sparkSession.sparkContext.defaultParallelism), 1)
-    return df.repartition(tasks)
+    return df.repartition(call_tasks(df.sparkSession))
 
 
 def attempt(fn, arg, retries: int = 2):
@@ -55,6 +63,10 @@ def attempt(fn, arg, retries: int = 2):
     return None, last
 
 
+def _at_once(backend) -> int:
+    return getattr(backend, "calls_at_once", CALLS_AT_ONCE)
+
+
 def _map_calls(fn, values: list, retries: int, concurrency: int) -> list:
     def one(v):
         if v is None:
@@ -68,7 +80,7 @@ def _map_calls(fn, values: list, retries: int, concurrency: int) -> list:
 
 
 def chat_column(prompt: Column | str, backend, *, max_tokens: int | None = None,
-                temperature: float | None = None, retries: int = 2, concurrency: int = 1) -> Column:
+                temperature: float | None = None, retries: int = 2, concurrency: int | None = None) -> Column:
     """``struct<text, error>`` with one model call per non-null prompt."""
     ship_package()
 
@@ -81,7 +93,7 @@ def chat_column(prompt: Column | str, backend, *, max_tokens: int | None = None,
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for prompts in batches:
             values = [None if p is None or (isinstance(p, float) and pd.isna(p)) else p for p in prompts]
-            res = _map_calls(call, values, retries, concurrency)
+            res = _map_calls(call, values, retries, concurrency or _at_once(backend))
             yield pd.DataFrame({"text": [r[0] for r in res], "error": [r[1] for r in res]})
 
     udf = F.pandas_udf(run, REPLY_TYPE).asNondeterministic()
@@ -102,15 +114,15 @@ def complete(df: DataFrame, request: str, output: str, backend, *, error: str =
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for requests in batches:
-            res = _map_calls(call, [r if isinstance(r, str) else None for r in requests], retries, 1)
+            res = _map_calls(call, [r if isinstance(r, str) else None for r in requests], retries, _at_once(backend))
             yield pd.DataFrame({"text": [r[0] for r in res], "error": [r[1] for r in res]})
 
     udf = F.pandas_udf(run, REPLY_TYPE).asNondeterministic()
-    return df.withColumn("__reply", udf(F.col(request))).withColumns(
+    return spread_calls(df).withColumn("__reply", udf(F.col(request))).withColumns(
         {output: F.col("__reply.text"), error: F.col("__reply.error")}).drop("__reply")
 
 
-def embed_column(text: Column | str, backend, *, retries: int = 2, concurrency: int = 1) -> Column:
+def embed_column(text: Column | str, backend, *, retries: int = 2, concurrency: int | None = None) -> Column:
     """``struct<embedding array<float>, error>`` with one call per non-null text."""
     ship_package()
 
@@ -123,7 +135,7 @@ def embed_column(text: Column | str, backend, *, retries: int = 2, concurrency:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             values = [None if t is None or (isinstance(t, float) and pd.isna(t)) else t for t in texts]
-            res = _map_calls(call, values, retries, concurrency)
+            res = _map_calls(call, values, retries, concurrency or _at_once(backend))
             yield pd.DataFrame({"embedding": [r[0] for r in res], "error": [r[1] for r in res]})
 
     udf = F.pandas_udf(run, VECTOR_TYPE).asNondeterministic()
@@ -132,10 +144,10 @@ def embed_column(text: Column | str, backend, *, retries: int = 2, concurrency:
 
 def generate(df: DataFrame, prompt: Column | str, output: str, backend, *, error: str = "error",
              max_tokens: int | None = None, temperature: float | None = None,
-             retries: int = 2, concurrency: int = 1) -> DataFrame:
+             retries: int = 2, concurrency: int | None = None) -> DataFrame:
     """Add ``output`` (reply text) and ``error`` columns for a prompt column."""
     tmp = f"__{output}_reply"
-    out = df.withColumn(tmp, chat_column(prompt, backend, max_tokens=max_tokens, temperature=temperature,
+    out = spread_calls(df).withColumn(tmp, chat_column(prompt, backend, max_tokens=max_tokens, temperature=temperature,
                                          retries=retries, concurrency=concurrency))
     return (out.withColumn(output, F.col(f"{tmp}.text"))
                .withColumn(error, F.col(f"{tmp}.error"))
@@ -143,10 +155,10 @@ def generate(df: DataFrame, prompt: Column | str, output: str, backend, *, error
 
 
 def embed(df: DataFrame, text: Column | str, backend, *, output: str = "embedding", error: str = "error",
-          retries: int = 2, concurrency: int = 1) -> DataFrame:
+          retries: int = 2, concurrency: int | None = None) -> DataFrame:
     """Add ``output`` (vector) and ``error`` columns for a text column."""
     tmp = f"__{output}_vec"
-    out = df.withColumn(tmp, embed_column(text, backend, retries=retries, concurrency=concurrency))
+    out = spread_calls(df).withColumn(tmp, embed_column(text, backend, retries=retries, concurrency=concurrency))
     return (out.withColumn(output, F.col(f"{tmp}.embedding"))
                .withColumn(error, F.col(f"{tmp}.error"))
                .drop(tmp))

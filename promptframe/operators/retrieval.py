@@ -150,6 +150,31 @@ def exact_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
                    .select(query_key, F.col("rank").cast("int"), *keys, "score"))
 
 
+def top_k_within(index: DataFrame, queries: DataFrame, within: str, *, k: int = 4, index_keys: tuple[str, ...] = ("review_id", "chunk_no"),
+                 query_key: str = "query_id", part_rows: int = 16384) -> DataFrame:
+    """Top-k index rows per query among those with the same ``within`` value: ``query_key, rank, index_keys..., score``.
+
+    Scores and ties are those of ``exact_top_k``. A value with very many index rows is cut
+    into parts, as are its queries, so that no group grows with the data.
+    """
+    ship_package()
+    keys = list(index_keys)
+    idx = usable_vectors(index.select(*keys, within, "embedding"))
+    qs = usable_vectors(queries.select(query_key, within, "embedding"))
+    qs = qs.select(query_key, within, "dim", F.col("embedding").alias("q_embedding"), F.col("norm").alias("q_norm"))
+    parts = lambda df, name: df.groupBy(within).agg(F.ceil(F.count("*") / part_rows).cast("int").alias(name))
+    sizes = materialize(parts(idx, "ib_parts").join(parts(qs, "qb_parts"), within))
+    own = lambda n, *of: F.pmod(F.xxhash64(*of), F.col(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    idx = idx.join(sizes, within).withColumn("ib", own("ib_parts", *keys)).withColumn("qb", each("qb_parts"))
+    qs = qs.join(sizes, within).withColumn("qb", own("qb_parts", query_key)).withColumn("ib", each("ib_parts"))
+    types = {f.name: f.dataType for f in [*index.schema.fields, *queries.schema.fields]}
+    schema = T.StructType([*(T.StructField(c, types[c]) for c in (query_key, *keys)), T.StructField("score", T.DoubleType())])
+    partial = idx.groupBy(within, "dim", "ib", "qb").cogroup(qs.groupBy(within, "dim", "ib", "qb")).applyInPandas(_score_block(keys, query_key, k), schema)
+    w = Window.partitionBy(query_key).orderBy(F.desc("score"), *keys)
+    return partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(query_key, "rank", *keys, "score")
+
+
 def nearest_to(index: DataFrame, vector: list[float] | None, k: int = 4, keys: tuple[str, ...] = ("review_id", "chunk_no")) -> DataFrame:
     """Top-k index rows for one vector, which becomes a constant of the plan: a scan and a top-n."""
     norm = math.sqrt(sum(x * x for x in vector or []))

@@ -9,7 +9,7 @@ from promptframe.backends import ExtractorChat, FieldsChat, FingerprintChat, bac
 from promptframe.functions.replies import with_extraction
 from promptframe.functions.templates import render_sql, sql_literal, template
 from promptframe.operators.chains import Step, run_chain
-from promptframe.operators.inference import generate, spread_calls
+from promptframe.operators.inference import generate
 from promptframe.plans.reviews import CURRENT_REVIEWS_SQL
 from promptframe.session import job_dir, materialize
 from promptframe.sources.reviews import current_reviews
@@ -215,7 +215,7 @@ def review_fact_refresh(spark: SparkSession, base: str, chat=None) -> DataFrame:
         todo = todo.join(asked.filter(F.col("parse_error").isNull()), ["review_id", "revision"], "left_anti")
         asked = asked.filter(F.col("parse_error").isNull())
     columns = ["review_id", "revision", *FACTS, "reply"]
-    fresh = extract_facts(spread_calls(todo), "review", chat).select(*columns)
+    fresh = extract_facts(todo, "review", chat).select(*columns)
     asked = write_version(fresh if asked is None else asked.select(*columns).unionByName(fresh), f"{root}/replies", version + 1)
     merged = facts.unionByName(asked.select("review_id", F.lit(None).cast("long").alias("reply_id"), *FACTS))
     return write_version(merged.select("review_id", *FACTS, "reply_id"), f"{root}/facts", newest_version(spark, f"{root}/facts") + 1)
@@ -231,7 +231,7 @@ USE_FIELDS = (
 def declared_field_extraction(spark: SparkSession, base: str, chat=None, fields=USE_FIELDS) -> DataFrame:
     """Any list of declared fields (name, type, description) as typed columns from every current review."""
     chat = chat or FieldsChat(fields)
-    facts = extract_facts(spread_calls(_current(spark, base)), "review", chat, fields=fields).select(
+    facts = extract_facts(_current(spark, base), "review", chat, fields=fields).select(
         "review_id", *[name for name, *_ in fields], "parse_error", "reply")
     root = job_dir(spark, "declared_fields", table_path(base, "reviews"), repr(fields), backend_key(chat))
     facts.write.mode("overwrite").parquet(f"{root}/facts")

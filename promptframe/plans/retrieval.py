@@ -9,7 +9,7 @@ from promptframe.backends import EchoChat, FingerprintChat, HashedEmbedder, back
 from promptframe.functions.templates import template
 from promptframe.functions.text import is_blank
 from promptframe.operators.documents import chunk_documents, vector_norm
-from promptframe.operators.inference import complete, embed, generate, spread_calls
+from promptframe.operators.inference import complete, embed, generate
 from promptframe.operators.retrieval import approx_top_k, exact_top_k, latest_vectors, nearest_to
 from promptframe.plans.reviews import current_review_chunks
 from promptframe.session import job_dir, materialize
@@ -155,7 +155,7 @@ def review_index_build(spark: SparkSession, base: str, embedder=None) -> DataFra
 
 
 def embed_questions(questions: DataFrame, embedder) -> DataFrame:
-    q = spread_calls(questions.filter(~is_blank("query")).select("query_id", "query"))
+    q = questions.filter(~is_blank("query")).select("query_id", "query")
     return embed(q, "query", embedder)
 
 
@@ -244,7 +244,7 @@ def complete_generate(spark: SparkSession, base: str, chat=None, adapter=complet
     they are. The backend gets exactly those, as a hosted completion endpoint would.
     """
     chat = chat or FingerprintChat()
-    questions = spread_calls(read_table(spark, base, "questions"))
+    questions = read_table(spark, base, "questions")
     req = adapter(questions)
     body = F.to_json(F.struct(*[c for c in req.columns if c != "query_id"]))
     out = complete(req.select("query_id", body.alias("request")), "request", "completion", chat)
@@ -264,7 +264,7 @@ FROM questions q
 def chat_generate(spark: SparkSession, base: str, chat=None) -> DataFrame:
     """One chat reply per question, the query sent as stored as a single user message."""
     chat = chat or FingerprintChat()
-    q = spread_calls(read_table(spark, base, "questions").select("query_id", "query"))
+    q = read_table(spark, base, "questions").select("query_id", "query")
     return generate(q, "query", "reply", chat, temperature=0.1).select("query_id", "reply", "error")
 
 

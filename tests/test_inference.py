@@ -115,10 +115,16 @@ class RequestEcho:
         return " ".join(f"{k}={request[k]}" for k in sorted(request))
 
 
-def test_calls_are_spread_over_the_cores(spark):
+def test_calls_are_spread_over_the_cores(spark, data_root):
     from promptframe.operators.inference import spread_calls
-
-    one_file = spark.range(100).coalesce(1)
-    assert spread_calls(one_file).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread_calls(one_file, 10).rdd.getNumPartitions() == 10
-    assert sorted(r.id for r in spread_calls(one_file).collect()) == list(range(100))
+    from promptframe.plans import chains, extraction, memory
+
+    cores = spark.sparkContext.defaultParallelism
+    for rows in (100, 200_000):  # as many tasks for many rows as for few
+        assert spread_calls(spark.range(rows).coalesce(1)).rdd.getNumPartitions() == 2 * cores
+    assert sorted(r.id for r in spread_calls(spark.range(100).coalesce(1)).collect()) == list(range(100))
+    for job in (chains.company_name_chain, extraction.review_json_raw, memory.conversation_reply, memory.conversation_replay):
+        spark.conf.set("promptframe.run", "spread")
+        held = job(spark, f"{data_root}/sf0.01").groupBy(F.spark_partition_id().alias("task")).count().collect()
+        assert len(held) >= cores, job.__name__
+    spark.conf.unset("promptframe.run")
