@@ -11,6 +11,7 @@ Everything is a column expression: no Python runs per row.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import or_
 
@@ -28,7 +29,10 @@ def reply_body(reply: Column) -> Column:
 
 def field(v: Column, name: str) -> Column:
     """The field as VARIANT; SQL null when the key is absent (a JSON null stays a variant null)."""
-    return F.try_variant_get(v, f"$.{name}", "variant")
+    if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
+        return F.try_variant_get(v, f"$.{name}", "variant")
+    # Paths cannot hold every name, such as one with both kinds of quotes.
+    return F.try_element_at(F.try_variant_get(v, "$", "map<string,variant>"), F.lit(name))
 
 
 def vtype(x: Column) -> Column:

@@ -100,6 +100,11 @@ def chat_column(prompt: Column | str, backend, *, max_tokens: int | None = None,
     return udf(F.col(prompt) if isinstance(prompt, str) else prompt)
 
 
+def request_json(fields: list[str]) -> Column:
+    """A request for ``complete`` from columns that hold its fields, null ones too."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
 def complete(df: DataFrame, request: str, output: str, backend, *, error: str = "error", retries: int = 2) -> DataFrame:
     """Add ``output`` and ``error`` for a column of requests in JSON; a request's own output cap holds."""
     ship_package()

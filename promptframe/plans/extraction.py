@@ -232,7 +232,7 @@ def declared_field_extraction(spark: SparkSession, base: str, chat=None, fields=
     """Any list of declared fields (name, type, description) as typed columns from every current review."""
     chat = chat or FieldsChat(fields)
     facts = extract_facts(_current(spark, base), "review", chat, fields=fields).select(
-        "review_id", *[name for name, *_ in fields], "parse_error", "reply")
+        "review_id", *[F.col("`" + name.replace("`", "``") + "`") for name, *_ in fields], "parse_error", "reply")
     root = job_dir(spark, "declared_fields", table_path(base, "reviews"), repr(fields), backend_key(chat))
     facts.write.mode("overwrite").parquet(f"{root}/facts")
     out = spark.read.parquet(f"{root}/facts")

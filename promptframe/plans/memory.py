@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from promptframe.functions.templates import render_sql
 from promptframe.functions.text import count_tokens
 from promptframe.operators import memory as mem
 from promptframe.operators.folds import fold_by_key
-from promptframe.operators.inference import attempt, complete, generate
+from promptframe.operators.inference import attempt, complete, generate, request_json
 from promptframe.operators.memory_state import CONVERSATION_TEMPLATE, SUMMARY_TEMPLATE, ReplayMemory, SummaryBuffer
 from promptframe.session import job_dir, materialize
 from promptframe.sources.chat_log import message_log
@@ -409,12 +410,13 @@ def pending_turn_chat(spark: SparkSession, base: str, chat=None, adapter=pending
     """Answer every pending turn by sending its conversation to the model as a list of messages with roles.
 
     An ``adapter`` turns the log into ``conv_id, turn`` and the fields of a request, which the model gets as they are.
+    There is no call where all of these are null.
     """
     chat = chat or MessageChat()
     requests = materialize(adapter(chat_log(spark, base)))
     fields = [c for c in requests.columns if c not in ("conv_id", "turn")]
-    body = F.when(F.col(fields[0]).isNotNull(), F.to_json(F.struct(*fields)))
-    return complete(requests.withColumn("request", body), "request", "reply", chat).drop("request")
+    asked = reduce(or_, [F.col(f).isNotNull() for f in fields])
+    return complete(requests.withColumn("request", F.when(asked, request_json(fields))), "request", "reply", chat).drop("request")
 
 
 # ---------------------------------------------------------------- ordered folds

@@ -9,7 +9,7 @@ from promptframe.backends import EchoChat, FingerprintChat, HashedEmbedder, back
 from promptframe.functions.templates import template
 from promptframe.functions.text import is_blank
 from promptframe.operators.documents import chunk_documents, vector_norm
-from promptframe.operators.inference import complete, embed, generate
+from promptframe.operators.inference import complete, embed, generate, request_json
 from promptframe.operators.retrieval import approx_top_k, exact_top_k, latest_vectors, nearest_to
 from promptframe.plans.reviews import current_review_chunks
 from promptframe.session import job_dir, materialize
@@ -246,7 +246,7 @@ def complete_generate(spark: SparkSession, base: str, chat=None, adapter=complet
     chat = chat or FingerprintChat()
     questions = read_table(spark, base, "questions")
     req = adapter(questions)
-    body = F.to_json(F.struct(*[c for c in req.columns if c != "query_id"]))
+    body = request_json([c for c in req.columns if c != "query_id"])
     out = complete(req.select("query_id", body.alias("request")), "request", "completion", chat)
     return (questions.select("query_id").join(out.select("query_id", "completion", "error"), "query_id", "left"))
 

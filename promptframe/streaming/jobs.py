@@ -131,19 +131,20 @@ class SummaryRun:
     """Summary memory of one conversation between runs.
 
     An exchange is folded for good once the next user message is there. The last
-    one may still grow, so that it only counts in the result; a trailing user
-    message waits for its answer.
+    one may still grow, so that the state from before it is saved, and with it what
+    came of it: if it has not grown by the next run, that is taken over without a
+    call. A trailing user message waits for its answer.
     """
 
     def __init__(self, key: dict, limit: int, chat):
         self.conv_id, self.chat = key["conv_id"], chat
         self.memory = SummaryBuffer(limit)
-        self.applied = -1
+        self.applied, self.ahead = -1, None
         if key.get("state"):
             saved = json.loads(key["state"])
-            self.applied = saved.pop("applied")
+            self.applied, self.ahead = saved.pop("applied"), saved.pop("ahead")
             vars(self.memory).update(saved)
-        self.open: list[tuple[str, str | None]] = []
+        self.open: list[list[str | None]] = []
 
     def take(self, row: dict) -> list[dict]:
         if row["role"] == "system":
@@ -152,23 +153,31 @@ class SummaryRun:
         if row["role"] == "user" and self.open:
             self._close()
             self.applied = int(row["turn"]) - 1
-        self.open.append((row["role"], row["text"]))
+        self.open.append([row["role"], row["text"]])
         return []
 
+    def _saved(self) -> dict:
+        return vars(self.memory) | {"system": []}  # system rows are read again each time
+
     def _close(self) -> None:
-        for role, text in self.open:
-            self.memory.add(role, text)
-        self.memory.summarise(self.memory.prune(), self.chat)
-        self.open = []
+        if self.ahead and self.ahead["exchange"] == self.open:
+            vars(self.memory).update(self.ahead["memory"] | {"system": self.memory.system})
+        else:
+            for role, text in self.open:
+                self.memory.add(role, text)
+            self.memory.summarise(self.memory.prune(), self.chat)
+        self.open, self.ahead = [], None
 
     def result(self) -> list[dict]:
-        # System rows are read again each time.
-        state, applied = json.dumps(vars(self.memory) | {"applied": self.applied, "system": []}), self.applied
+        state = json.loads(json.dumps(self._saved())) | {"applied": self.applied, "ahead": None}
         if self.open and [role for role, _ in self.open] != ["user"]:
+            exchange = self.open
             self._close()
+            if self.memory.error is None:
+                state["ahead"] = {"exchange": exchange, "memory": self._saved()}
         m = self.memory
         return [{"conv_id": self.conv_id, "kept_history": m.kept_history(), "summary": m.summary, "calls": m.calls,
-                 "applied": applied, "state": state}]
+                 "applied": self.applied, "state": json.dumps(state)}]
 
 
 def stream_memory_summary(spark: SparkSession, base: str, chat=None, limit: int = 25,

@@ -128,3 +128,13 @@ def test_calls_are_spread_over_the_cores(spark, data_root):
         held = job(spark, f"{data_root}/sf0.01").groupBy(F.spark_partition_id().alias("task")).count().collect()
         assert len(held) >= cores, job.__name__
     spark.conf.unset("promptframe.run")
+
+
+def test_null_request_fields_reach_the_model(spark, data_root):
+    from promptframe.plans import memory, retrieval
+
+    adapter = lambda log: log.select("conv_id", "turn", F.lit(None).cast("string").alias("first"), F.lit(5).alias("max_tokens")).limit(3)
+    rows = memory.pending_turn_chat(spark, f"{data_root}/sf0.001", RequestEcho(), adapter).collect()
+    assert [r.reply for r in rows] == ["first=None max_tokens=5"] * 3
+    adapter = lambda q: q.select("query_id", F.lit(None).cast("string").alias("stop"), F.lit("x").alias("prompt"))
+    assert {r.completion for r in retrieval.complete_generate(spark, f"{data_root}/sf0.001", RequestEcho(), adapter).collect()} == {"prompt=x stop=None"}

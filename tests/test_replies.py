@@ -1,3 +1,4 @@
+import json
 import sys
 
 from pyspark import cloudpickle
@@ -90,3 +91,14 @@ def test_router_statuses_and_dispatch(spark):
     assert (out[5]["route_status"], out[5]["next_input"], out[5]["prompt"]) == ("unparsed", "q5 {input}", "q5 {input}")
     assert (out[6]["route_status"], out[6]["next_input"], out[6]["prompt"]) == ("matched", "q6", "  Past {C}: q6\n")
     assert out[7]["route_status"] == "unparsed"
+
+
+def test_fields_of_any_name(spark):
+    from promptframe.functions.replies import with_extraction
+
+    names = ["a.b", "with space", "it's", 'a "quoted" \'name\'', "[0]", "naïve", "back`tick", "$"]
+    fields = tuple((name, "int", "") for name in names)
+    reply = json.dumps({name: i for i, name in enumerate(names)})
+    rows = with_extraction(spark.createDataFrame([(reply,), ("{}",)], "reply string"), "reply", fields).collect()
+    assert rows[0].parse_error is None and [rows[0][n] for n in names] == list(range(len(names)))
+    assert rows[1].parse_error == "missing_key"

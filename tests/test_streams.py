@@ -199,3 +199,13 @@ def test_summary_calls_equal_the_batch_when_an_exchange_grows(spark, scratch):
     assert run() == batch()
     calls = chat.calls()
     assert run() == batch() and chat.calls() == calls
+
+
+def test_no_summary_call_is_repeated_in_later_runs(spark, scratch):
+    folder, chat = f"{scratch}/chat_messages.parquet", NoisyChat(f"{scratch}/calls")
+    words = lambda n: " ".join(["w"] * n)
+    for exchange in range(4):
+        deliver(folder, exchange, [(2 * exchange, "user", words(20)), (2 * exchange + 1, "assistant", words(10 + exchange))])
+        found = jobs.stream_memory_summary(spark, scratch, chat).select("kept_history", "summary", "calls").first()
+        assert found.calls == chat.calls() == exchange + 1
+        assert found == memory.memory_summary_progressive(spark, scratch, NoisyChat(f"{scratch}/other")).select("kept_history", "summary", "calls").first()
