@@ -7,7 +7,9 @@ points for its length and commas, fewer the more of it is links, and passes them
 to its ancestors, less with every level; text directly in a container counts as
 a paragraph. The container with most points is the article, or the ``article`` or
 ``main`` element around it, together with siblings that score well or hold text
-of some length.
+of some length. Names decide only where the part looks like what they say: an id such
+as ``related-work`` above paragraphs of prose, or a form around the whole page, drops
+nothing. Of an article's own header the headings are kept.
 
 Malformed pages are read as browsers do in the common cases: end tags that may be
 left out are implied, for marked parts too, and stray end tags are ignored.
@@ -32,14 +34,17 @@ from promptframe.session import ship_package
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Parts with an end tag of their own; start tags inside them end nothing around them.
 ENCLOSED = set("script style noscript template head title button select textarea iframe object svg canvas audio video".split())
-DROPPED = set("nav header footer aside form menu dialog".split()) | ENCLOSED
+DROPPED = set("nav header footer aside menu dialog".split()) | ENCLOSED
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# What a form says about its fields, also where it encloses a whole page.
+FIELD_TEXT = {"label", "legend"}
 UNSEEN = {"script", "style", "noscript", "template"}
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 PARAGRAPHS = {"p", "pre", "td", "blockquote", "li", "dd"}
 # Text directly in these is a paragraph without a tag.
-CONTAINERS = {"article", "body", "center", "details", "div", "main", "section"}
+CONTAINERS = {"article", "body", "center", "details", "div", "form", "main", "section"}
 # A start tag of these ends an open paragraph.
-ENDS_PARAGRAPH = set("address article blockquote center dd details div dl dt fieldset figure h1 h2 h3 h4 h5 h6 hr li main ol p pre section table ul".split()) | DROPPED - ENCLOSED
+ENDS_PARAGRAPH = set("address article blockquote center dd details div dl dt fieldset figure form h1 h2 h3 h4 h5 h6 hr li main ol p pre section table ul".split()) | DROPPED - ENCLOSED
 CELLS = {"td", "th", "caption"}
 ROW_GROUPS = {"thead", "tbody", "tfoot"}
 # Parts of a table end all that is open up to one of these.
@@ -52,6 +57,10 @@ NOT_ARTICLE = re.compile(
     r"notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widgets?)(?:$|[\s_-])", re.I)
 # What readers wrote, which can be longer than the article.
 THREAD = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.I)
+# Words that also name subjects: with others beside them (market-share, related-work) they count if the part looks like it.
+SUBJECTS = re.compile(r"(?:^|[_-])(?:header|menu|notices?|promo\w*|related|replies|share|sharing|social)(?:$|[_-])", re.I)
+# A heading above what readers wrote.
+THREAD_HEADING = re.compile(r"(?:\d+ )?(?:reader )?(?:comments?|replies|responses)(?: \(?\d+\)?)?:?", re.I)
 # What such a word says about the page around it: has-sidebar, comments-open.
 STATE = re.compile(r"(?<![^_-])(?:has|no|with)[_-].*|^.*[_-](?:open|enabled)(?![^_-])", re.I)
 SEPARATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert"}
@@ -60,12 +69,15 @@ LEAST_SCORED, LEAST_KEPT = 25, 80
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "dropped", "named", "holds_blocks", "worth", "points")
+    __slots__ = ("tag", "parent", "children", "dropped", "named", "in_article", "headline_only", "holds_blocks", "worth", "points")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Element | str] = []
         self.named: Element | None = parent and parent.named  # the innermost element around whose class or id names another part
+        self.in_article = bool(parent) and (parent.in_article or parent.tag in ("article", "main"))
+        # Of an article's own header only the headings are read.
+        self.headline_only = tag == "header" or bool(parent) and parent.headline_only and tag not in HEADINGS
         self.holds_blocks = False
         self.worth: float | None = None
         self.points = 0.0
@@ -75,6 +87,12 @@ def names_other_part(words: str) -> bool:
     return bool(NOT_ARTICLE.search(words)) and any(NOT_ARTICLE.search(STATE.sub("", word)) for word in words.split())
 
 
+def names_subject(words: str) -> bool:
+    """Whether the words that name another part could as well name what an article is about."""
+    named = [word for word in words.split() if NOT_ARTICLE.search(STATE.sub("", word))]
+    return all(re.search("[_-]", word) and not NOT_ARTICLE.search(SUBJECTS.sub("-", word)) for word in named)
+
+
 class Tree(HTMLParser):
     """Builds the tree; ``paragraphs`` lists its text blocks, ``named`` the class and id of elements named as other parts, in page order."""
 
@@ -85,6 +103,7 @@ class Tree(HTMLParser):
         self.containers = [self.root]
         self.named: dict[Element, str] = {}
         self.articles: list[Element] = []
+        self.headings: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.at.tag == "head" and tag not in IN_HEAD:
@@ -98,7 +117,9 @@ class Tree(HTMLParser):
         elif tag in TABLE_PARTS:
             self._back_to(TABLE_PARTS[tag])
         named = dict(attrs)
-        element = Element(tag, self.at, self.at.dropped or tag in DROPPED or "hidden" in named or named.get("role") in SEPARATE_ROLES)
+        element = Element(tag, self.at)
+        own_header = tag == "header" and element.in_article
+        element.dropped = self.at.dropped or tag in DROPPED and not own_header or tag in FIELD_TEXT or "hidden" in named or named.get("role") in SEPARATE_ROLES
         self.at.children.append(element)
         if tag not in INLINE and tag not in VOID:
             around = self.at
@@ -114,9 +135,11 @@ class Tree(HTMLParser):
         words = f"{named.get('class') or ''} {named.get('id') or ''}"
         if tag in ("article", "main"):
             self.articles.append(element)
-        elif names_other_part(words):
+        elif tag in HEADINGS:
+            self.headings.append(element)
+        elif tag == "form" or not own_header and names_other_part(words):
             element.named = element
-            self.named[element] = words
+            self.named[element] = words if tag != "form" else "form"
         if tag in PARAGRAPHS:
             self.paragraphs.append(element)
         elif tag in CONTAINERS:
@@ -148,7 +171,7 @@ class Tree(HTMLParser):
             self._close({tag}, CELLS)
 
     def handle_data(self, data: str) -> None:
-        if not self.at.dropped:
+        if not self.at.dropped and not self.at.headline_only:
             self.at.children.append(data)
 
     def close(self) -> None:
@@ -202,13 +225,36 @@ def worth(paragraph: Element) -> float:
 
 def _article_elsewhere(tree: Tree, element: Element) -> bool:
     """Whether the page has an article besides an element named as another part."""
-    around = set()
-    outer = element
+    around: set[Element | None] = {None}
+    outer = element.parent
     while outer:
         around.add(outer)
         outer = outer.parent
-    return any(a not in around and not a.named and blocks(a) for a in tree.articles) or bool(THREAD.search(tree.named[element])) and any(
-        not p.named and sum(map(len, blocks(p))) >= LEAST_KEPT and link_density(p) < 0.3 for p in tree.paragraphs)
+    return any(a not in around and a.named in around and blocks(a) for a in tree.articles) or bool(THREAD.search(tree.named[element])) and any(
+        p.named in around and sum(map(len, blocks(p))) >= LEAST_KEPT and link_density(p) < 0.3 for p in tree.paragraphs)
+
+
+def name_threads(tree: Tree) -> None:
+    """Treats a section that begins with a heading such as "3 comments" as if its class said so."""
+    for heading in tree.headings:
+        section = heading.parent
+        text = blocks(heading)
+        if section.tag not in ("section", "div") or section in tree.named or len(text) != 1 or not THREAD_HEADING.fullmatch(text[0]):
+            continue
+        first = next((c for c in section.children if not isinstance(c, str) or not c.isspace()), None)
+        if first is heading:
+            outer, waiting = section.named, [section]
+            tree.named[section] = "comments"
+            while waiting:
+                element = waiting.pop()
+                if element.named is outer:
+                    element.named = section
+                    waiting += [c for c in element.children if isinstance(c, Element)]
+
+
+def _looks_like_prose(element: Element) -> bool:
+    texts = blocks(element)
+    return max(map(len, texts), default=0) >= LEAST_KEPT and link_density(element) < 0.3
 
 
 def drop_named(tree: Tree) -> None:
@@ -225,7 +271,8 @@ def drop_named(tree: Tree) -> None:
     total = sum(map(worth, tree.paragraphs))
     for element in tree.named:
         outer = element.parent.named
-        element.dropped = bool(outer and outer.dropped) or held[element] <= total / 2 or _article_elsewhere(tree, element)
+        subject = names_subject(tree.named[element]) and _looks_like_prose(element)
+        element.dropped = bool(outer and outer.dropped) or not subject and (held[element] <= total / 2 or _article_elsewhere(tree, element))
         around = element.parent
         while element.dropped and around:
             around.worth, around = None, around.parent
@@ -256,6 +303,7 @@ def main_text(html: str) -> str:
     tree = Tree()
     tree.feed(html)
     tree.close()
+    name_threads(tree)
     drop_named(tree)
     score(tree)
     best, waiting = tree.root, [tree.root]

@@ -14,7 +14,8 @@ by the template of their path, learnt from the URLs that have a verdict:
    labelled branches beside it and of one more that is all good. Every branch
    counts once there, so that a single bad one, however large, rejects no other.
 
-All statistics are kept per (host, path shape), which map-side aggregation makes
+The tree grows, level by level, as deep as URLs of one template differ and some of
+them have a verdict. All statistics are kept per (host, path shape), which map-side aggregation makes
 small before anything is shuffled. Null or malformed URLs have an empty host and
 path and are judged like any other host. Without any labelled URL all are allowed.
 """
@@ -22,6 +23,7 @@ path and are judged like any other host. Without any labelled URL all are allowe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +56,9 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def path_shape(path: Column, depth: int) -> Column:
-    """Path segments with digits and long hexadecimal strings as wildcards; deeper ones are cut off."""
-    segments = F.slice(F.split(F.regexp_replace(path, "^/", ""), "/"), 1, depth)
-    return F.transform(segments, lambda s: F.regexp_replace(s, r"[0-9a-fA-F]{16,}|[0-9]+", "*"))
+def path_shape(path: Column) -> Column:
+    """Path segments with digits and long hexadecimal strings as wildcards."""
+    return F.transform(F.split(F.regexp_replace(path, "^/", ""), "/"), lambda s: F.regexp_replace(s, r"[0-9a-fA-F]{16,}|[0-9]+", "*"))
 
 
 def _differs(good: str, bad: str, all_good: str, all_bad: str, z: float) -> Column:
@@ -70,15 +71,22 @@ def _differs(good: str, bad: str, all_good: str, all_bad: str, z: float) -> Colu
     return (n > 0) & (rest > 0) & (gap > z * F.sqrt(share * (1 - share) * (1 / (n + 2) + 1 / (rest + 2))))
 
 
-def path_templates(urls: DataFrame, depth: int = 4, branches: int = 50, z: float = 2.0, smoothing: float = 10.0) -> DataFrame:
+def path_templates(urls: DataFrame, branches: int = 50, z: float = 2.0, smoothing: float = 10.0) -> DataFrame:
     """Learns ``host, shape -> template, purity`` from ``host, shape, good`` (true, false or null where unlabelled)."""
     counts = [F.sum("n").alias("n"), F.sum("good").alias("good"), F.sum("bad").alias("bad")]
     shapes = materialize(urls.groupBy("host", "shape").agg(
         F.count("*").alias("n"), F.count_if(F.col("good")).alias("good"), F.count_if(~F.col("good")).alias("bad"),
     ).withColumns({"template": F.lit(""), "prior": F.lit(1.0)}))
-    levels = shapes.agg(F.max(F.size("shape"))).first()[0]
-    for level in range(1, min(depth, levels or 0) + 1):
-        at = shapes.withColumn("segment", F.try_element_at("shape", F.lit(level))).where("segment is not null")
+    done, level = [], 1
+    while True:
+        # A template with one shape left, or without labels, cannot be told apart any further.
+        own = shapes.groupBy("host", "template").agg((F.count("*") > 1).alias("several"), (F.sum("good") + F.sum("bad") > 0).alias("labelled"))
+        shapes = materialize(shapes.join(own, ["host", "template"]).withColumn("open", F.col("several") & F.col("labelled") & (F.size("shape") >= level)).drop("several", "labelled"))
+        done.append(shapes.where("NOT open").drop("open"))
+        shapes = shapes.where("open").drop("open")
+        if shapes.isEmpty():
+            break
+        at = shapes.withColumn("segment", F.try_element_at("shape", F.lit(level)))
         nodes = at.groupBy("host", "template", "segment").agg(*counts)
         parents = nodes.groupBy("host", "template").agg(
             F.count("*").alias("branches"), F.sum("n").alias("all_n"), F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
@@ -97,17 +105,18 @@ def path_templates(urls: DataFrame, depth: int = 4, branches: int = 50, z: float
             .withColumns({"template": F.concat("template", F.coalesce(F.concat(F.lit("/"), "name"), F.lit(""))),
                           "prior": F.coalesce("beside", "prior")})
             .drop("segment", "name", "beside"))
+        level += 1
+    shapes = reduce(DataFrame.unionByName, done)
     purity = shapes.groupBy("host", "template").agg(*counts, F.min("prior").alias("prior")).select(
         "host", "template", ((F.col("good") + smoothing * F.col("prior")) / (F.col("good") + F.col("bad") + smoothing)).alias("purity"))
     return shapes.select("host", "shape", "template").join(purity, ["host", "template"])
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", least_purity: float = 0.3, depth: int = 4,
-               **tree) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", least_purity: float = 0.3, **tree) -> DataFrame:
     """``row`` (the whole page), ``host, path, rule, template, purity, verdict`` for every page."""
     split = packed(pages, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-    ruled = split.withColumns({"found": longest_rule(F.col("host"), F.col("path"), rules), "shape": path_shape(F.col("path"), depth)})
-    templates = path_templates(ruled.select("host", "shape", (F.col("found.verdict") == "allow").alias("good")), depth, **tree)
+    ruled = split.withColumns({"found": longest_rule(F.col("host"), F.col("path"), rules), "shape": path_shape(F.col("path"))})
+    templates = path_templates(ruled.select("host", "shape", (F.col("found.verdict") == "allow").alias("good")), **tree)
     learnt = F.when(F.col("purity") < least_purity, F.lit("block")).otherwise(F.lit("allow"))
     return ruled.join(templates, ["host", "shape"], "left").select(
         "row", "host", "path", F.col("found.rule").alias("rule"), "template", "purity",

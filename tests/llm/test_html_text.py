@@ -67,6 +67,21 @@ def test_sibling_articles_are_joined(page):
     assert main_text(page.format(LONG)) == f"{LONG}, one {LONG}"
 
 
+@pytest.mark.parametrize("page, text", [
+    (f"<form><input name=state><nav>Home</nav><div><h1>Title</h1>{ARTICLE}</div><label>Search</label><button>Go</button></form>", f"Title {TEXT}"),
+    (f"<form><article><p>{LONG}</article><div class=sidebar><p>Other, things, here</div></form>", LONG),
+    (f"<article><p>{LONG}</p><section id=related-work><h2 id=related-work-2>Related work</h2><p>{LONG}</section></article>", f"{LONG} Related work {LONG}"),
+    (f"<article><h2 id=menu>Menu</h2><p>{LONG}</p><p class=market-share>{LONG}</p></article>", f"Menu {LONG} {LONG}"),
+    (f"<article><p>{LONG}</p><div class=share-buttons><a href=1>Send</a> <a href=2>Post</a></div><div class=related-posts><a href=3>{LONG}</a></div></article>", LONG),
+    (f"<header>Site</header><article><header><p>By A. Writer</p><div><h1>Title</h1></div> today</header><p>{LONG}</article>", f"Title {LONG}"),
+    (f"<div><p>{LONG}</p><p>{LONG}</p></div><section><h2>Comments</h2><p>{LONG}</p><p>{LONG}, {LONG}</p></section>", f"{LONG} {LONG}"),
+    (f"<article><p>{LONG}</p><div><h3>12 Comments</h3><ul><li>{LONG}</ul></div></article>", LONG),
+    (f"<article><h2>Comments</h2><p>{LONG}</p></article>", f"Comments {LONG}"),
+])
+def test_names_drop_only_what_looks_like_them(page, text):
+    assert main_text(page) == text
+
+
 def test_long_page_is_read_whole():
     words = [f"word{i}," for i in range(100_000)]
     assert main_text("<main><p>" + " ".join(words) + "</main>") == " ".join(words)

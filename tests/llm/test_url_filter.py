@@ -49,3 +49,13 @@ def test_one_bad_branch_rejects_no_unlabelled_one(spark):
 def test_without_labels_or_rows(spark):
     assert _judged(spark, ["http://a.b/c"], []) == [("a.b", "/c", None, "allow")]
     assert _judged(spark, []) == []
+
+
+def test_branches_are_told_apart_at_any_depth(spark):
+    rules = [("block", "site.com", "/a/b/c/d/bad"), ("allow", "site.com", "/a/b/c/d/good/"), ("block", "site.com", "/a/b/c/d/e/f/g/h/worse/1")]
+    urls = [f"http://site.com/a/b/c/d/bad{i}" for i in range(90)] + ["http://site.com/a/b/c/d/good/1", "http://site.com/a/b/c/d/other/1"]
+    urls += [f"http://site.com/a/b/c/d/e/f/g/h/worse/1{i}" for i in range(90)]
+    urls += ["http://site.com/a/b/c/d/e/f/g/h/worse/20", "http://site.com/a/b/c/d/e/f/g/h/better/20", "http://site.com/" + "x/" * 500]
+    found = [v for *_, v in _judged(spark, urls, rules)]
+    assert found[90:92] == ["allow", "allow"]
+    assert found[-3:] == ["block", "allow", "allow"]
