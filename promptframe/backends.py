@@ -108,6 +108,15 @@ class RouterChat(Offline):
         return f"```json\n{body}\n```"
 
 
+class CatalogueChat(Offline):
+    """Router decisions for one of the ``name: description`` lines in the prompt, chosen by ``h(prompt)``; one in 20 is ``DEFAULT``."""
+
+    def generate(self, prompt: str, max_tokens: int | None = None, temperature: float | None = None) -> str:
+        lines = prompt.split("<< CANDIDATE PROMPTS >>\n")[1].split("\n\n<< INPUT >>")[0].split("\n")
+        v = h(prompt)
+        return json.dumps({"destination": "DEFAULT" if v % 20 == 0 else lines[v % len(lines)].rsplit(": ", 1)[0]})
+
+
 class ExtractorChat(Offline):
     """Extraction replies as fenced JSON derived from ``h(prompt)``; malformed when ``h % 10 == 0``."""
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptframe.backends import EchoChat
+from promptframe.backends import CatalogueChat, EchoChat
+from promptframe.functions.replies import trim_ascii
 from promptframe.functions.templates import template
 from promptframe.functions.text import is_blank
 from promptframe.operators.condense import condense
@@ -13,7 +14,9 @@ from promptframe.operators.documents import chunk_documents
 from promptframe.operators.inference import generate
 from promptframe.operators.name_match import longest_names
 from promptframe.operators.retrieval import latest_vectors, top_k_within
+from promptframe.operators.route_tree import descend, route_lists
 from promptframe.plans.retrieval import K, MAX_ANSWER_TOKENS, QA_TEMPLATE, assemble_context
+from promptframe.plans.routing import ROUTER_TEMPLATE
 from promptframe.session import materialize
 from promptframe.sources.reviews import current_reviews
 from promptframe.sources.tables import read_table
@@ -52,3 +55,16 @@ def product_question_answers(spark: SparkSession, base: str, chat=None, k: int =
     ready = assemble_context(hits, chunks.drop("product"), asked_by, keep=("product",)) \
         .withColumn("prompt", QA_TEMPLATE.render(context="context", question="query"))
     return generate(ready, "prompt", "answer", chat or EchoChat(), max_tokens=MAX_ANSWER_TOKENS).select("query_id", "product", "sources", "answer", "error")
+
+
+def product_desk_routing(spark: SparkSession, base: str, chat=None) -> DataFrame:
+    """Lets the model route every question to one of very many product desks, by a tree of short lists.
+
+    Every title of a current review is a desk.
+    """
+    titles = current_reviews(read_table(spark, base, "reviews"), ("title",)).select(trim_ascii(F.col("title")).alias("desk")).filter("desk != ''")
+    questions = read_table(spark, base, "questions").select("query_id", "query")
+    lists = route_lists(titles, "desk")
+    if lists[0].isEmpty():
+        return questions.filter("query IS NOT NULL").select("query_id", F.lit(None).cast("string").alias("desk"), F.lit("default").alias("route_status"), F.lit(0).alias("calls"))
+    return descend(questions, lists, template(ROUTER_TEMPLATE), chat or CatalogueChat(), "query_id", "query").withColumnRenamed("route", "desk")
