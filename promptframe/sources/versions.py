@@ -31,3 +31,21 @@ def write_version(df: DataFrame, path: str, version: int) -> DataFrame:
     """Writes ``df`` as the given version and reads it back."""
     df.write.mode("overwrite").parquet(f"{path}/version-{version}")
     return read_version(df.sparkSession, path, version)
+
+
+class OwnVersions:
+    """Writes versions of the table in ``path``, and removes none but those it has written itself."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.made: set[int] = set()
+
+    def write(self, df: DataFrame, version: int) -> DataFrame:
+        self.made.add(version)
+        return write_version(df, self.path, version)
+
+    def remove_before(self, version: int) -> None:
+        for old in sorted(v for v in self.made if v < version):
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version-{old}")
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            self.made.discard(old)
