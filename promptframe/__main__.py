@@ -12,13 +12,15 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from promptframe.plans import chains, extraction, memory, quality, retrieval, reviews, routing, usage
+from promptframe.plans import chains, extraction, memory, products, quality, requests, retrieval, reviews, routing, usage
+from promptframe.streaming import archive, exchanges, vectors
 from promptframe.streaming import jobs as stream_jobs
 
-_MODULES = [reviews, retrieval, chains, extraction, routing, usage, memory, quality, stream_jobs]
+_MODULES = [reviews, retrieval, chains, extraction, routing, usage, memory, quality, products, requests, stream_jobs,
+            archive, exchanges, vectors]
 # Helpers that take (spark, base) but are building blocks, not jobs.
 _HELPERS = {"chat_log", "chat_log_once", "clean_exchanges", "extraction_replies", "routes_of", "documents_tables",
-            "saved_review_index", "seeded_memory"}
+            "saved_review_index", "seeded_memory", "user_requests"}
 
 
 def available_jobs() -> dict:
