@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -35,10 +35,10 @@ STORED = "request string, reply string"
 UNWRITTEN_SHARE = 0.05
 
 
-def request_key(prompt: Column, backend, **settings) -> Column:
-    """Equal for requests with the same model, settings and prompt, and null without a prompt."""
+def request_key(prompt: Column, backend, apart: Sequence[str] = (), **settings) -> Column:
+    """Equal for requests with the same model, settings, prompt and values of the columns ``apart``; null without a prompt."""
     asked_of = json.dumps([backend_key(backend), settings], sort_keys=True)
-    return F.sha2(F.concat(F.lit(asked_of + "\n"), prompt), 256)
+    return F.sha2(F.concat(F.lit(asked_of + "\n"), *[F.to_json(F.struct(c)) for c in apart], prompt), 256)
 
 
 def stored_replies(spark: SparkSession, store: str) -> DataFrame:
@@ -100,14 +100,15 @@ def send(requests: Iterator[tuple[str, str]], replies: TaskReplies, call: Callab
 
 
 def generate_once(df: DataFrame, prompt: str, output: str, backend, store: str, *, error: str = "error", max_tokens: int | None = None,
-                  temperature: float | None = None, retries: int = 2, unwritten_share: float = UNWRITTEN_SHARE) -> DataFrame:
+                  temperature: float | None = None, retries: int = 2, unwritten_share: float = UNWRITTEN_SHARE, apart: Sequence[str] = ()) -> DataFrame:
     """Adds ``output`` and ``error`` for a prompt column, from the store where it has the reply.
 
-    Equal requests are sent once and share their reply, or their error. A null prompt makes no call.
+    Equal requests are sent once and share their reply, or their error, unless rows differ in
+    the columns ``apart``. A null prompt makes no call.
     """
     spark = df.sparkSession
     ship_package(spark)
-    keyed = materialize(df.withColumn("_request", request_key(F.col(prompt), backend, max_tokens=max_tokens, temperature=temperature)))
+    keyed = materialize(df.withColumn("_request", request_key(F.col(prompt), backend, apart, max_tokens=max_tokens, temperature=temperature)))
     asked = keyed.filter("_request IS NOT NULL").select(F.col("_request").alias("request"), F.col(prompt).alias("prompt")).dropDuplicates(["request"])
     todo = asked.join(stored_replies(spark, store), "request", "left_anti")
     folder = f"{store}/{uuid.uuid4().hex}"
