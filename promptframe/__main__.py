@@ -12,11 +12,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from promptframe.plans import chains, extraction, memory, products, quality, requests, retrieval, reviews, routing, usage
+from promptframe.plans import (chains, complaints, evaluation, extraction, memory, products, quality, requests, retrieval, reviews, routing,
+                               support, usage)
 from promptframe.streaming import archive, exchanges, facts, vectors
 from promptframe.streaming import jobs as stream_jobs
 
-_MODULES = [reviews, retrieval, chains, extraction, routing, usage, memory, quality, products, requests, stream_jobs,
+_MODULES = [reviews, retrieval, chains, extraction, routing, usage, memory, quality, products, requests, support, complaints, evaluation, stream_jobs,
             archive, exchanges, facts, vectors]
 # Helpers that take (spark, base) but are building blocks, not jobs.
 _HELPERS = {"chat_log", "chat_log_once", "clean_exchanges", "extraction_replies", "routes_of", "documents_tables",

@@ -132,6 +132,23 @@ class ExtractorChat(Offline):
         return f"```json\n{body}\n```"
 
 
+class ThemeChat(Offline):
+    """Lists the pairs of words behind "not" and "too", names themes by their last words and files phrases by ``h``.
+
+    The kind of request is told by its headings, as the prompts of ``operators.themes`` have them.
+    """
+
+    def generate(self, prompt: str, max_tokens: int | None = None, temperature: float | None = None) -> str:
+        head, _, body = prompt.partition("\n\n")
+        if "\n\nPhrases:\n" in body:
+            themes, phrases = body.split("\n\nPhrases:\n")
+            return "\n".join(f"{n}: {h(line.split('. ', 1)[1]) % (themes.count(chr(10)) or 1) + 1}" for n, line in enumerate(phrases.split("\n"), 1))
+        if head.startswith("Name at most"):
+            words = sorted({line.split(" ")[-1] for line in body.split("\n")})
+            return "\n".join(words[:int(re.search(r"\d+", head)[0])])
+        return "\n".join(m[0].lower() for m in re.finditer(r"\b(?:not|too) \w+", body, re.IGNORECASE)) or "none"
+
+
 class FieldsChat(Offline):
     """Replies with a JSON object for a field list ``(name, kind, ...)``, its values derived from ``h(prompt)``."""
 

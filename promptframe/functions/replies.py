@@ -99,6 +99,12 @@ def _staged_object(df, reply: str, prefix: str):
     return d.drop(b, raw)
 
 
+def list_items(reply) -> Column:
+    """The different items of a reply that lists one per line, without bullets and numbers; "none" is no item."""
+    lines = F.transform(F.split(reply, "\n"), lambda line: trim_ascii(F.regexp_replace(line, r"^\s*([-*\u2022]|\d+[.)])\s+", "")))
+    return F.array_distinct(F.filter(lines, lambda item: (item != "") & ~F.lower(item).isin("none", "none.")))
+
+
 # Readers of the declared kinds: each gives the typed value, or null where the JSON value is of another type.
 READERS = {"boolean": as_bool, "integer": as_int, "int": as_int, "number": as_number, "string": as_string,
            "array of strings": as_string_array, "array<string>": as_string_array}

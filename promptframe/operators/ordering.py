@@ -1,8 +1,8 @@
-"""Positional access over large tables without a global sort."""
+"""Positional access and carried values over large tables without a global sort."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,3 +30,19 @@ def nth_row(df: DataFrame, key: str, i: int, buckets: int = 1024) -> DataFrame:
             return inside.orderBy(key).offset(i - seen).limit(1)
         seen += n
     return df.limit(0)
+
+
+def carry_forward(df: DataFrame, key: str, order: str, column: str, output: str, block: int = 256) -> DataFrame:
+    """Adds ``output``: the nearest earlier non-null ``column`` of the same ``key``, by the integer ``order``.
+
+    Rows are ordered only within blocks of ``order``. What a block starts with comes from
+    a much smaller table with one row per block, so that a key with very many rows is
+    shared by many tasks. ``df`` is read twice.
+    """
+    rows = df.withColumn("_block", F.floor(F.col(order) / block))
+    ends = rows.groupBy(key, "_block").agg(F.max_by(column, F.when(F.col(column).isNotNull(), F.col(order))).alias("_last"))
+    before = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ends.select(key, "_block", F.last("_last", ignorenulls=True).over(before).alias("_start"))
+    inside = Window.partitionBy(key, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.join(starts, [key, "_block"]).withColumn(output, F.coalesce(F.last(column, ignorenulls=True).over(inside), "_start")) \
+        .select(*df.columns, output)

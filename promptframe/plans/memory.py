@@ -344,6 +344,17 @@ def reply_to_pending(log: DataFrame, chat, policy: str = "buffer", seeds: DataFr
     return out.select("conv_id", (F.col("pending_turn") + 1).alias("turn"), "history", "reply", "error")
 
 
+def save_replies(replies: DataFrame, root: str) -> DataFrame:
+    """Writes ``replies`` to ``root``, and those that succeeded as new assistant rows of the log beside them."""
+    replies.write.mode("overwrite").parquet(f"{root}/replies")
+    saved = replies.sparkSession.read.parquet(f"{root}/replies")
+    new_rows = saved.filter(F.col("reply").isNotNull()).select(
+        "conv_id", "turn", F.lit("assistant").alias("role"), F.col("reply").alias("text"),
+        F.lit(None).cast("timestamp").alias("sent_at"))
+    new_rows.write.mode("overwrite").parquet(f"{root}/log_rows")
+    return saved
+
+
 def conversation_reply(spark: SparkSession, base: str, chat=None, policy: str = "buffer", seeded: bool = False) -> DataFrame:
     """Answer every pending user turn from its memory and write the replies as new assistant rows of the log.
 
@@ -354,13 +365,7 @@ def conversation_reply(spark: SparkSession, base: str, chat=None, policy: str =
     log = chat_log(spark, base)
     root = job_dir(spark, "conversation_reply", table_path(base, "chat_messages"), policy, str(seeded), backend_key(chat))
     seeds = seeded_memory(spark, base, chat) if seeded else None
-    reply_to_pending(log, chat, policy, seeds).write.mode("overwrite").parquet(f"{root}/replies")
-    replies = spark.read.parquet(f"{root}/replies")
-    new_rows = replies.filter(F.col("reply").isNotNull()).select(
-        "conv_id", "turn", F.lit("assistant").alias("role"), F.col("reply").alias("text"),
-        F.lit(None).cast("timestamp").alias("sent_at"))
-    new_rows.write.mode("overwrite").parquet(f"{root}/log_rows")
-    return replies
+    return save_replies(reply_to_pending(log, chat, policy, seeds), root)
 
 
 CONVERSATION_REPLY_SQL = "WITH " + LOG_SQL + r""",

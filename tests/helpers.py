@@ -7,6 +7,8 @@ from collections import Counter
 
 import duckdb
 
+from promptframe.sources.tables import SCHEMAS
+
 TABLES = ["reviews", "review_vectors", "questions", "question_vectors", "chat_messages", "saved_exchanges",
           "model_replies", "rewrite_requests", "routes"]
 
@@ -47,3 +49,10 @@ def same_rows(df, con, sql: str) -> tuple[bool, str]:
     if a != b:
         return False, f"spark-only {list((a - b).items())[:2]} sql-only {list((b - a).items())[:2]}"
     return True, ""
+
+
+def save_tables(spark, folder: str, **tables) -> str:
+    """Writes rows given as tuples to input tables of their declared schemas."""
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
