@@ -20,6 +20,7 @@ import heapq
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,12 +59,14 @@ def balanced(df: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
     """``df`` with all rows of a key in one partition and about equally many rows in each."""
     tasks = tasks or call_tasks(df.sparkSession)
     hashed = F.xxhash64(key)
-    total = df.count()
-    notable = df.groupBy(hashed.alias("key")).count().filter(F.col("count") > NOTABLE * total / tasks)
-    placed, slots = pack_keys([tuple(r) for r in notable.collect()], total, tasks)
-    spark = df.sparkSession
-    by_key = spark.createDataFrame(list(placed.items()), "_packed_key bigint, _packed_task int")
-    by_slot = spark.createDataFrame(list(enumerate(slots)), "_slot int, _slot_task int")
+    sizes = df.groupBy(hashed.alias("key")).count().persist()  # read twice; ``df`` may be slow to make
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    placed, slots = pack_keys([tuple(r) for r in sizes.filter(F.col("count") > NOTABLE * total / tasks).collect()], total, tasks)
+    sizes.unpersist()
+    # As Arrow tables they are constants of the plan, which takes no job to broadcast.
+    table = lambda **columns: df.sparkSession.createDataFrame(pa.table(columns))
+    by_key = table(_packed_key=pa.array(placed.keys(), pa.int64()), _packed_task=pa.array(placed.values(), pa.int32()))
+    by_slot = table(_slot=pa.array(range(len(slots)), pa.int32()), _slot_task=pa.array(slots, pa.int32()))
     rows = df.withColumn("_own_key", hashed).join(F.broadcast(by_key), F.col("_own_key") == F.col("_packed_key"), "left") \
         .join(F.broadcast(by_slot), F.pmod("_own_key", F.lit(len(slots))) == F.col("_slot"))
     return rows.repartitionById(tasks, F.coalesce("_packed_task", "_slot_task")).select(df.columns)
