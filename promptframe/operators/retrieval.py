@@ -3,11 +3,13 @@
 Exact search must score every (query, chunk) pair, but it never materialises the
 pairs as rows and never joins all pairs. Both sides are cut into blocks of
 bounded size; each (index block, query block) group meets in one
-``cogroup().applyInPandas`` call that multiplies the two matrices in NumPy and
-emits only its partial top-k per query. A window with a group limit then merges
-the partial lists (at most k rows per query per index block). Nothing passes
-through the driver and no group grows with the data: a block holds a bounded
-number of bytes of chunk vectors and at most ``query_block_rows`` queries.
+``cogroup().applyInArrow`` call that multiplies the two matrices in NumPy and
+emits only its partial top-k per query (see ``operators.nearest``). A window with
+a group limit then merges the partial lists (at most k rows per query per index
+block). Nothing passes through the driver and no group grows with the data: a
+block holds a bounded number of bytes of chunk vectors, and a group a bounded
+number of pairs. Groups are tasks of their own, as Spark would merge small ones
+by their bytes, which say nothing about the time they take.
 
 Scores are cosine similarities in double, rounded to 6 decimals; ties are broken
 by the index key columns in ascending order. Null, all-zero and wrong-length
@@ -23,12 +25,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from promptframe.operators.documents import vector_norm
+from promptframe.operators.nearest import SCORE_DECIMALS, codebook, search
 from promptframe.session import materialize, ship_package
 
-SCORE_DECIMALS = 6
-
 
 def latest_vectors(review_vectors: DataFrame) -> DataFrame:
     """Per ``(review_id, chunk_no)`` the row with the latest ``embedded_at`` (ties: larger ``vec_id``)."""
@@ -49,12 +51,16 @@ def _blocks(n: int, rows_per_block: int) -> int:
     return max(1, math.ceil(n / max(1, rows_per_block)))
 
 
-# Score matrices are computed in sub-chunks of at most this many entries (8 bytes each).
-SCORE_CELLS = 16_000_000
-# Vectors of one block, in doubles.
-BLOCK_BYTES = 1 << 27
+# Scores of centroids that are computed at a time.
+SCORE_CELLS = 4_000_000
+# Vectors of one block, in single precision.
+BLOCK_BYTES = 1 << 26
+# Pairs that one task scores at most (about a minute), and that are worth a task of their own.
+MOST_PAIRS, FEWEST_PAIRS = 1 << 35, 1 << 31
 # Centroids of the approximate search, which tasks get by value.
-MOST_CENTROIDS = 65_536
+MOST_CENTROIDS = 4096
+# Vectors of the sample per centroid, and rows and queries of a cluster that one group holds.
+SAMPLE_ROWS, CLUSTER_PART_ROWS = 64, 65_536
 
 
 def _top_k_rows(scores: np.ndarray, k: int) -> list[np.ndarray]:
@@ -81,73 +87,55 @@ def _top_k_rows(scores: np.ndarray, k: int) -> list[np.ndarray]:
     return out
 
 
-def _score_block(index_keys: list[str], query_key: str, k: int):
-    def fn(idx: pd.DataFrame, qs: pd.DataFrame) -> pd.DataFrame:
-        cols = {query_key: [], **{c: [] for c in index_keys}, "score": []}
-        if idx.empty or qs.empty:
-            return pd.DataFrame(cols)
-        idx = idx.sort_values(index_keys, kind="stable").reset_index(drop=True)
-        x = np.stack(idx["embedding"].to_numpy()).astype(np.float64)
-        x /= idx["norm"].to_numpy()[:, None]
-        q = np.stack(qs["q_embedding"].to_numpy()).astype(np.float64)
-        q /= qs["q_norm"].to_numpy()[:, None]
-        qids = qs[query_key].to_numpy()
-        keys = {c: idx[c].to_numpy() for c in index_keys}
-        sub_rows = max(1, SCORE_CELLS // max(1, len(x)))
-        for start in range(0, len(q), sub_rows):
-            s = np.round(q[start:start + sub_rows] @ x.T, SCORE_DECIMALS)
-            picks = _top_k_rows(s, k)
-            lens = [len(p) for p in picks]
-            flat = np.concatenate(picks) if picks else np.array([], dtype=np.int64)
-            rows = np.repeat(np.arange(len(picks)), lens)
-            cols[query_key].append(np.repeat(qids[start:start + len(picks)], lens))
-            for c in index_keys:
-                cols[c].append(keys[c][flat])
-            cols["score"].append(s[rows, flat])
-        return pd.DataFrame({c: np.concatenate(v) for c, v in cols.items()})
-
-    return fn
+def _asking(queries: DataFrame, query_key: str, *others: str) -> DataFrame:
+    """Usable query vectors as ``q_embedding``."""
+    return usable_vectors(queries.select(query_key, *others, "embedding")).select(query_key, *others, "dim", F.col("embedding").alias("q_embedding"))
+
+
+def _best_of_groups(idx: DataFrame, qs: DataFrame, group: list[str], k: int, keys: list[str], query_key: str) -> DataFrame:
+    """Top-k rows per query over all groups that it meets: ``query_key, rank, keys..., score``."""
+    schema = T.StructType([qs.schema[query_key], *(idx.schema[c] for c in keys), T.StructField("score", T.DoubleType())])
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in schema])
+    found = search(keys, query_key, k, to_arrow_schema(schema))
+    partial = idx.select(*group, *keys, "embedding").groupBy(*group) \
+        .cogroup(qs.select(*group, query_key, "q_embedding").groupBy(*group)).applyInArrow(found, schema)
+    w = Window.partitionBy(query_key).orderBy(F.desc("score"), *[F.asc(c) for c in keys])
+    return (partial.withColumn("rank", F.row_number().over(w))
+                   .filter(F.col("rank") <= k)
+                   .select(query_key, F.col("rank").cast("int"), *keys, "score"))
 
 
 def exact_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
                 index_keys: tuple[str, ...] = ("review_id", "chunk_no"), query_key: str = "query_id",
-                index_block_rows: int | None = None, query_block_rows: int = 65536,
-                query_rows: int | None = None) -> DataFrame:
+                index_block_rows: int | None = None, query_block_rows: int | None = None) -> DataFrame:
     """Top-k index rows per query by exact cosine: ``query_key, rank, index_keys..., score``.
 
     ``index`` has ``index_keys`` and ``embedding``; ``queries`` has ``query_key``
-    and ``embedding``. Blocks are sized by bytes; pass ``query_rows`` to skip counting queries.
+    and ``embedding``. Blocks are sized by bytes and by the pairs they make.
     """
     ship_package()
-    spark = index.sparkSession
     keys = list(index_keys)
-    idx = usable_vectors(index.select(*keys, "embedding"))
-    qs = usable_vectors(queries.select(query_key, "embedding"))
-    qs = qs.select(query_key, F.col("embedding").alias("q_embedding"), F.col("norm").alias("q_norm"), "dim")
+    idx = usable_vectors(index.select(*keys, "embedding")).drop("norm")
+    qs = _asking(queries, query_key)
     n_idx, dim = idx.agg(F.count("*"), F.max("dim")).first()
-    n_q = query_rows if query_rows is not None else queries.count()
+    n_q = queries.count()
+    par = index.sparkSession.sparkContext.defaultParallelism
     if index_block_rows is None:
-        par = spark.sparkContext.defaultParallelism
-        most = max(1, BLOCK_BYTES // (8 * (dim or 1)))
+        most = max(1, BLOCK_BYTES // (4 * (dim or 1)))
         index_block_rows = min(most, max(2048, math.ceil(n_idx / max(1, par))))
-    ib, qb = _blocks(n_idx, index_block_rows), _blocks(n_q, query_block_rows)
+    ib = _blocks(n_idx, index_block_rows)
+    if query_block_rows is None:
+        # A few groups per core where there is enough to do.
+        wanted = min(4 * par, n_idx * n_q // FEWEST_PAIRS)
+        query_block_rows = min(MOST_PAIRS // index_block_rows, math.ceil(n_q / max(1, wanted // ib)))
+    qb = _blocks(n_q, query_block_rows)
     # Block keys must have one type (int) on both sides, or equal keys hash to different partitions.
     idx = (idx.withColumn("ib", F.pmod(F.xxhash64(*keys), F.lit(ib)).cast("int"))
               .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
     qs = (qs.withColumn("qb", F.pmod(F.xxhash64(query_key), F.lit(qb)).cast("int"))
             .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))))
-    key_types = {f.name: f.dataType for f in index.schema.fields}
-    q_type = {f.name: f.dataType for f in queries.schema.fields}[query_key]
-    schema = T.StructType([T.StructField(query_key, q_type)]
-                          + [T.StructField(c, key_types[c]) for c in keys]
-                          + [T.StructField("score", T.DoubleType())])
-    partial = (idx.groupBy("dim", "ib", "qb")
-                  .cogroup(qs.groupBy("dim", "ib", "qb"))
-                  .applyInPandas(_score_block(keys, query_key, k), schema))
-    w = Window.partitionBy(query_key).orderBy(F.desc("score"), *[F.asc(c) for c in keys])
-    return (partial.withColumn("rank", F.row_number().over(w))
-                   .filter(F.col("rank") <= k)
-                   .select(query_key, F.col("rank").cast("int"), *keys, "score"))
+    group, tasks = ["dim", "ib", "qb"], 2 * ib * qb
+    return _best_of_groups(idx.repartition(tasks, *group), qs.repartition(tasks, *group), group, k, keys, query_key)
 
 
 def top_k_within(index: DataFrame, queries: DataFrame, within: str, *, k: int = 4, index_keys: tuple[str, ...] = ("review_id", "chunk_no"),
@@ -158,21 +146,20 @@ def top_k_within(index: DataFrame, queries: DataFrame, within: str, *, k: int =
     into parts, as are its queries, so that no group grows with the data.
     """
     ship_package()
-    keys = list(index_keys)
-    idx = usable_vectors(index.select(*keys, within, "embedding"))
-    qs = usable_vectors(queries.select(query_key, within, "embedding"))
-    qs = qs.select(query_key, within, "dim", F.col("embedding").alias("q_embedding"), F.col("norm").alias("q_norm"))
+    idx = usable_vectors(index.select(*index_keys, within, "embedding")).drop("norm")
+    return _top_k_in_parts(idx, _asking(queries, query_key, within), within, k, list(index_keys), query_key, part_rows)
+
+
+def _top_k_in_parts(idx: DataFrame, qs: DataFrame, within: str, k: int, keys: list[str], query_key: str, part_rows: int, few: bool = False) -> DataFrame:
+    """``top_k_within`` for usable vectors; with ``few`` values of ``within``, their sizes are broadcast."""
     parts = lambda df, name: df.groupBy(within).agg(F.ceil(F.count("*") / part_rows).cast("int").alias(name))
     sizes = materialize(parts(idx, "ib_parts").join(parts(qs, "qb_parts"), within))
+    sizes = F.broadcast(sizes) if few else sizes
     own = lambda n, *of: F.pmod(F.xxhash64(*of), F.col(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    idx = idx.join(sizes, within).withColumn("ib", own("ib_parts", *keys)).withColumn("qb", each("qb_parts"))
+    idx = idx.join(sizes, within).withColumn("ib", own("ib_parts", *keys)).withColumn("qb", each("qb_parts")).drop("ib_parts", "qb_parts")
     qs = qs.join(sizes, within).withColumn("qb", own("qb_parts", query_key)).withColumn("ib", each("ib_parts"))
-    types = {f.name: f.dataType for f in [*index.schema.fields, *queries.schema.fields]}
-    schema = T.StructType([*(T.StructField(c, types[c]) for c in (query_key, *keys)), T.StructField("score", T.DoubleType())])
-    partial = idx.groupBy(within, "dim", "ib", "qb").cogroup(qs.groupBy(within, "dim", "ib", "qb")).applyInPandas(_score_block(keys, query_key, k), schema)
-    w = Window.partitionBy(query_key).orderBy(F.desc("score"), *keys)
-    return partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(query_key, "rank", *keys, "score")
+    return _best_of_groups(idx, qs, [within, "dim", "ib", "qb"], k, keys, query_key)
 
 
 def nearest_to(index: DataFrame, vector: list[float] | None, k: int = 4, keys: tuple[str, ...] = ("review_id", "chunk_no")) -> DataFrame:
@@ -188,8 +175,27 @@ def nearest_to(index: DataFrame, vector: list[float] | None, k: int = 4, keys: t
     return best.select(F.row_number().over(Window.orderBy(F.desc("score"), *keys)).alias("rank"), *keys, "score")
 
 
-def _nearest_centroids(centroids: np.ndarray, n: int):
-    """A pandas UDF giving the ``n`` nearest centroid ids (by cosine) of each vector."""
+def vector_sample(idx: DataFrame, keys: list[str], rows: int, n: int) -> np.ndarray:
+    """About ``n`` of the ``rows`` vectors in ``idx``, chosen by a hash of their keys, as unit vectors."""
+    some = idx.filter(F.pmod(F.xxhash64(*keys), F.lit(max(1, rows // n))) == 0).select(*keys, "embedding").limit(2 * n).toPandas()
+    if some.empty:
+        some = idx.select(*keys, "embedding").limit(1).toPandas()
+    x = np.stack(some.sort_values(keys)["embedding"].to_numpy()).astype(np.float64)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def cluster_count(rows: int) -> int:
+    """Clusters for an index of so many rows; they grow as slowly as their number."""
+    return int(min(MOST_CENTROIDS, max(1, round(math.sqrt(rows) / 8))))
+
+
+def probe_count(clusters: int) -> int:
+    """Clusters that a query is looked up in, so that its work grows much more slowly than the index."""
+    return min(clusters, max(8, math.ceil(math.sqrt(clusters))))
+
+
+def nearest_centroids(centroids: np.ndarray, n: int):
+    """A pandas UDF giving the ``n`` nearest centroid ids (by cosine) of each vector, the nearest first."""
     c = centroids / np.linalg.norm(centroids, axis=1)[:, None]
     n = min(n, len(c))
     rows = max(1, SCORE_CELLS // len(c))
@@ -205,59 +211,43 @@ def _nearest_centroids(centroids: np.ndarray, n: int):
     return nearest
 
 
+def clustered_top_k(filed: DataFrame, queries: DataFrame, centroids: np.ndarray, *, k: int, keys: list[str], query_key: str,
+                    probes: int | None = None, part_rows: int = CLUSTER_PART_ROWS) -> DataFrame:
+    """Top-k rows per query among those filed under the centroids nearest to it, with exact scores.
+
+    ``filed`` has ``cluster`` beside usable vectors of the centroids' length, and is read twice.
+    """
+    near = nearest_centroids(centroids, probes or probe_count(len(centroids)))
+    asking = materialize(queries.withColumn("cluster", near("embedding")))
+    asking = asking.select(query_key, "dim", F.col("embedding").alias("q_embedding"), F.explode("cluster").alias("cluster"))
+    return _top_k_in_parts(filed, asking, "cluster", k, keys, query_key, part_rows, few=True)
+
+
 def approx_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
                  index_keys: tuple[str, ...] = ("review_id", "chunk_no"), query_key: str = "query_id",
                  clusters: int | None = None, probes: int | None = None,
-                 max_cluster_rows: int = 16384) -> DataFrame:
+                 max_cluster_rows: int = CLUSTER_PART_ROWS) -> DataFrame:
     """About k nearest index rows per query with a clustered (inverted-file) search.
 
-    Vectors of another length than most of the index are skipped. Centroids are a
-    hash-chosen sample of distinct index vectors, about half the square root of
-    the index's size, so that clusters grow as slowly as their number; a bound on
-    that number (reached at 17 billion vectors) keeps the table small enough to ship. Each index vector is filed
+    Vectors of another length than most of the index are skipped. Centroids are the
+    means of groups (k-means) in a bounded sample of the index. Each index vector is filed
     under its nearest centroid; each query scans only the ``probes`` nearest
-    clusters (by default about twice the square root of the cluster count, so
-    the work per query grows much more slowly than the index). A cluster larger than ``max_cluster_rows`` is split into parts by key
-    hash, with its probing queries sent to every part, so no group exceeds the
+    clusters. Every such visit costs as much as scoring some thousand rows, so clusters are
+    few and large. Index rows and queries of a cluster are cut into parts of at most ``max_cluster_rows``
+    by key hash, so no group exceeds the
     bound even when many vectors are identical. Scores are exact cosines of the
     rows returned, rounded to 6 decimals.
     """
     ship_package()
     keys = list(index_keys)
-    idx = usable_vectors(index.select(*keys, "embedding"))
+    idx = usable_vectors(index.select(*keys, "embedding")).drop("norm")
     qs = usable_vectors(queries.select(query_key, "embedding"))
     lengths = idx.groupBy("dim").count().orderBy(F.desc("count"), "dim").first()
     if lengths is None:
         return exact_top_k(index.limit(0), queries.limit(0), k=k, index_keys=index_keys, query_key=query_key)
     dim, n_idx = lengths
     idx, qs = idx.filter(F.col("dim") == dim), qs.filter(F.col("dim") == dim)
-    n_c = clusters or int(min(MOST_CENTROIDS, max(1, round(math.sqrt(n_idx / 4)))))
-    cent_rows = (idx.orderBy(F.xxhash64(*keys), *keys).limit(n_c).select("embedding").collect())
-    centroids = np.unique(np.array([r[0] for r in cent_rows], dtype=np.float64), axis=0)
-    n_c = len(centroids)
-    probes = probes or min(n_c, max(8, 2 * math.ceil(math.sqrt(n_c))))
-    idx = materialize(idx.withColumn("cluster", _nearest_centroids(centroids, 1)(F.col("embedding"))[0].cast("int")))
-    sizes = {r[0]: r[1] for r in idx.groupBy("cluster").count().collect()}
-    parts = {c: max(1, math.ceil(n / max_cluster_rows)) for c, n in sizes.items()}
-    spark = index.sparkSession
-    part_df = spark.createDataFrame([(int(c), int(p)) for c, p in parts.items()], "cluster int, parts int")
-    idx = (idx.join(F.broadcast(part_df), "cluster")
-              .withColumn("part", F.pmod(F.xxhash64(*keys), F.col("parts")).cast("int"))
-              .drop("parts"))
-    qs = (qs.withColumn("cluster", F.explode(_nearest_centroids(centroids, probes)(F.col("embedding"))))
-            .join(F.broadcast(part_df), "cluster")
-            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .select(query_key, F.col("embedding").alias("q_embedding"), F.col("norm").alias("q_norm"),
-                    "cluster", "part"))
-    key_types = {f.name: f.dataType for f in index.schema.fields}
-    q_type = {f.name: f.dataType for f in queries.schema.fields}[query_key]
-    schema = T.StructType([T.StructField(query_key, q_type)]
-                          + [T.StructField(c, key_types[c]) for c in keys]
-                          + [T.StructField("score", T.DoubleType())])
-    partial = (idx.groupBy("cluster", "part")
-                  .cogroup(qs.groupBy("cluster", "part"))
-                  .applyInPandas(_score_block(keys, query_key, k), schema))
-    w = Window.partitionBy(query_key).orderBy(F.desc("score"), *[F.asc(c) for c in keys])
-    return (partial.withColumn("rank", F.row_number().over(w))
-                   .filter(F.col("rank") <= k)
-                   .select(query_key, F.col("rank").cast("int"), *keys, "score"))
+    n_c = clusters or cluster_count(n_idx)
+    centroids = codebook(vector_sample(idx, keys, n_idx, SAMPLE_ROWS * n_c), n_c)
+    idx = materialize(idx.withColumn("cluster", nearest_centroids(centroids, 1)("embedding")[0]))
+    return clustered_top_k(idx, qs, centroids, k=k, keys=keys, query_key=query_key, probes=probes, part_rows=max_cluster_rows)

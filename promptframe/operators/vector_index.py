@@ -1,11 +1,11 @@
 """A saved approximate nearest-neighbour index that takes in new vectors as they come.
 
-Vectors are filed under their nearest centroid with a short code: each part of the
-vector is replaced by the number of the most similar entry in that part's codebook. A
-search looks through the clusters nearest to the query, scores codes by table lookup
-and ranks the best candidates again by their exact cosine.
+Vectors are filed under their nearest centroid. A search scores all vectors of the
+clusters nearest to the query and passes on only the few best of each. Short codes
+instead of whole vectors would not do: where thousands of vectors lie close together,
+they get equal codes, and the best cannot be told from the others.
 
-Centroids and codebooks are fitted to a bounded sample and saved. New vectors are
+Centroids are fitted to a bounded sample and saved. New vectors are
 filed by them without touching older ones. When the index has grown several times since
 then, everything is filed anew under more centroids, as a new generation; that happens
 ever more rarely. Every batch has a folder of its own, so repeating one changes nothing.
@@ -13,98 +13,43 @@ ever more rarely. Every batch has a folder of its own, so repeating one changes
 
 from __future__ import annotations
 
-import io
-import math
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promptframe.operators.retrieval import MOST_CENTROIDS, SCORE_CELLS, SCORE_DECIMALS, _top_k_rows, exact_top_k, usable_vectors
+from promptframe.operators.nearest import codebook
+from promptframe.operators.retrieval import cluster_count, clustered_top_k, exact_top_k, usable_vectors, vector_sample
 from promptframe.session import materialize, ship_package
 from promptframe.sources.versions import newest_version, read_version
 from promptframe.streaming.common import read_batches
 
 KEYS = ["review_id", "chunk_no"]
 VERSION = ["embedded_at", "vec_id"]
-# Vectors that centroids and codebooks are fitted to, parts of a code, and growth until all is filed anew.
-SAMPLE, PARTS, GROWTH = 50_000, 16, 8
-CLUSTER_ROWS = 16_384
+# Vectors that centroids are fitted to, and growth until all is filed anew.
+SAMPLE, GROWTH = 50_000, 8
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def codebook(vectors: np.ndarray, entries: int = 256, rounds: int = 6) -> np.ndarray:
-    """Up to ``entries`` vectors that the given ones lie close to (k-means from evenly spaced ones)."""
-    book = np.unique(vectors, axis=0)
-    book = book[np.linspace(0, len(book) - 1, min(entries, len(book))).astype(int)]
-    for _ in range(rounds):
-        nearest = (vectors @ book.T - (book ** 2).sum(axis=1) / 2).argmax(axis=1)
-        held = np.bincount(nearest, minlength=len(book))
-        sums = np.zeros_like(book)
-        np.add.at(sums, nearest, vectors)
-        book = np.where(held[:, None] > 0, sums / np.maximum(held, 1)[:, None], book)
-    return book
-
-
-@dataclass(frozen=True)
-class Quantizer:
-    centroids: np.ndarray
-    codebooks: list[np.ndarray]
-
-    @staticmethod
-    def fit(sample: np.ndarray, rows: int) -> Quantizer:
-        """For an index of ``rows`` vectors; clusters grow as slowly as their number."""
-        sample = unit(sample)
-        clusters = int(min(MOST_CENTROIDS, len(sample), max(1, round(math.sqrt(rows / 4)))))
-        parts = np.array_split(sample, min(PARTS, sample.shape[1]), axis=1)
-        return Quantizer(np.unique(sample[:clusters], axis=0), [codebook(p) for p in parts])
-
-    def parts(self, vectors: np.ndarray) -> list[np.ndarray]:
-        return np.array_split(vectors, len(self.codebooks), axis=1)
-
-    def codes(self, vectors: np.ndarray) -> np.ndarray:
-        near = [(p @ b.T - (b ** 2).sum(axis=1) / 2).argmax(axis=1) for p, b in zip(self.parts(vectors), self.codebooks)]
-        return np.stack(near, axis=1).astype(np.uint8)
-
-    def nearest(self, vectors: np.ndarray, n: int) -> np.ndarray:
-        rows = max(1, SCORE_CELLS // len(self.centroids))
-        return np.concatenate([np.array(_top_k_rows(vectors[i:i + rows] @ self.centroids.T, n)) for i in range(0, len(vectors), rows)])
-
-    def dumps(self) -> bytes:
-        out = io.BytesIO()
-        np.savez(out, self.centroids, *self.codebooks)
-        return out.getvalue()
-
-    @staticmethod
-    def loads(data: bytes) -> Quantizer:
-        with np.load(io.BytesIO(data)) as arrays:
-            centroids, *codebooks = (arrays[f"arr_{i}"] for i in range(len(arrays.files)))
-        return Quantizer(centroids, codebooks)
-
-
-def filed(vectors: DataFrame, quantizer: Quantizer | None) -> DataFrame:
-    """``vectors`` with ``cluster`` and ``code``, null where a vector is unusable or of another length."""
-    if quantizer is None:
-        return vectors.withColumns({"cluster": F.lit(None).cast("int"), "code": F.lit(None).cast("binary")})
-    dim = quantizer.centroids.shape[1]
-
-    @F.pandas_udf("struct<cluster:int,code:binary>")
-    def file(embeddings: pd.Series) -> pd.DataFrame:
-        found = pd.DataFrame({"cluster": pd.Series([None] * len(embeddings), dtype="object"), "code": pd.Series([None] * len(embeddings), dtype="object")})
-        fit = [i for i, e in enumerate(embeddings) if e is not None and len(e) == dim and np.any(e)]
+def filed(vectors: DataFrame, centroids: np.ndarray | None) -> DataFrame:
+    """``vectors`` with ``cluster``, null where a vector is unusable or of another length."""
+    if centroids is None:
+        return vectors.withColumn("cluster", F.lit(None).cast("int"))
+
+    @F.pandas_udf("int")
+    def nearest(embeddings: pd.Series) -> pd.Series:
+        found = pd.Series([None] * len(embeddings), dtype="Int32")
+        fit = [i for i, e in enumerate(embeddings) if e is not None and len(e) == centroids.shape[1] and np.any(e)]
         if fit:
-            x = unit(np.stack([embeddings.iloc[i] for i in fit]).astype(np.float64))
-            found.loc[fit, "cluster"] = quantizer.nearest(x, 1)[:, 0].tolist()
-            found.loc[fit, "code"] = np.array([c.tobytes() for c in quantizer.codes(x)] + [None], dtype=object)[:-1]
+            x = np.stack([embeddings.iloc[i] for i in fit]).astype(np.float64)
+            found.iloc[fit] = (x @ centroids.T).argmax(axis=1)
         return found
 
-    return vectors.withColumn("_filed", file("embedding")).select("*", "_filed.cluster", "_filed.code").drop("_filed")
+    return vectors.withColumn("cluster", nearest("embedding"))
 
 
 class SavedVectorIndex:
@@ -115,15 +60,15 @@ class SavedVectorIndex:
         ship_package(spark)
 
     def _schema(self) -> T.StructType:
-        return T._parse_datatype_string("review_id bigint, chunk_no int, embedded_at timestamp, vec_id bigint, embedding array<float>, cluster int, code binary")
+        return T._parse_datatype_string("review_id bigint, chunk_no int, embedded_at timestamp, vec_id bigint, embedding array<float>, cluster int")
 
-    def _open(self) -> tuple[int, Quantizer | None, int]:
-        """The newest generation, its quantizer, and the rows it was fitted for."""
+    def _open(self) -> tuple[int, np.ndarray | None, int]:
+        """The newest generation, its centroids, and the rows they were fitted for."""
         generation = newest_version(self.spark, self.path)
         if not generation:
             return 0, None, 0
         row = read_version(self.spark, self.path, generation).first()
-        return generation, Quantizer.loads(bytes(row.quantizer)), row.rows
+        return generation, np.array(row.centroids), row.rows
 
     def rows(self, generation: int | None = None) -> DataFrame:
         generation = newest_version(self.spark, self.path) if generation is None else generation
@@ -132,73 +77,36 @@ class SavedVectorIndex:
     def add(self, vectors: DataFrame, batch_id: int) -> None:
         """Files a batch, and all earlier ones anew if the index has outgrown its centroids."""
         vectors = materialize(vectors.select(*KEYS, *VERSION, "embedding"))
-        generation, quantizer, fitted_for = self._open()
+        generation, centroids, fitted_for = self._open()
         before = self.rows(generation).filter(F.col("batch_id") != batch_id).select(*vectors.columns)
         total = before.count() + vectors.count()
         if total > GROWTH * fitted_for:
             everything = usable_vectors(before.unionByName(vectors))
             lengths = everything.groupBy("dim").count().orderBy(F.desc("count"), "dim").first()
             if lengths:
-                sample = everything.filter(F.col("dim") == lengths[0]).orderBy(F.xxhash64(*KEYS, "vec_id")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
-                quantizer = Quantizer.fit(np.stack(sample.to_numpy()).astype(np.float64), total)
+                sample = vector_sample(everything.filter(F.col("dim") == lengths[0]), [*KEYS, "vec_id"], lengths[1], SAMPLE)
+                centroids = unit(codebook(sample, cluster_count(total)))
                 generation += 1
-                filed(before, quantizer).write.mode("overwrite").parquet(f"{self.path}/filed-{generation}/batch_id=-1")
-                self._write(vectors, quantizer, generation, batch_id)
-                self.spark.createDataFrame([(quantizer.dumps(), total)], "quantizer binary, rows bigint").write.mode("overwrite").parquet(f"{self.path}/version-{generation}")
+                filed(before, centroids).write.mode("overwrite").parquet(f"{self.path}/filed-{generation}/batch_id=-1")
+                self._write(vectors, centroids, generation, batch_id)
+                self.spark.createDataFrame([(centroids.tolist(), total)], "centroids array<array<double>>, rows bigint") \
+                    .write.mode("overwrite").parquet(f"{self.path}/version-{generation}")
                 return
-        self._write(vectors, quantizer, generation, batch_id)
+        self._write(vectors, centroids, generation, batch_id)
 
-    def _write(self, vectors: DataFrame, quantizer: Quantizer | None, generation: int, batch_id: int) -> None:
-        filed(vectors, quantizer).write.mode("overwrite").parquet(f"{self.path}/filed-{generation}/batch_id={batch_id}")
+    def _write(self, vectors: DataFrame, centroids: np.ndarray | None, generation: int, batch_id: int) -> None:
+        filed(vectors, centroids).write.mode("overwrite").parquet(f"{self.path}/filed-{generation}/batch_id={batch_id}")
 
-    def search(self, queries: DataFrame, k: int = 4, candidates: int = 256, query_key: str = "query_id") -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 4, query_key: str = "query_id") -> DataFrame:
         """About ``k`` nearest chunks per query: ``query_key, rank, review_id, chunk_no, score``, with exact scores."""
-        generation, quantizer, _ = self._open()
-        rows = self.rows(generation)
-        latest = lambda some: some.groupBy(*KEYS).agg(F.max(F.struct(*VERSION, "embedding")).alias("v")).select(*KEYS, "v.embedding")
+        generation, centroids, _ = self._open()
+        latest = self.rows(generation).groupBy(*KEYS).agg(F.max(F.struct(*VERSION, "embedding", "cluster")).alias("v")) \
+            .select(*KEYS, "v.embedding", "v.cluster")
         queries = materialize(usable_vectors(queries.select(query_key, "embedding")))
-        if quantizer is None:
-            return exact_top_k(latest(rows), queries, k=k, query_key=query_key)
-        near = materialize(self._candidates(rows, queries, quantizer, candidates, query_key))
-        own = usable_vectors(latest(rows.join(near.select(*KEYS).distinct(), KEYS, "left_semi"))).withColumnsRenamed({"embedding": "found", "norm": "found_norm", "dim": "found_dim"})
-        dot = F.aggregate(F.zip_with("embedding", "found", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0), lambda s, x: s + x)
-        score = F.round(dot / F.col("norm") / F.col("found_norm"), SCORE_DECIMALS)
-        scored = near.join(own, KEYS).join(queries, query_key).filter("dim = found_dim").select(query_key, *KEYS, score.alias("score"))
-        best = Window.partitionBy(query_key).orderBy(F.desc("score"), *KEYS)
-        hits = materialize(scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(query_key, "rank", *KEYS, "score"))
+        if centroids is None:
+            return exact_top_k(latest, queries, k=k, query_key=query_key)
+        dim = F.lit(centroids.shape[1])
+        rows = materialize(latest.filter("cluster IS NOT NULL").withColumn("dim", dim))
+        hits = materialize(clustered_top_k(rows, queries.filter(F.col("dim") == dim), centroids, k=k, keys=KEYS, query_key=query_key))
         missed = queries.join(hits, query_key, "left_anti")  # vectors of another length, or only outdated ones near them
-        return hits if missed.isEmpty() else hits.unionByName(exact_top_k(latest(rows), missed, k=k, query_key=query_key))
-
-    def _candidates(self, rows: DataFrame, queries: DataFrame, quantizer: Quantizer, n: int, query_key: str) -> DataFrame:
-        """``query_key`` and ``KEYS`` of the ``n`` best codes in the clusters nearest to each query."""
-        clusters = len(quantizer.centroids)
-        probes = min(clusters, max(8, 2 * math.ceil(math.sqrt(clusters))))
-
-        @F.pandas_udf("array<int>")
-        def nearest(embeddings: pd.Series) -> pd.Series:
-            return pd.Series(quantizer.nearest(unit(np.stack(embeddings.to_numpy()).astype(np.float64)), probes).astype(np.int32).tolist() if len(embeddings) else [])
-
-        coded = rows.filter("code IS NOT NULL").select(*KEYS, "cluster", "code")
-        sizes = materialize(coded.groupBy("cluster").agg(F.ceil(F.count("*") / CLUSTER_ROWS).cast("int").alias("parts")))
-        coded = coded.join(F.broadcast(sizes), "cluster").withColumn("part", F.pmod(F.xxhash64(*KEYS), "parts").cast("int"))
-        asked = queries.filter(F.col("dim") == quantizer.centroids.shape[1]).withColumn("cluster", F.explode(nearest("embedding"))) \
-            .join(F.broadcast(sizes), "cluster").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-
-        def score(index: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-            columns = [query_key, *KEYS, "score"]
-            if index.empty or asking.empty:
-                return pd.DataFrame(columns=columns)
-            index = index.sort_values(KEYS, kind="stable")
-            codes = np.frombuffer(b"".join(index["code"]), np.uint8).reshape(len(index), -1)
-            tables = [q @ b.T for q, b in zip(quantizer.parts(unit(np.stack(asking["embedding"]).astype(np.float64))), quantizer.codebooks)]
-            found, step = [], max(1, SCORE_CELLS // len(index))
-            for start in range(0, len(asking), step):
-                scores = np.round(sum(t[start:start + step][:, codes[:, i]] for i, t in enumerate(tables)), SCORE_DECIMALS)
-                for row, best in enumerate(_top_k_rows(scores, n), start):
-                    found.append(index[KEYS].iloc[best].assign(**{query_key: asking[query_key].iloc[row], "score": scores[row - start, best]}))
-            return pd.concat(found)[columns]
-
-        types = f"{query_key} {queries.schema[query_key].dataType.simpleString()}, review_id bigint, chunk_no int, score double"
-        found = coded.groupBy("cluster", "part").cogroup(asked.groupBy("cluster", "part")).applyInPandas(score, types)
-        best = Window.partitionBy(query_key).orderBy(F.desc("score"), *KEYS)
-        return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n).select(query_key, *KEYS).distinct()
+        return hits if missed.isEmpty() else hits.unionByName(exact_top_k(latest, missed, k=k, query_key=query_key))

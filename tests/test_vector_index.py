@@ -3,6 +3,7 @@
 import random
 from datetime import datetime
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -46,3 +47,20 @@ def test_replaced_null_and_odd_vectors(spark, scratch):
         index.add(spark.createDataFrame([(2, 0, day(2), 6, None), (1, 0, day(4), 7, [0.0, 1.0]), (3, 0, day(2), 8, [3.0, 4.0])], schema), 2)
     found = [(r.query_id, r["rank"], r.review_id, r.score) for r in index.search(queries).orderBy("query_id", "rank").collect()]
     assert found == [(1, 1, 1, 1.0), (1, 2, 3, 0.6), (4, 1, 4, 0.0)]
+
+
+def test_best_of_a_dense_group_are_told_apart(spark, scratch):
+    rng = np.random.default_rng(4)
+    topics = rng.normal(size=(60, 64))
+    x = (np.repeat(topics, 500, axis=0) + rng.normal(scale=0.05, size=(30_000, 64))).astype("f4")
+    q = (topics + rng.normal(scale=0.05, size=topics.shape)).astype("f4")
+    lists = lambda m: pa.ListArray.from_arrays(pa.array(range(0, m.size + 1, 64), pa.int32()), pa.array(m.ravel()))
+    ids = pa.array(range(len(x)), pa.int64())
+    pq.write_table(pa.table({"review_id": ids, "vec_id": ids, "embedding": lists(x)}), f"{scratch}/x.parquet")
+    pq.write_table(pa.table({"query_id": pa.array(range(len(q)), pa.int64()), "embedding": lists(q)}), f"{scratch}/q.parquet")
+    index = vector_index.SavedVectorIndex(spark, f"{scratch}/index")
+    index.add(spark.read.parquet(f"{scratch}/x.parquet").selectExpr("review_id", "0 AS chunk_no", "timestamp'2025-01-01' AS embedded_at", "vec_id", "embedding"), 0)
+    found = {(r.query_id, r.review_id) for r in index.search(spark.read.parquet(f"{scratch}/q.parquet")).collect()}
+    scores = (q @ x.T) / np.linalg.norm(x, axis=1)
+    exact = {(i, j) for i, row in enumerate(scores) for j in np.argsort(-row)[:4]}
+    assert len(found & exact) >= 0.9 * len(exact)
