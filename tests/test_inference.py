@@ -138,3 +138,15 @@ def test_null_request_fields_reach_the_model(spark, data_root):
     assert [r.reply for r in rows] == ["first=None max_tokens=5"] * 3
     adapter = lambda q: q.select("query_id", F.lit(None).cast("string").alias("stop"), F.lit("x").alias("prompt"))
     assert {r.completion for r in retrieval.complete_generate(spark, f"{data_root}/sf0.001", RequestEcho(), adapter).collect()} == {"prompt=x stop=None"}
+
+
+def test_long_batches_are_answered_in_parts(spark):
+    from promptframe.backends import FlakyChat, md5_hex
+    from promptframe.operators import inference
+
+    n = 2 * inference.PROMPTS_AT_ONCE * inference.call_tasks(spark)
+    prompts = spark.range(n).selectExpr("id", "CASE WHEN id % 7 > 0 THEN concat(if(id % 11 = 0, 'FAIL', 'p'), id) END AS prompt")
+    for r in inference.generate(prompts, "prompt", "reply", FlakyChat(), retries=0).collect():
+        failed = r.id % 7 > 0 and r.id % 11 == 0
+        assert r.reply == (None if failed or not r.id % 7 else md5_hex(f"p{r.id}"))
+        assert (r.error is not None) == failed
