@@ -5,6 +5,7 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from promptframe import backends
 from promptframe.backends import FlakyChat, md5_hex
 from promptframe.operators.chains import Step, run_chain
 from promptframe.operators.inference import generate
@@ -150,3 +151,10 @@ def test_long_batches_are_answered_in_parts(spark):
         failed = r.id % 7 > 0 and r.id % 11 == 0
         assert r.reply == (None if failed or not r.id % 7 else md5_hex(f"p{r.id}"))
         assert (r.error is not None) == failed
+
+
+def test_offline_embedder_hashes_a_word_once():
+    backends.word_hash.cache_clear()
+    vector = backends.HashedEmbedder(8).embed("good kettle good good kettle")
+    assert vector == [3.0 * (backends.h("good") % 8 == i) + 2.0 * (backends.h("kettle") % 8 == i) for i in range(8)]
+    assert backends.word_hash.cache_info().misses == 2
