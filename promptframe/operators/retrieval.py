@@ -1,6 +1,6 @@
 """Exact and approximate nearest-neighbour search over vector tables.
 
-Exact search must score every (query, chunk) pair, but it never materialises the
+Exact search must compare every query with every chunk, but it never materialises the
 pairs as rows and never joins all pairs. Both sides are cut into blocks of
 bounded size; each (index block, query block) group meets in one
 ``cogroup().applyInArrow`` call that multiplies the two matrices in NumPy and
@@ -8,7 +8,7 @@ emits only its partial top-k per query (see ``operators.nearest``). A window wit
 a group limit then merges the partial lists (at most k rows per query per index
 block). Nothing passes through the driver and no group grows with the data: a
 block holds a bounded number of bytes of chunk vectors, and a group a bounded
-number of pairs. Groups are tasks of their own, as Spark would merge small ones
+number of pairs. Every group is a task of its own, as Spark would merge small ones
 by their bytes, which say nothing about the time they take.
 
 Scores are cosine similarities in double, rounded to 6 decimals; ties are broken
@@ -54,9 +54,9 @@ def _blocks(n: int, rows_per_block: int) -> int:
 # Scores of centroids that are computed at a time.
 SCORE_CELLS = 4_000_000
 # Vectors of one block, in single precision.
-BLOCK_BYTES = 1 << 26
-# Pairs that one task scores at most (about a minute), and that are worth a task of their own.
-MOST_PAIRS, FEWEST_PAIRS = 1 << 35, 1 << 31
+BLOCK_BYTES = 1 << 25
+# Pairs that one task compares at most (about a minute), and that are worth a task of their own.
+MOST_PAIRS, FEWEST_PAIRS = 1 << 33, 1 << 30
 # Centroids of the approximate search, which tasks get by value.
 MOST_CENTROIDS = 4096
 # Vectors of the sample per centroid, and rows and queries of a cluster that one group holds.
@@ -129,13 +129,13 @@ def exact_top_k(index: DataFrame, queries: DataFrame, *, k: int = 4,
         wanted = min(4 * par, n_idx * n_q // FEWEST_PAIRS)
         query_block_rows = min(MOST_PAIRS // index_block_rows, math.ceil(n_q / max(1, wanted // ib)))
     qb = _blocks(n_q, query_block_rows)
-    # Block keys must have one type (int) on both sides, or equal keys hash to different partitions.
+    # Every pair of blocks has a task of its own, so no task gets several by chance.
     idx = (idx.withColumn("ib", F.pmod(F.xxhash64(*keys), F.lit(ib)).cast("int"))
               .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
     qs = (qs.withColumn("qb", F.pmod(F.xxhash64(query_key), F.lit(qb)).cast("int"))
             .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))))
-    group, tasks = ["dim", "ib", "qb"], 2 * ib * qb
-    return _best_of_groups(idx.repartition(tasks, *group), qs.repartition(tasks, *group), group, k, keys, query_key)
+    idx, qs = (df.withColumn("task", F.col("ib") * qb + F.col("qb")).repartitionById(ib * qb, F.col("task")) for df in (idx, qs))
+    return _best_of_groups(idx, qs, ["dim", "task"], k, keys, query_key)
 
 
 def top_k_within(index: DataFrame, queries: DataFrame, within: str, *, k: int = 4, index_keys: tuple[str, ...] = ("review_id", "chunk_no"),
