@@ -22,6 +22,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,10 @@ SLICE_CHARS = 1_000_000
 CHUNKS = "part int, chunk int, doc_ids array<bigint>, n_tokens array<int>, offsets array<int>, words binary"
 
 
-# A full stop or comma between a word and a space is a piece of its own, unless other signs stand before it.
-SIGN_BEFORE_STOP = re.compile(rb"[^a-zA-Z0-9\t-\r ][.,] ")
+# Signs between a word and white space are a piece of their own. Letters are those of Latin, Cyrillic and CJK texts here,
+# except for one that becomes a letter and a sign in lower case.
+SIGNS, LETTERS = r"!-/:-@\[-`{-~", r"a-zA-Z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f\u0400-\u0481\u5000-\u9fef"
+SIGNS_AFTER_WORD = re.compile(rf"[{SIGNS}](?<=[{LETTERS}][{SIGNS}])[{SIGNS}]*(?=[\t-\r ])")
 
 
 def _words(text: str) -> Iterator[list[bytes]]:
@@ -52,13 +55,12 @@ def _words(text: str) -> Iterator[list[bytes]]:
     while start < len(text) or not start:
         end = text.find(" ", start + SLICE_CHARS)
         end = len(text) if end < 0 else end
-        part = text[start:end].encode()
-        # Fewer distinct words: lower case, which only matters in special tokens, and without what follows them.
-        if b"<|" not in part:
-            part = part.lower()
-        if not SIGN_BEFORE_STOP.search(part):
-            part = part.replace(b", ", b" , ").replace(b". ", b" . ")
-        yield part.split()
+        part = text[start:end]
+        # Fewer distinct words: in lower case and without the signs that follow them. Either may matter in special tokens.
+        if "<|" in part:
+            yield part.encode().split()
+        else:
+            yield SIGNS_AFTER_WORD.sub(r" \g<0>", part).encode().lower().split()
         start = max(end, 1)
 
 
@@ -86,23 +88,31 @@ def word_encoder(tokenizer_json: str) -> PieceEncoder:
     characters = dict(enumerate(byte_characters()))
 
     def pieces(text: str) -> list[str]:
-        # Letter by letter, as the library does it: a whole word would end in another sigma.
-        text = text.lower() if text.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", text)))
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
+        # Letter by letter, as the library does it, where a whole word would end in another sigma.
+        text = "".join(map(str.lower, text)) if "\u03a3" in text else text.lower()
         found = [text] if text.isalpha() else PIECE.findall(text)
         return found if text.isascii() else [p.encode().decode("latin-1").translate(characters) for p in found]
 
     def encode(words: list[bytes]) -> list[bytes]:
-        found: list[list[int] | None] = []
-        for text in map(bytes.decode, words):
+        texts = b" ".join(words).decode().split(" ")
+        some_special = special.search(" ".join(texts))
+        ids, ends, rare = array("i"), [0], []
+        for text in texts:
             if text.isascii() and text.isalpha():
-                found.append([t.id for t in merge(text.lower())])
-            elif COMMON.fullmatch(text) and not special.search(text):
-                found.append([t.id for piece in pieces(text) for t in merge(piece)])
+                ids.extend([t.id for t in merge(text.lower())])
+            elif COMMON.fullmatch(text) and not (some_special and special.search(text)):
+                for piece in pieces(text):
+                    ids.extend([t.id for t in merge(piece)])
             else:
-                found.append(None)
-        rare = [w.decode() for w, ids in zip(words, found) if ids is None]
-        whole = iter(tokenizer.encode_batch_fast(rare, add_special_tokens=False))
-        return [array("i", next(whole).ids if ids is None else ids).tobytes() for ids in found]
+                rare.append(len(ends) - 1)
+            ends.append(len(ids))
+        held = ids.tobytes()
+        found = [held[4 * a:4 * b] for a, b in pairwise(ends)]
+        for i, whole in zip(rare, tokenizer.encode_batch_fast([texts[i] for i in rare], add_special_tokens=False)):
+            found[i] = array("i", whole.ids).tobytes()
+        return found
 
     return PieceEncoder(_words, encode)
 

@@ -26,6 +26,25 @@ def test_small_values_take_little_space():
     assert len(pack(np.full(12_000, 4000))[0]) <= 2412
 
 
+def test_signs_after_words_make_no_new_words():
+    words = {w.decode() for part in token_files._words("Café. café, café! café?\ncafé... (café) %. ") for w in part}
+    assert words == {"café", ".", ",", "!", "?", "...", "(café", ")", "%."}
+
+
+@pytest.fixture(scope="module")
+def encoders():
+    with open(FILE, encoding="utf-8") as f:
+        return token_files.word_encoder(f.read()), Tokenizer.from_file(FILE)
+
+
+@settings(max_examples=1500, deadline=None)
+@given(text=st.text(st.sampled_from("aSZtéÉ×ΣσİяЯ中5٣'’.,!$%<|>()_ \n\t\x1c\u0301\u00a0\u3000…"), max_size=30), end=st.sampled_from(["", "<|endoftext|>, a. "]))
+def test_ids_are_those_of_the_library(encoders, text, end):
+    encoder, library = encoders
+    ids = library.encode(text + end, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.texts([text + end])[0], "<u4").tolist() == ids
+
+
 @pytest.mark.parametrize("chunk", [1 << 18, 50])
 def test_written_documents_are_read_back(spark, scratch, monkeypatch, chunk):
     docs = spark.createDataFrame([(i * 7 % 40, ODD[i % len(ODD)], 1) for i in range(40)] + [(None, "last", 2)], "doc_id bigint, text string, part int")
